@@ -217,3 +217,25 @@ d AS (SELECT window_start AS key, count(*)::VARCHAR AS value FROM valid GROUP BY
 SELECT coalesce(d.key, s.key) AS key, coalesce(d.value, s.value) AS value
 FROM kv_totals s FULL OUTER JOIN d ON s.key = d.key
 """
+
+# What the streaming jobs leave behind after a whole replay.
+ACCEPTED_TOTALS_SQL = _ARRIVALS + "SELECT window_start, count(*) AS pv FROM accepted GROUP BY 1"
+
+STREAM_QUARANTINE_SQL = _ARRIVALS + """
+SELECT "partition", "offset", value, reason FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT "partition", "offset", value, 'late' AS reason FROM verdict WHERE late
+"""
+
+DISTINCT_ACCEPTED_TOTALS_SQL = _ARRIVALS + "SELECT window_start, count(DISTINCT value) AS pv FROM accepted GROUP BY 1"
+
+KV_AFTER_FIRINGS_SQL = _LAST_EMITTED + """
+SELECT coalesce(f.key, s.key) AS key, coalesce(f.expected::VARCHAR, s.value) AS value
+FROM kv_totals s FULL OUTER JOIN fired f ON s.key = f.key
+"""
+
+RAW_TOPIC_SQL = "SELECT * FROM pv_messages"
+
+# The common prefix of the arrival-order definitions, for reference SQL written elsewhere:
+# CTEs judged, valid, marked, verdict, accepted and ranked.
+ARRIVAL_CTES = _ARRIVALS

@@ -73,3 +73,12 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A file-source path for a landed table stored as ``<tables_dir>/<name>.parquet``.
+
+    The file source needs a folder or a glob; the one-character class matches
+    the table's file (or folder) and nothing else.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import duckdb
@@ -20,6 +21,29 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _plain(value):
+    """Nested values (lists, structs, arrays) as plain Python, for a canonical text form."""
+    if hasattr(value, "asDict"):
+        return {k: _plain(v) for k, v in value.asDict().items()}
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in value.items()}
+    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+        return [_plain(v) for v in value.tolist()]
+    if isinstance(value, (list, tuple)):
+        return [_plain(v) for v in value]
+    return value
+
+
+def _text(value):
+    if value is None or (isinstance(value, float) and pd.isna(value)):
+        return None
+    if isinstance(value, str):
+        return value
+    if value is pd.NA:
+        return None
+    return json.dumps(_plain(value), sort_keys=True, ensure_ascii=False, default=str)
+
+
 def _number(value):
     if value is None or pd.isna(value):
         return None
@@ -41,7 +65,7 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_numeric_dtype(series):
             out[col] = series.map(_number).astype("string")
         else:
-            out[col] = series.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)).astype("string")
+            out[col] = series.map(_text).astype("string")
     out = out.fillna("<null>")
     return out.sort_values(list(out.columns)).reset_index(drop=True)
 
