@@ -57,12 +57,25 @@ class AppendTableSink:
             raise ValueError(f"sink {name!r} is invalid: {row['reason']}")
         return cls(name, row["path"])
 
-    def write_batch(self, rows: DataFrame) -> None:
-        """Append a batch of rows."""
+    def write_batch(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Append a batch of rows.
+
+        With ``batch_id`` the rows go to that batch's partition, replacing what
+        an earlier attempt of the same batch wrote, so a retried batch is not
+        appended twice.
+        """
         if self.path is None:
             rows.write.format("noop").mode("overwrite").save()
-        else:
+        elif batch_id is None:
             rows.write.mode("append").parquet(self.path)
+        else:
+            (
+                rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(self.path)
+            )
 
     def write_stream(self, rows: DataFrame, checkpoint: str):
         """A streaming writer in append mode; the file sink's log makes it exactly-once."""

@@ -183,7 +183,7 @@ class DailyTotalsProcessor:
             if out.firings:
                 self._write(firings, "out", "firings", batch_id)
             if out.table is not None:
-                out.table.write_batch(firings.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+                out.table.write_batch(firings, batch_id)
             if out.kv is not None:
                 latest = firings.groupBy("window_start").agg(F.max("pv").alias("pv"))
                 out.kv.upsert(latest.select(F.col("window_start").alias("key"), F.col("pv").cast("string").alias("value")), batch_id + 1)
