@@ -51,3 +51,35 @@ def bad_records(decoded: DataFrame) -> DataFrame:
 def with_epoch_ms(decoded: DataFrame) -> DataFrame:
     """Add ``epoch_ms``: the event instant in epoch milliseconds, null unless valid."""
     return decoded.withColumn("epoch_ms", epoch_millis(F.col("ts")).cast("long"))
+
+
+# What to do with bad records.
+POLICIES = ("quarantine", "epoch_zero", "fail")
+
+
+def apply_bad_record_policy(decoded: DataFrame, policy: str = "quarantine") -> DataFrame:
+    """The events a job goes on with, under a bad-record policy.
+
+    * ``quarantine``: keep valid events only; bad records go to ``bad_records``.
+    * ``epoch_zero``: the lenient legacy behaviour: an unreadable ``event_time``
+      of 10 or more characters takes the instant 1970-01-01 00:00:00 UTC, and
+      any other bad record stops the job.
+    * ``fail``: any bad record stops the job.
+
+    The failing policies stop the job through ``raise_error`` when a bad row
+    is reached, with its reason in the message.
+    """
+    reason = F.col("reason")
+    if policy == "quarantine":
+        return valid_events(decoded)
+    if policy == "fail":
+        check = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("bad record: "), reason)))
+        return decoded.where(check.isNull())
+    if policy == "epoch_zero":
+        lenient = reason == F.lit("unparseable_event_time")
+        check = F.when(reason.isNotNull() & ~lenient, F.raise_error(F.concat(F.lit("bad record: "), reason)))
+        kept = decoded.where(check.isNull())
+        return kept.withColumn("ts", F.when(lenient, F.timestamp_micros(F.lit(0))).otherwise(F.col("ts"))).withColumn(
+            "reason", F.lit(None).cast("string")
+        )
+    raise ValueError(f"policy must be one of {POLICIES}, got {policy!r}")

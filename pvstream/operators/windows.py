@@ -60,3 +60,24 @@ def window_label(start_us: Column, zone: str = DEFAULTS.zone, pattern: str = LAB
 
 def micros_to_timestamp(micros: Column) -> Column:
     return F.timestamp_micros(micros)
+
+
+def aggregate_windows(
+    events: DataFrame,
+    *aggregates: Column,
+    keys: tuple[str, ...] = (),
+    window: Tumbling = DAY,
+    zone: str = DEFAULTS.zone,
+    ts: str = "ts",
+) -> DataFrame:
+    """Apply caller-supplied aggregates to each (keys, window) group.
+
+    With no aggregates the window's event count is returned as ``pv``.  Any
+    built-in or grouped-aggregate pandas UDF can be passed; partial
+    aggregation happens before the shuffle for the built-ins.  Returns
+    ``(*keys, window_start, *aggregates)`` with ``window_start`` the label.
+    """
+    exprs = aggregates or (F.count(F.lit(1)).alias("pv"),)
+    grouped = assign_window(events, window, ts=ts).groupBy(*keys, "wstart_us").agg(*exprs)
+    names = [c for c in grouped.columns if c not in (*keys, "wstart_us")]
+    return grouped.select(*keys, window_label(F.col("wstart_us"), zone).alias("window_start"), *names)

@@ -141,6 +141,10 @@ class DailyTotalsProcessor:
         spark, out = self.spark, self.outputs
         if self.prepare is not None:
             batch = self.prepare(batch)
+        cores = spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            # A micro-batch of one small file is read by one task; spread the parsing.
+            batch = batch.repartition(cores)
         size_us, lag_us = self.window.size_us, duration_micros(self.lag)
 
         mark = self._state("mark", batch_id).first()

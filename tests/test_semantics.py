@@ -160,3 +160,31 @@ def test_retries_count_and_dedup(spark):
     assert (row["pv"], row["distinct_pv"], row["retries"]) == (4, 3, 1)
     summary = E.window_summary(msgs).first()
     assert (summary["pv"], summary["sessions"]) == (4, 2)
+
+
+def test_bad_record_policies(spark):
+    import pytest
+
+    from pvstream.operators.decode import apply_bad_record_policy, decode_events
+
+    good = payload("2020-12-24 09:37:53.371")
+    unreadable = payload("2020-12-24 09:37:53:371")
+    lenient = apply_bad_record_policy(decode_events(messages(spark, [good, unreadable])), "epoch_zero")
+    assert sorted(r["ts"] for r in lenient.collect())[0] == dt.datetime(1970, 1, 1)
+    with pytest.raises(Exception, match="short_event_time"):
+        apply_bad_record_policy(decode_events(messages(spark, [good, payload("2020")])), "epoch_zero").collect()
+    with pytest.raises(Exception, match="unparseable_event_time"):
+        apply_bad_record_policy(decode_events(messages(spark, [good, unreadable])), "fail").collect()
+    assert apply_bad_record_policy(decode_events(messages(spark, [good, unreadable])), "quarantine").count() == 1
+
+
+def test_window_aggregate_with_caller_logic(spark):
+    from pvstream.operators.decode import decode_events, valid_events
+    from pvstream.operators.windows import aggregate_windows
+
+    msgs = messages(spark, [payload("2020-12-24 10:00:00.000", "a"), payload("2020-12-24 11:00:00.000", "a"), payload("2020-12-25 10:00:00.000", "b")])
+    events = valid_events(decode_events(msgs))
+    default = _pairs(aggregate_windows(events), "window_start", "pv")
+    assert default == [("2020-12-24 00:00:00", 2), ("2020-12-25 00:00:00", 1)]
+    custom = aggregate_windows(events, F.count_distinct("session_id").alias("sessions"), keys=("name",))
+    assert _pairs(custom, "name", "window_start", "sessions") == [("liu", "2020-12-24 00:00:00", 1), ("liu", "2020-12-25 00:00:00", 1)]
