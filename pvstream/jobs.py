@@ -245,3 +245,13 @@ def daily_pv_forecast(spark: SparkSession, tables_dir: str, *, horizon: int = 7)
     valid = assign_window(valid_events(decode(_messages(spark, tables_dir))))
     daily = valid.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("pv"))
     return forecast_daily(daily, horizon=horizon)
+
+
+def late_pv_by_arrival_hour(spark: SparkSession, tables_dir: str, *, lag: str = DEFAULTS.lag) -> DataFrame:
+    """Per +08:00 arrival hour: valid events accepted and dropped as late."""
+    return E.late_by_arrival_hour(_messages(spark, tables_dir), lag=lag)
+
+
+def producer_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer header: valid events, early arrivals, mean and largest arrival delay."""
+    return E.producer_delays(_messages(spark, tables_dir))

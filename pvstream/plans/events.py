@@ -328,3 +328,25 @@ def header_sent_times(messages: DataFrame, *, zone: str = DEFAULTS.zone) -> Data
     with_sent = messages.select(*TOPIC_KEY, sent.alias("_h")).where(F.col("_h").isNotNull())
     text = F.col("_h.value")
     return with_sent.select(*TOPIC_KEY, text.alias("sent_ms"), format_epoch_text(text, zone).alias("sent_local"))
+
+
+def late_by_arrival_hour(messages: DataFrame, *, lag: str = DEFAULTS.lag, zone: str = DEFAULTS.zone) -> DataFrame:
+    """Per +08:00 arrival hour: valid events accepted and dropped as late, to see when stragglers come."""
+    flagged = flag_late(_valid_in_windows(messages, zone), TOPIC_ORDER, DAY, lag)
+    hour = local_text(F.unix_micros(F.col("timestamp")), zone, "yyyy-MM-dd HH:00:00")
+    return flagged.groupBy(hour.alias("arrival_hour")).agg(
+        F.count_if(~F.col("late")).alias("accepted_pv"), F.count_if(F.col("late")).alias("late_pv")
+    )
+
+
+def producer_delays(messages: DataFrame) -> DataFrame:
+    """Per producer (the first ``producer`` header, null when absent): count and arrival delay of valid events."""
+    producer = F.try_element_at(F.filter("headers", lambda h: h["key"] == F.lit("producer")), F.lit(1))["value"]
+    valid = _valid_in_windows(messages.withColumn("_producer", producer))
+    delay = floor_millis(F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("ts")))
+    return valid.groupBy(F.col("_producer").alias("producer")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(delay < 0).alias("early"),
+        F.avg(delay).alias("avg_delay_ms"),
+        F.max(delay).alias("max_delay_ms"),
+    )

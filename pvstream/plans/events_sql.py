@@ -239,3 +239,17 @@ RAW_TOPIC_SQL = "SELECT * FROM pv_messages"
 # The common prefix of the arrival-order definitions, for reference SQL written elsewhere:
 # CTEs judged, valid, marked, verdict, accepted and ranked.
 ARRIVAL_CTES = _ARRIVALS
+
+LATE_BY_ARRIVAL_HOUR_SQL = _ARRIVALS + """
+SELECT strftime("timestamp" + INTERVAL 8 HOUR, '%Y-%m-%d %H') || ':00:00' AS arrival_hour,
+  count(*) FILTER (WHERE NOT late) AS accepted_pv, count(*) FILTER (WHERE late) AS late_pv
+FROM verdict GROUP BY 1
+"""
+
+PRODUCER_DELAYS_SQL = _MESSAGES + """,
+p AS (SELECT list_filter(headers, lambda h: h.key = 'producer') AS ps,
+        floor((epoch_us("timestamp") - epoch_us(ts)) / 1000)::BIGINT AS delay_ms FROM valid)
+SELECT CASE WHEN len(ps) > 0 THEN ps[1].value END AS producer, count(*) AS n,
+  count(*) FILTER (WHERE delay_ms < 0) AS early, avg(delay_ms)::DOUBLE AS avg_delay_ms, max(delay_ms) AS max_delay_ms
+FROM p GROUP BY 1
+"""
