@@ -192,7 +192,7 @@ class DailyTotalsProcessor:
                 latest = firings.groupBy("window_start").agg(F.max("pv").alias("pv"))
                 out.kv.upsert(latest.select(F.col("window_start").alias("key"), F.col("pv").cast("string").alias("value")), batch_id + 1)
             if out.console is not None:
-                print_lines(tuple_lines(firings.orderBy("window_start", "pv")), out.console)
+                print_lines(tuple_lines(firings), out.console)
             firings.unpersist()
 
         if out.totals:
