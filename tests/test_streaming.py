@@ -114,3 +114,35 @@ def test_interval_and_dedup_streams_match_batch(spark, scratch):
     )
     # The repeated payload arrives last and counts once.
     assert _rows(proc.dedup_totals(), "window_start", "pv") == [("2020-12-24 00:00:00", 7), ("2020-12-25 00:00:00", 3)]
+
+
+def test_random_cuts_give_batch_results(spark, scratch):
+    import random
+
+    from pyspark.sql import Window
+
+    from pvstream.sources.topic import TOPIC_SCHEMA
+    from tests.test_arrival_scans import _random_topic
+
+    rows = _random_topic(spark, 300, seed=11)
+    msgs = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    ranked = msgs.withColumn("_rank", F.row_number().over(Window.orderBy("timestamp", "partition", "offset")) - 1)
+    points = sorted(random.Random(3).sample(range(1, len(rows)), 3))
+    cuts = list(zip([0] + points, points + [len(rows)]))
+    for i, (lo, hi) in enumerate(cuts):
+        part = f"{scratch}/staging-{i}"
+        ranked.where((F.col("_rank") >= lo) & (F.col("_rank") < hi)).drop("_rank").coalesce(1).write.parquet(part)
+        name = next(n for n in os.listdir(part) if n.endswith(".parquet"))
+        target = os.path.join(scratch, "topic", f"{i:04d}.parquet")
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        os.replace(os.path.join(part, name), target)
+        os.utime(target, (2_000_000 + i, 2_000_000 + i))
+    proc = _run(spark, scratch, StreamOutputs(firings=True, quarantine=True, totals=True), 1)
+    assert proc.last_batch() == len(cuts) - 1
+    assert _rows(proc.result("firings"), "window_start", "pv") == _rows(E.count_triggered(msgs), "window_start", "pv")
+    late = {(r["partition"], r["offset"]) for r in E.late_rows(msgs, blocks=3).collect()}
+    quarantined = proc.result("quarantine")
+    assert {(r["partition"], r["offset"]) for r in quarantined.where("reason = 'late'").collect()} == late
+    assert quarantined.where("reason != 'late'").count() == E.quarantined(msgs).count()
+    exact = {r["window_start"]: r["accepted_pv"] for r in E.emitted_vs_exact(msgs).collect() if r["accepted_pv"] > 0}
+    assert {r["window_start"]: r["pv"] for r in proc.latest_totals().collect()} == exact
