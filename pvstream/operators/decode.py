@@ -25,7 +25,10 @@ def decode_events(messages: DataFrame, *, value: str = "value", zone: str = DEFA
     the first reason from ``REASONS``).  The payload is parsed once per row.
     No row is dropped.
     """
-    parsed = messages.withColumn("_payload", decode_payload(F.col(value)))
+    # The payload is parsed by a one-row generator: predicates on decoded fields
+    # cannot be pushed below a Generate, so Catalyst does not copy the parse
+    # into pushed-down filters and each payload is parsed exactly once.
+    parsed = messages.select("*", F.inline(F.array(F.struct(decode_payload(F.col(value)).alias("_payload")))))
     fields = payload_fields(F.col("_payload"))
     with_fields = parsed.select(
         "*", *[fields[name].alias(name) for name in EVENT_FIELDS], fields["is_object"].alias("_is_object")

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvstream.session import checkpoint_root
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *, spread: bool = True) -> DataFrame:
@@ -17,15 +16,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *, spread: bool =
     A large table spans many files, each read by its own tasks, so all cores
     parse its payloads.  A table of fewer files than cores may sit in a single
     row group and be read by one task; with ``spread`` it is rebalanced over
-    the cluster's default parallelism and checkpointed, so the per-row work
-    runs on all cores.  (Without the checkpoint, Catalyst would push filters
-    on decoded fields below the rebalance and parse each payload twice, once
-    in the single scan task.)  Tables with enough files are read as they are.
+    the cluster's default parallelism, so the per-row work runs on all cores.
+    Tables with enough files are read as they are.
     """
     df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if len(df.inputFiles()) < cores:
-            checkpoint_root(spark)
-            df = df.repartition(cores).checkpoint(eager=True)
+            df = df.repartition(cores)
     return df
