@@ -110,16 +110,20 @@ class DailyTotalsProcessor:
                 return None
             raise
 
-    def _state(self, name: str, batch_id: int) -> DataFrame:
-        """The state written by the latest batch before ``batch_id``, or an empty table."""
+    def _previous_batch(self, batch_id: int) -> int | None:
+        """The latest batch before ``batch_id`` that wrote state; every state table has its partition."""
+        marks = self._read_all("state", "mark", _STATE_SCHEMAS["mark"])
+        if marks is None:
+            return None
+        return marks.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+
+    def _state(self, name: str, previous: int | None) -> DataFrame:
+        """The ``name`` state as batch ``previous`` left it, or an empty table."""
         schema = _STATE_SCHEMAS[name]
-        every_batch = self._read_all("state", name, schema)
-        if every_batch is not None:
-            before = every_batch.where(F.col("batch_id") < batch_id)
-            latest = before.agg(F.max("batch_id")).first()[0]
-            if latest is not None:
-                return before.where(F.col("batch_id") == latest).select(*schema.names)
-        return self.spark.createDataFrame([], schema)
+        every_batch = None if previous is None else self._read_all("state", name, schema)
+        if every_batch is None:
+            return self.spark.createDataFrame([], schema)
+        return every_batch.where(F.col("batch_id") == previous).select(*schema.names)
 
     def result(self, name: str) -> DataFrame | None:
         """A result table (``firings``, ``totals``, ``quarantine``, ``interval``) as written so far."""
@@ -147,7 +151,8 @@ class DailyTotalsProcessor:
             batch = batch.repartition(cores)
         size_us, lag_us = self.window.size_us, duration_micros(self.lag)
 
-        mark = self._state("mark", batch_id).first()
+        previous = self._previous_batch(batch_id)
+        mark = self._state("mark", previous).first()
         prev_max_ms = None if mark is None else mark["max_ms"]
 
         decoded = assign_window(decode_events(batch, zone=self.zone), self.window).persist()
@@ -171,7 +176,7 @@ class DailyTotalsProcessor:
         self._write(spark.createDataFrame([(new_max_ms,)], _STATE_SCHEMAS["mark"]), "state", "mark", batch_id)
 
         added = accepted.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("_added"))
-        prior = self._state("counts", batch_id).withColumnRenamed("n", "_before")
+        prior = self._state("counts", previous).withColumnRenamed("n", "_before")
         merged = prior.join(added, on="wstart_us", how="full_outer").select(
             "wstart_us",
             F.coalesce(F.col("_before"), F.lit(0)).cast("long").alias("_before"),
@@ -206,7 +211,7 @@ class DailyTotalsProcessor:
 
         if out.dedup:
             digests = accepted.select("wstart_us", F.sha2(F.col("value"), 256).alias("digest")).dropDuplicates()
-            seen = self._state("seen", batch_id)
+            seen = self._state("seen", previous)
             fresh = digests.join(seen, on=["wstart_us", "digest"], how="left_anti").persist()
             self._write(seen.unionByName(fresh).where(still_open), "state", "seen", batch_id)
             distinct_added = fresh.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("_new"))
@@ -218,7 +223,7 @@ class DailyTotalsProcessor:
             fresh.unpersist()
 
         if out.interval:
-            self._interval_batch(accepted, batch_id, still_open)
+            self._interval_batch(accepted, batch_id, previous, still_open)
 
         merged.unpersist()
         flagged.unpersist()
@@ -234,13 +239,13 @@ class DailyTotalsProcessor:
         )
         return latest
 
-    def _interval_batch(self, accepted: DataFrame, batch_id: int, still_open) -> None:
+    def _interval_batch(self, accepted: DataFrame, batch_id: int, previous: int | None, still_open) -> None:
         step = duration_micros(self.outputs.interval)
         ts_us = F.unix_micros(F.col("ts"))
         tick = ts_us - F.pmod(ts_us, F.lit(step)) + F.lit(step)
         added = accepted.groupBy("wstart_us", tick.alias("tick_us")).agg(F.count(F.lit(1)).alias("pane_pv"))
         ticks = (
-            self._state("ticks", batch_id)
+            self._state("ticks", previous)
             .unionByName(added)
             .groupBy("wstart_us", "tick_us")
             .agg(F.sum("pane_pv").cast("long").alias("pane_pv"))
@@ -274,7 +279,7 @@ class DailyTotalsProcessor:
         """
         last = self.last_batch()
         if self.outputs.interval and last is not None:
-            self._write(self._emit_ticks(self._state("ticks", last + 1)), "out", "interval", last + 1)
+            self._write(self._emit_ticks(self._state("ticks", last)), "out", "interval", last + 1)
 
     def dedup_totals(self) -> DataFrame | None:
         """The deduplicated totals table: each window's latest count of distinct payloads."""
