@@ -3,7 +3,7 @@
 A payload is one JSON object with the members ``session_id``, ``name`` and
 ``event_time``.  Decoding is schema-on-read: other members are ignored, a
 string member gives its unescaped text and a number its JSON text.  A record is
-judged bad with the first reason that applies, in the order of ``REASONS``.
+classed as bad with the first reason that applies, in the order of ``REASONS``.
 """
 
 from __future__ import annotations

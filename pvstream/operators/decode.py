@@ -13,11 +13,10 @@ from pvstream.functions.payload import (
     event_time_instant,
     payload_fields,
 )
-from pvstream.functions.timefmt import epoch_millis
 
 
 def decode_events(messages: DataFrame, *, value: str = "value", zone: str = DEFAULTS.zone) -> DataFrame:
-    """Add the decoded fields and the verdict on each message.
+    """Add the decoded fields and the validity of each message.
 
     Adds ``session_id``, ``name``, ``event_time`` (the payload members, null
     when absent or when the payload is not a JSON object), ``ts`` (the event
@@ -34,9 +33,9 @@ def decode_events(messages: DataFrame, *, value: str = "value", zone: str = DEFA
         "*", *[fields[name].alias(name) for name in EVENT_FIELDS], fields["is_object"].alias("_is_object")
     ).drop("_payload")
     ts = event_time_instant(F.col("event_time"), zone)
-    verdict = with_fields.withColumn("_ts", ts)
+    timed = with_fields.withColumn("_ts", ts)
     reason = bad_reason(F.col("_is_object"), F.col("event_time"), F.col("_ts"))
-    return verdict.withColumn("reason", reason).withColumn(
+    return timed.withColumn("reason", reason).withColumn(
         "ts", F.when(F.col("reason").isNull(), F.col("_ts"))
     ).drop("_ts", "_is_object")
 
@@ -51,11 +50,6 @@ def bad_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def with_epoch_ms(decoded: DataFrame) -> DataFrame:
-    """Add ``epoch_ms``: the event instant in epoch milliseconds, null unless valid."""
-    return decoded.withColumn("epoch_ms", epoch_millis(F.col("ts")).cast("long"))
-
-
 # What to do with bad records.
 POLICIES = ("quarantine", "epoch_zero", "fail")
 

@@ -58,9 +58,6 @@ def window_label(start_us: Column, zone: str = DEFAULTS.zone, pattern: str = LAB
     return local_text(start_us, zone, pattern)
 
 
-def micros_to_timestamp(micros: Column) -> Column:
-    return F.timestamp_micros(micros)
-
 
 def aggregate_windows(
     events: DataFrame,

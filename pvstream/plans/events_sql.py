@@ -8,9 +8,9 @@ are tested against; it is not how the reports run.  Tables are views named
 ``kv_totals`` and ``sink_options``; the session zone is UTC.
 """
 
-# Decoded and judged messages: the payload fields, the reason a record is bad,
+# Decoded and classified messages: the payload fields, the reason a record is bad,
 # the local wall time, the instant (UTC) and the +08:00 day label.
-_JUDGE = """
+_CLASSIFY = """
   SELECT *,
     CASE WHEN NOT is_obj THEN 'malformed_json'
          WHEN event_time IS NULL THEN 'missing_event_time'
@@ -33,43 +33,43 @@ _JUDGE = """
 """
 
 _MESSAGES = (
-    "WITH judged AS (" + _JUDGE.replace("{source}", "pv_messages") + "),\n"
+    "WITH classified AS (" + _CLASSIFY.replace("{source}", "pv_messages") + "),\n"
     "valid AS (SELECT *, (local_ts - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts,\n"
     "  strftime(local_ts, '%Y-%m-%d') || ' 00:00:00' AS window_start,\n"
-    "  date_trunc('day', local_ts) AS wday FROM judged WHERE reason IS NULL)\n"
+    "  date_trunc('day', local_ts) AS wday FROM classified WHERE reason IS NULL)\n"
 )
 
-# The watermark at each arrival and the lateness verdict of valid messages (lag 0).
+# The watermark at each arrival and the lateness lateness of valid messages (lag 0).
 _ARRIVALS = _MESSAGES + """,
 marked AS (
   SELECT j.*, max(CASE WHEN reason IS NULL THEN local_ts END) OVER (
            ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm_local
-  FROM judged j),
-verdict AS (
+  FROM classified j),
+lateness AS (
   SELECT m.*, (m.local_ts - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts,
     strftime(m.local_ts, '%Y-%m-%d') || ' 00:00:00' AS window_start,
     coalesce(m.wm_local >= date_trunc('day', m.local_ts) + INTERVAL 1 DAY - INTERVAL 1 MILLISECOND, false) AS late
   FROM marked m WHERE reason IS NULL),
-accepted AS (SELECT * FROM verdict WHERE NOT late),
+accepted AS (SELECT * FROM lateness WHERE NOT late),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY "timestamp", "partition", "offset") AS pv
   FROM accepted)
 """
 
 DECODED_FIELDS_SQL = (
-    "WITH judged AS (" + _JUDGE.replace("{source}", "pv_messages") + ")\n"
-    'SELECT "partition", "offset", session_id, name, event_time FROM judged'
+    "WITH classified AS (" + _CLASSIFY.replace("{source}", "pv_messages") + ")\n"
+    'SELECT "partition", "offset", session_id, name, event_time FROM classified'
 )
 
 QUARANTINED_SQL = (
-    "WITH judged AS (" + _JUDGE.replace("{source}", "pv_messages") + ")\n"
-    'SELECT "partition", "offset", value, reason FROM judged WHERE reason IS NOT NULL'
+    "WITH classified AS (" + _CLASSIFY.replace("{source}", "pv_messages") + ")\n"
+    'SELECT "partition", "offset", value, reason FROM classified WHERE reason IS NOT NULL'
 )
 
 EVENT_EPOCH_MS_SQL = (
-    "WITH judged AS (" + _JUDGE.replace("{source}", "pv_messages") + ")\n"
+    "WITH classified AS (" + _CLASSIFY.replace("{source}", "pv_messages") + ")\n"
     'SELECT "partition", "offset", event_time,\n'
-    "  CASE WHEN reason IS NULL THEN epoch_ms(local_ts - INTERVAL 8 HOUR) END AS epoch_ms FROM judged"
+    "  CASE WHEN reason IS NULL THEN epoch_ms(local_ts - INTERVAL 8 HOUR) END AS epoch_ms FROM classified"
 )
 
 DAY_SESSIONS_SQL = _MESSAGES + (
@@ -112,7 +112,7 @@ ACCEPTED_ROWS_SQL = _ARRIVALS + 'SELECT "partition", "offset", window_start, ts
 LATE_ROWS_SQL = _ARRIVALS + (
     'SELECT "partition", "offset", window_start, ts,\n'
     "  (wm_local - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS watermark, \"timestamp\" AS arrival\n"
-    "FROM verdict WHERE late"
+    "FROM lateness WHERE late"
 )
 
 RUNNING_TOTALS_SQL = _ARRIVALS + 'SELECT "partition", "offset", window_start, pv FROM ranked'
@@ -142,7 +142,7 @@ SELECT window_start, count(*) AS exact_pv, count(*) FILTER (WHERE NOT late) AS a
        THEN count(*) FILTER (WHERE NOT late) - count(*) FILTER (WHERE NOT late) % 2 END AS last_emitted_pv,
   count(*) - coalesce(CASE WHEN count(*) FILTER (WHERE NOT late) >= 2
        THEN count(*) FILTER (WHERE NOT late) - count(*) FILTER (WHERE NOT late) % 2 END, 0) AS unreported
-FROM verdict GROUP BY window_start
+FROM lateness GROUP BY window_start
 """
 
 LAG_SWEEP_SQL = _MESSAGES + """,
@@ -167,9 +167,9 @@ FROM d GROUP BY 1
 """
 
 BAD_RECORD_COUNTS_SQL = (
-    "WITH judged AS (" + _JUDGE.replace("{source}", "pv_messages") + ")\n"
+    "WITH classified AS (" + _CLASSIFY.replace("{source}", "pv_messages") + ")\n"
     "SELECT strftime(\"timestamp\" + INTERVAL 8 HOUR, '%Y-%m-%d') AS arrival_day, reason, count(*) AS n\n"
-    "FROM judged WHERE reason IS NOT NULL GROUP BY 1, 2"
+    "FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2"
 )
 
 HEADER_SENT_TIMES_SQL = """
@@ -184,14 +184,14 @@ FROM n
 """
 
 COMBINED_DAILY_TOTALS_SQL = (
-    "WITH judged AS (" + _JUDGE.replace("{source}", "pv_messages") + "),\n"
+    "WITH classified AS (" + _CLASSIFY.replace("{source}", "pv_messages") + "),\n"
     "lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no,\n"
     "  regexp_replace(regexp_replace(value, '^\\x{FEFF}', ''), '\\r$', '') AS value FROM pv_file_lines),\n"
-    "judged_lines AS (" + _JUDGE.replace("{source}", "lines") + "),\n"
+    "classified_lines AS (" + _CLASSIFY.replace("{source}", "lines") + "),\n"
     "t AS (SELECT strftime(local_ts, '%Y-%m-%d') || ' 00:00:00' AS window_start, count(*) AS topic_pv\n"
-    "      FROM judged WHERE reason IS NULL GROUP BY 1),\n"
+    "      FROM classified WHERE reason IS NULL GROUP BY 1),\n"
     "f AS (SELECT strftime(local_ts, '%Y-%m-%d') || ' 00:00:00' AS window_start, count(*) AS file_pv\n"
-    "      FROM judged_lines WHERE reason IS NULL GROUP BY 1)\n"
+    "      FROM classified_lines WHERE reason IS NULL GROUP BY 1)\n"
     "SELECT coalesce(t.window_start, f.window_start) AS window_start, coalesce(topic_pv, 0) AS topic_pv,\n"
     "  coalesce(file_pv, 0) AS file_pv, coalesce(topic_pv, 0) + coalesce(file_pv, 0) AS pv\n"
     "FROM t FULL OUTER JOIN f ON t.window_start = f.window_start"
@@ -222,9 +222,9 @@ FROM kv_totals s FULL OUTER JOIN d ON s.key = d.key
 ACCEPTED_TOTALS_SQL = _ARRIVALS + "SELECT window_start, count(*) AS pv FROM accepted GROUP BY 1"
 
 STREAM_QUARANTINE_SQL = _ARRIVALS + """
-SELECT "partition", "offset", value, reason FROM judged WHERE reason IS NOT NULL
+SELECT "partition", "offset", value, reason FROM classified WHERE reason IS NOT NULL
 UNION ALL
-SELECT "partition", "offset", value, 'late' AS reason FROM verdict WHERE late
+SELECT "partition", "offset", value, 'late' AS reason FROM lateness WHERE late
 """
 
 DISTINCT_ACCEPTED_TOTALS_SQL = _ARRIVALS + "SELECT window_start, count(DISTINCT value) AS pv FROM accepted GROUP BY 1"
@@ -237,13 +237,13 @@ FROM kv_totals s FULL OUTER JOIN fired f ON s.key = f.key
 RAW_TOPIC_SQL = "SELECT * FROM pv_messages"
 
 # The common prefix of the arrival-order definitions, for reference SQL written elsewhere:
-# CTEs judged, valid, marked, verdict, accepted and ranked.
+# CTEs classified, valid, marked, lateness, accepted and ranked.
 ARRIVAL_CTES = _ARRIVALS
 
 LATE_BY_ARRIVAL_HOUR_SQL = _ARRIVALS + """
 SELECT strftime("timestamp" + INTERVAL 8 HOUR, '%Y-%m-%d %H') || ':00:00' AS arrival_hour,
   count(*) FILTER (WHERE NOT late) AS accepted_pv, count(*) FILTER (WHERE late) AS late_pv
-FROM verdict GROUP BY 1
+FROM lateness GROUP BY 1
 """
 
 PRODUCER_DELAYS_SQL = _MESSAGES + """,

@@ -20,7 +20,7 @@ def combined_daily_totals(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """Per +08:00 day: valid topic events, valid file lines and their sum.
 
     File lines are taken once per ``(file_path, line_no)`` and cleaned of one
-    byte-order mark and one trailing carriage return before they are judged.
+    byte-order mark and one trailing carriage return before they are checked.
     """
     topic = _daily_counts(messages.select("value"), "topic_pv")
     files = _daily_counts(landed_lines(lines).select("value"), "file_pv")
