@@ -188,3 +188,27 @@ def test_window_aggregate_with_caller_logic(spark):
     assert default == [("2020-12-24 00:00:00", 2), ("2020-12-25 00:00:00", 1)]
     custom = aggregate_windows(events, F.count_distinct("session_id").alias("sessions"), keys=("name",))
     assert _pairs(custom, "name", "window_start", "sessions") == [("liu", "2020-12-24 00:00:00", 1), ("liu", "2020-12-25 00:00:00", 1)]
+
+
+def test_window_assignment_with_other_sizes(spark):
+    times = [
+        "2020-12-24 00:00:00.000",
+        "2020-12-24 05:59:59.999",
+        "2020-12-24 06:00:00.000",
+        "2020-12-24 13:30:00.000",
+        "1969-12-31 23:59:59.999",
+    ]
+    msgs = messages(spark, [payload(t) for t in times])
+    got = {r["offset"]: r for r in E.window_assignments(msgs, size="6 hours", shift="-2 hours").collect()}
+    for offset, text in enumerate(times):
+        local = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f")
+        instant = local - dt.timedelta(hours=8)
+        epoch = dt.datetime(1970, 1, 1)
+        k = (instant - (epoch - dt.timedelta(hours=2))) // dt.timedelta(hours=6)
+        start = epoch - dt.timedelta(hours=2) + k * dt.timedelta(hours=6)
+        row = got[offset]
+        assert row["window_start"] == start
+        assert row["window_end"] == start + dt.timedelta(hours=6)
+        assert row["window_label"] == (start + dt.timedelta(hours=8)).strftime("%Y-%m-%d %H:%M:%S")
+    hourly = _pairs(E.hourly_totals(msgs), "window_start", "pv")
+    assert ("2020-12-24 05:00:00", 1) in hourly and ("2020-12-24 06:00:00", 1) in hourly
