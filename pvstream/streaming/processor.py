@@ -110,12 +110,19 @@ class DailyTotalsProcessor:
                 return None
             raise
 
-    def _previous_batch(self, batch_id: int) -> int | None:
-        """The latest batch before ``batch_id`` that wrote state; every state table has its partition."""
+    def _previous_mark(self, batch_id: int) -> tuple[int | None, int | None]:
+        """The latest batch before ``batch_id`` that wrote state, and its largest event time (ms).
+
+        Every state table has a partition for that batch.
+        """
         marks = self._read_all("state", "mark", _STATE_SCHEMAS["mark"])
         if marks is None:
-            return None
-        return marks.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            return None, None
+        latest = marks.where(F.col("batch_id") < batch_id).agg(F.max(F.struct("batch_id", "max_ms")).alias("m")).first()["m"]
+        return (None, None) if latest is None else (latest["batch_id"], latest["max_ms"])
+
+    def _previous_batch(self, batch_id: int) -> int | None:
+        return self._previous_mark(batch_id)[0]
 
     def _state(self, name: str, previous: int | None) -> DataFrame:
         """The ``name`` state as batch ``previous`` left it, or an empty table."""
@@ -151,9 +158,7 @@ class DailyTotalsProcessor:
             batch = batch.repartition(cores)
         size_us, lag_us = self.window.size_us, duration_micros(self.lag)
 
-        previous = self._previous_batch(batch_id)
-        mark = self._state("mark", previous).first()
-        prev_max_ms = None if mark is None else mark["max_ms"]
+        previous, prev_max_ms = self._previous_mark(batch_id)
 
         decoded = assign_window(decode_events(batch, zone=self.zone), self.window).persist()
         valid = decoded.where(F.col("reason").isNull())
