@@ -15,9 +15,10 @@ batch is kept as small state tables:
 * ``seen``: SHA-256 digests of accepted payloads per open window (dedup mode).
 
 State holds counters (and digests for dedup), never events, and a window's
-rows are removed once the watermark closes it.  State and outputs are written
-per batch id with dynamic partition overwrite, so a batch re-run after a
-failure replaces its own rows: outputs are exactly-once.  Batches must arrive
+rows are removed once the watermark closes it.  Outputs are written per
+batch id and state into a few rotating slots, both with dynamic partition
+overwrite, so a batch re-run after a failure replaces its own rows: outputs
+are exactly-once and state stays bounded.  Batches must arrive
 in arrival order, as a topic replay or a time-ordered file landing provides.
 """
 
@@ -41,6 +42,9 @@ from pvstream.sinks.console import print_lines, tuple_lines
 from pvstream.sinks.kv import KeyValueTable
 from pvstream.sinks.options import AppendTableSink
 
+# State versions kept: the current batch's, the one before it, and one spare.
+STATE_SLOTS = 3
+
 _STATE_SCHEMAS = {
     "mark": T.StructType([T.StructField("max_ms", T.LongType())]),
     "counts": T.StructType([T.StructField("wstart_us", T.LongType()), T.StructField("n", T.LongType())]),
@@ -101,6 +105,34 @@ class DailyTotalsProcessor:
             .parquet(self._path(kind, name))
         )
 
+    def _write_state(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write state for ``batch_id`` into slot ``batch_id % STATE_SLOTS``, replacing what the slot held.
+
+        A re-run of a batch reads the state of the batch before it, which sits
+        in another slot, so three slots suffice and state stays bounded.
+        """
+        out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn(
+            "slot", F.lit(int(batch_id) % STATE_SLOTS)
+        )
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot")
+            .parquet(self._path("state", name))
+        )
+
+    def _read_state_slots(self, name: str) -> DataFrame | None:
+        schema = _STATE_SCHEMAS[name]
+        full = T.StructType(
+            schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())]
+        )
+        try:
+            return self.spark.read.schema(full).parquet(self._path("state", name))
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
     def _read_all(self, kind: str, name: str, schema: T.StructType) -> DataFrame | None:
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
@@ -115,7 +147,7 @@ class DailyTotalsProcessor:
 
         Every state table has a partition for that batch.
         """
-        marks = self._read_all("state", "mark", _STATE_SCHEMAS["mark"])
+        marks = self._read_state_slots("mark")
         if marks is None:
             return None, None
         latest = marks.where(F.col("batch_id") < batch_id).agg(F.max(F.struct("batch_id", "max_ms")).alias("m")).first()["m"]
@@ -127,10 +159,11 @@ class DailyTotalsProcessor:
     def _state(self, name: str, previous: int | None) -> DataFrame:
         """The ``name`` state as batch ``previous`` left it, or an empty table."""
         schema = _STATE_SCHEMAS[name]
-        every_batch = None if previous is None else self._read_all("state", name, schema)
-        if every_batch is None:
+        slots = None if previous is None else self._read_state_slots(name)
+        if slots is None:
             return self.spark.createDataFrame([], schema)
-        return every_batch.where(F.col("batch_id") == previous).select(*schema.names)
+        mine = (F.col("slot") == previous % STATE_SLOTS) & (F.col("batch_id") == previous)
+        return slots.where(mine).select(*schema.names)
 
     def result(self, name: str) -> DataFrame | None:
         """A result table (``firings``, ``totals``, ``quarantine``, ``interval``) as written so far."""
@@ -178,7 +211,7 @@ class DailyTotalsProcessor:
             if new_max_ms is None
             else closes_at_us > F.lit(new_max_ms * MICROS_PER_MILLI - lag_us)
         )
-        self._write(spark.createDataFrame([(new_max_ms,)], _STATE_SCHEMAS["mark"]), "state", "mark", batch_id)
+        self._write_state(spark.createDataFrame([(new_max_ms,)], _STATE_SCHEMAS["mark"]), "mark", batch_id)
 
         added = accepted.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("_added"))
         prior = self._state("counts", previous).withColumnRenamed("n", "_before")
@@ -188,7 +221,7 @@ class DailyTotalsProcessor:
             F.coalesce(F.col("_added"), F.lit(0)).cast("long").alias("_added"),
         ).persist()
         counts = merged.select("wstart_us", (F.col("_before") + F.col("_added")).alias("n"))
-        self._write(counts.where(still_open), "state", "counts", batch_id)
+        self._write_state(counts.where(still_open), "counts", batch_id)
 
         label = window_label(F.col("wstart_us"), self.zone).alias("window_start")
         if out.firings or out.console or out.kv or out.table:
@@ -218,7 +251,7 @@ class DailyTotalsProcessor:
             digests = accepted.select("wstart_us", F.sha2(F.col("value"), 256).alias("digest")).dropDuplicates()
             seen = self._state("seen", previous)
             fresh = digests.join(seen, on=["wstart_us", "digest"], how="left_anti").persist()
-            self._write(seen.unionByName(fresh).where(still_open), "state", "seen", batch_id)
+            self._write_state(seen.unionByName(fresh).where(still_open), "seen", batch_id)
             distinct_added = fresh.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("_new"))
             before = self._read_dedup_totals(batch_id)
             totals = distinct_added.join(before, on="wstart_us", how="left").select(
@@ -256,7 +289,7 @@ class DailyTotalsProcessor:
             .agg(F.sum("pane_pv").cast("long").alias("pane_pv"))
             .persist()
         )
-        self._write(ticks.where(still_open), "state", "ticks", batch_id)
+        self._write_state(ticks.where(still_open), "ticks", batch_id)
         self._write(self._emit_ticks(ticks.where(~still_open)), "out", "interval", batch_id)
         ticks.unpersist()
 
@@ -273,7 +306,7 @@ class DailyTotalsProcessor:
 
     def last_batch(self) -> int | None:
         """The id of the last micro-batch that wrote state, or None before the first."""
-        marks = self._read_all("state", "mark", _STATE_SCHEMAS["mark"])
+        marks = self._read_state_slots("mark")
         return None if marks is None else marks.agg(F.max("batch_id")).first()[0]
 
     def flush(self) -> None:

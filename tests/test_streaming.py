@@ -68,6 +68,11 @@ def test_firings_do_not_depend_on_batches(spark, scratch):
         assert sorted(console.getvalue().splitlines()) == sorted(f"({w},{p})" for w, p in expected)
         assert _rows(proc.latest_totals(), "window_start", "pv") == [("2020-12-24 00:00:00", 7), ("2020-12-25 00:00:00", 3)]
         assert _rows(proc.result("quarantine"), "offset", "reason") == [(10, "late")]
+        if per_trigger == 1:
+            # Six micro-batches ran; state keeps at most three versions.
+            for name in ("mark", "counts"):
+                slots = [d for d in os.listdir(f"{folder}/job/state/{name}") if d.startswith("slot=")]
+                assert 1 <= len(slots) <= 3
 
 
 def test_restart_continues_from_checkpoint(spark, scratch):
