@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def resume_positions(commits: DataFrame, messages: DataFrame, group: str) -> Dat
     return joined.select("partition", start.alias("start_offset"), "end_offset")
 
 
+def kafka_starting_offsets(positions: DataFrame, topic: str = "pv") -> str:
+    """Resume positions as the Kafka source's ``startingOffsets`` JSON.
+
+    One entry per topic partition (metadata, a handful of rows), so it is
+    collected to the driver to configure ``read_topic_stream``.
+    """
+    rows = positions.select("partition", "start_offset").collect()
+    return json.dumps({topic: {str(r["partition"]): int(r["start_offset"]) for r in sorted(rows)}})
+
+
 def resumed_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after each partition's resume position."""
     joined = messages.join(positions.select("partition", "start_offset"), on="partition", how="inner")

@@ -136,3 +136,6 @@ def test_offsets_lag_and_resume(spark):
     }
     starts = {r["partition"]: r["start_offset"] for r in resume_positions(commits, msgs, "g").collect()}
     assert starts == {0: 108, 1: 100}
+    from pvstream.plans.offsets import kafka_starting_offsets
+
+    assert kafka_starting_offsets(resume_positions(commits, msgs, "g")) == '{"pv": {"0": 108, "1": 100}}'
