@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from pvstream.config import DEFAULTS
 from pvstream.operators.arrival import default_blocks
+from pvstream.operators.decode import decode_events as decode
+from pvstream.operators.decode import valid_events
+from pvstream.operators.windows import assign_window
 from pvstream.plans import events as E
 from pvstream.plans.feeds import combined_daily_totals
 from pvstream.plans.forecast import forecast_daily
-from pvstream.plans.kvstore import backfill, reconcile
+from pvstream.plans.kvstore import reconcile
 from pvstream.plans.offsets import consumer_lag as lag_report
 from pvstream.plans.offsets import progress_commits, resume_positions, resumed_messages
 from pvstream.plans.outbox import created_local_times, outbox_messages
@@ -239,9 +242,6 @@ def validate_sink_options(spark: SparkSession, tables_dir: str, *, connector: st
 
 def daily_pv_forecast(spark: SparkSession, tables_dir: str, *, horizon: int = 7) -> DataFrame:
     """Forecast the coming days' page views from the daily totals."""
-    from pvstream.operators.decode import decode_events as decode, valid_events
-    from pvstream.operators.windows import assign_window
-
     valid = assign_window(valid_events(decode(_messages(spark, tables_dir))))
     daily = valid.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("pv"))
     return forecast_daily(daily, horizon=horizon)

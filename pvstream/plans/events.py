@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvstream.config import DEFAULTS, MICROS_PER_MILLI, TOPIC_KEY, TOPIC_ORDER, duration_micros
-from pvstream.functions.timefmt import epoch_millis, floor_millis, local_text
+from pvstream.functions.payload import encode_event
+from pvstream.functions.timefmt import epoch_millis, floor_millis, format_epoch_text, local_text
 from pvstream.operators.arrival import prefix_max_before, rank_in_arrival_order
 from pvstream.operators.decode import bad_records, decode_events, valid_events
 from pvstream.operators.emission import firings_from_counts, interval_ticks, panes
@@ -313,8 +314,6 @@ def bad_record_counts(messages: DataFrame, *, zone: str = DEFAULTS.zone) -> Data
 
 def clean_messages(messages: DataFrame) -> DataFrame:
     """Every valid event re-encoded as canonical producer JSON, keyed by its source position."""
-    from pvstream.functions.payload import encode_event
-
     valid = valid_events(decode_events(messages))
     value = encode_event(F.col("session_id"), F.col("name"), F.col("event_time"))
     return valid.select(*TOPIC_KEY, value.alias("value"))
@@ -322,8 +321,6 @@ def clean_messages(messages: DataFrame) -> DataFrame:
 
 def header_sent_times(messages: DataFrame, *, zone: str = DEFAULTS.zone) -> DataFrame:
     """Messages with a ``sent_ms`` header: the header text and its time as local text."""
-    from pvstream.functions.timefmt import format_epoch_text
-
     sent = F.try_element_at(F.filter("headers", lambda h: h["key"] == F.lit("sent_ms")), F.lit(1))
     with_sent = messages.select(*TOPIC_KEY, sent.alias("_h")).where(F.col("_h").isNotNull())
     text = F.col("_h.value")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvstream.sinks.kv import upsert_entries
 
 # Stored text that is a whole number: optional minus and ASCII digits, nothing else.
 DECIMAL_TEXT = r"^-?[0-9]+$"
@@ -33,9 +32,3 @@ def reconcile(store: DataFrame, expected: DataFrame) -> DataFrame:
         .otherwise(F.lit("differs"))
     )
     return joined.select("key", "stored", "expected", status.alias("status"))
-
-
-def backfill(store: DataFrame, totals: DataFrame) -> DataFrame:
-    """The store after setting each window's key to its total as decimal text."""
-    updates = totals.select(F.col("window_start").alias("key"), F.col("pv").cast("string").alias("value"))
-    return upsert_entries(store.select("key", "value"), updates)
