@@ -1,10 +1,12 @@
 """A key-value store of window totals kept as a versioned Parquet table.
 
 The store maps a window label to its total as decimal text, as a Redis
-``SET`` would.  Each write produces a new version folder holding the whole
-(small) store: one key per day window.  Writes are keyed by a version number
-chosen by the caller, such as a micro-batch id, so repeating a write replaces
-that version and changes nothing else.
+``SET`` would.  Each write produces a new version holding the whole (small)
+store: one key per day window.  Writes are keyed by a version number chosen
+by the caller, such as a micro-batch id, so repeating a write replaces that
+version and changes nothing else.  Versions rotate through a few slots
+(``version % SLOTS``), so the store keeps the current content and the
+versions a repeated write may build on, and does not grow with time.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Versions kept: the current one, the one before it, and one spare.
+SLOTS = 3
+
 KV_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
@@ -28,7 +33,7 @@ def upsert_entries(store: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class KeyValueTable:
-    """A store at ``path``: ``<path>/version=<n>`` folders, the highest one current."""
+    """A store at ``path``: ``<path>/slot=<n>`` folders; the highest version is current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,7 +42,10 @@ class KeyValueTable:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(
-                T.StructType(KV_SCHEMA.fields + [T.StructField("version", T.LongType())])
+                T.StructType(
+                    KV_SCHEMA.fields
+                    + [T.StructField("version", T.LongType()), T.StructField("slot", T.IntegerType())]
+                )
             ).parquet(self.path)
         except Exception as err:  # no version written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -67,11 +75,12 @@ class KeyValueTable:
     def write(self, content: DataFrame, version: int) -> None:
         """Write the whole store as ``version``, replacing that version if it exists."""
         out = content.select("key", "value").withColumn("version", F.lit(int(version)).cast("long"))
+        out = out.withColumn("slot", F.lit(int(version) % SLOTS))
         (
             out.repartition(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
+            .partitionBy("slot")
             .parquet(self.path)
         )
 
