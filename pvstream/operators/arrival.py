@@ -28,22 +28,23 @@ from pyspark.sql import types as T
 from pvstream.session import checkpoint_root
 
 
-def default_blocks(spark: SparkSession) -> int:
-    """Blocks for an arrival scan: the session's shuffle partition count."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return 200
+def default_blocks(spark: SparkSession) -> int | None:
+    """Blocks for an arrival scan: None lets adaptive execution size them from the data."""
+    return None
 
 
-def arrival_blocks(df: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
+def arrival_blocks(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Range-partition on the arrival order, sort each block and tag rows with their block.
 
-    The result is checkpointed (see the module notes), so it is computed here, once.
+    Without ``blocks``, the session's shuffle partitions are cut and adaptive
+    execution merges neighbouring ranges up to its advisory partition size;
+    merged ranges stay contiguous, so block numbers still follow arrival
+    order.  The result is checkpointed (see the module notes), so it is
+    computed here, once, and its block numbers are fixed.
     """
     checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order) if blocks is None else df.repartitionByRange(blocks, *order)
+    ranged = ranged.sortWithinPartitions(*order)
     return ranged.withColumn("_blk", F.spark_partition_id()).checkpoint(eager=True)
 
 
@@ -92,7 +93,7 @@ def _prefix_max_scan(col: str, out: str):
 
 
 def rank_in_arrival_order(
-    rows: DataFrame, order: Sequence[str], key: str, *, blocks: int, out: str = "pv"
+    rows: DataFrame, order: Sequence[str], key: str, *, blocks: int | None = None, out: str = "pv"
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row among rows of the same ``key``, in arrival order.
 
@@ -110,7 +111,7 @@ def rank_in_arrival_order(
 
 
 def prefix_max_before(
-    rows: DataFrame, order: Sequence[str], value: str, *, blocks: int, out: str = "prefix_max"
+    rows: DataFrame, order: Sequence[str], value: str, *, blocks: int | None = None, out: str = "prefix_max"
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows that arrived strictly earlier, or null.
 
@@ -118,7 +119,7 @@ def prefix_max_before(
     """
     ranged = arrival_blocks(rows, order, blocks)
     block_max = ranged.groupBy("_blk").agg(F.max(value).alias("_bmax"))
-    # One row per block: the block count is a parameter, so this table is small and bounded.
+    # One row per block: at most the shuffle partition count, so this table is small and bounded.
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("_blk", F.max("_bmax").over(earlier).alias("_carry"))
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local_max", T.DoubleType())])

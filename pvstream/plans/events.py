@@ -137,7 +137,7 @@ def day_key_counts(messages: DataFrame, *, zone: str = DEFAULTS.zone) -> DataFra
 
 
 def arrival_watermarks(
-    messages: DataFrame, *, lag: str = DEFAULTS.lag, blocks: int, zone: str = DEFAULTS.zone
+    messages: DataFrame, *, lag: str = DEFAULTS.lag, blocks: int | None = None, zone: str = DEFAULTS.zone
 ) -> DataFrame:
     """Every message with the watermark in force when it arrived.
 
@@ -156,7 +156,7 @@ def accepted_rows(messages: DataFrame, *, lag: str = DEFAULTS.lag) -> DataFrame:
     return accepted_events(messages, lag=lag).select(*TOPIC_KEY, _label(), "ts")
 
 
-def late_rows(messages: DataFrame, *, lag: str = DEFAULTS.lag, blocks: int) -> DataFrame:
+def late_rows(messages: DataFrame, *, lag: str = DEFAULTS.lag, blocks: int | None = None) -> DataFrame:
     """Valid events dropped as late, with the watermark that had closed their window."""
     decoded = assign_window(decode_events(messages), DAY)
     rows = decoded.select(
@@ -175,7 +175,7 @@ def late_rows(messages: DataFrame, *, lag: str = DEFAULTS.lag, blocks: int) -> D
     )
 
 
-def running_totals(messages: DataFrame, *, lag: str = DEFAULTS.lag, blocks: int) -> DataFrame:
+def running_totals(messages: DataFrame, *, lag: str = DEFAULTS.lag, blocks: int | None = None) -> DataFrame:
     """For each accepted event, its window's accepted count up to and including it."""
     accepted = accepted_events(messages, lag=lag).select(*TOPIC_ORDER, "wstart_us")
     ranked = rank_in_arrival_order(accepted, TOPIC_ORDER, "wstart_us", blocks=blocks)
@@ -195,7 +195,7 @@ def count_triggered(messages: DataFrame, *, every: int = DEFAULTS.every, lag: st
 
 
 def evicted_panes(
-    messages: DataFrame, *, every: int = DEFAULTS.every, lag: str = DEFAULTS.lag, blocks: int
+    messages: DataFrame, *, every: int = DEFAULTS.every, lag: str = DEFAULTS.lag, blocks: int | None = None
 ) -> DataFrame:
     """Each count-triggered firing with its pane: the events added since the previous firing."""
     accepted = accepted_events(messages, lag=lag).select(*TOPIC_ORDER, "wstart_us")
