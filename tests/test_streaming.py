@@ -151,3 +151,6 @@ def test_random_cuts_give_batch_results(spark, scratch):
     assert quarantined.where("reason != 'late'").count() == E.quarantined(msgs).count()
     exact = {r["window_start"]: r["accepted_pv"] for r in E.emitted_vs_exact(msgs).collect() if r["accepted_pv"] > 0}
     assert {r["window_start"]: r["pv"] for r in proc.latest_totals().collect()} == exact
+    # State holds a counter per open window, not events.
+    counts = spark.read.parquet(f"{scratch}/job/state/counts").where(f"batch_id = {len(cuts) - 1}")
+    assert counts.count() <= len(exact)
