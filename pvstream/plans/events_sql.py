@@ -253,3 +253,9 @@ SELECT CASE WHEN len(ps) > 0 THEN ps[1].value END AS producer, count(*) AS n,
   count(*) FILTER (WHERE delay_ms < 0) AS early, avg(delay_ms)::DOUBLE AS avg_delay_ms, max(delay_ms) AS max_delay_ms
 FROM p GROUP BY 1
 """
+
+CLEAN_MESSAGES_SQL = _MESSAGES + """
+SELECT "partition", "offset",
+  json_object('session_id', session_id, 'name', name, 'event_time', event_time)::VARCHAR AS value
+FROM valid
+"""
