@@ -1,7 +1,7 @@
 """Where results go: console lines, a key-value store, append-only tables and topics."""
 
 from pvstream.sinks.console import print_lines, tuple_lines
-from pvstream.sinks.kv import KeyValueTable, upsert_entries
+from pvstream.sinks.kv import KeyValueTable, set_with_client, upsert_entries
 from pvstream.sinks.options import AppendTableSink, validate_sink_options
 from pvstream.sinks.publish import publish_messages
 
@@ -10,6 +10,7 @@ __all__ = [
     "tuple_lines",
     "KeyValueTable",
     "upsert_entries",
+    "set_with_client",
     "AppendTableSink",
     "validate_sink_options",
     "publish_messages",

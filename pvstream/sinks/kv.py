@@ -90,3 +90,25 @@ class KeyValueTable:
         base = self.read(base_version) if base_version is not None else self.spark.createDataFrame([], KV_SCHEMA)
         # The base is an older version folder, so reading it while writing this one is safe.
         self.write(upsert_entries(base, updates), version)
+
+
+def set_with_client(updates: DataFrame, client_factory) -> None:
+    """Send ``(key, value)`` updates to an external key-value service, as ``SET`` commands.
+
+    ``client_factory()`` is called once per partition on the executors and
+    must return an object with ``set(key, value)`` (and optionally
+    ``close()``), such as a Redis client.  Updates hold at most one row per
+    key; repeating them leaves the service in the same state.
+    """
+
+    def send(rows):
+        client = client_factory()
+        try:
+            for row in rows:
+                client.set(row["key"], row["value"])
+        finally:
+            close = getattr(client, "close", None)
+            if close is not None:
+                close()
+
+    updates.select("key", F.col("value").cast("string").alias("value")).foreachPartition(send)

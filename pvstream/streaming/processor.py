@@ -39,7 +39,7 @@ from pvstream.operators.emission import firings_from_counts
 from pvstream.operators.lateness import flag_late
 from pvstream.operators.windows import DAY, Tumbling, assign_window, window_label
 from pvstream.sinks.console import print_lines, tuple_lines
-from pvstream.sinks.kv import KeyValueTable
+from pvstream.sinks.kv import KeyValueTable, set_with_client
 from pvstream.sinks.options import AppendTableSink
 
 # State versions kept: the current batch's, the one before it, and one spare.
@@ -70,6 +70,7 @@ class StreamOutputs:
     dedup: bool = False
     console: TextIO | None = None
     kv: KeyValueTable | None = None
+    kv_client: Callable[[], object] | None = None
     table: AppendTableSink | None = None
 
 
@@ -224,16 +225,20 @@ class DailyTotalsProcessor:
         self._write_state(counts.where(still_open), "counts", batch_id)
 
         label = window_label(F.col("wstart_us"), self.zone).alias("window_start")
-        if out.firings or out.console or out.kv or out.table:
+        if out.firings or out.console or out.kv or out.kv_client or out.table:
             fired = firings_from_counts(merged.where(F.col("_added") > 0), self.every, ["wstart_us"])
             firings = fired.select(label, "pv").persist()
             if out.firings:
                 self._write(firings, "out", "firings", batch_id)
             if out.table is not None:
                 out.table.write_batch(firings, batch_id)
-            if out.kv is not None:
+            if out.kv is not None or out.kv_client is not None:
                 latest = firings.groupBy("window_start").agg(F.max("pv").alias("pv"))
-                out.kv.upsert(latest.select(F.col("window_start").alias("key"), F.col("pv").cast("string").alias("value")), batch_id + 1)
+                entries = latest.select(F.col("window_start").alias("key"), F.col("pv").cast("string").alias("value"))
+                if out.kv is not None:
+                    out.kv.upsert(entries, batch_id + 1)
+                if out.kv_client is not None:
+                    set_with_client(entries, out.kv_client)
             if out.console is not None:
                 print_lines(tuple_lines(firings), out.console)
             firings.unpersist()

@@ -154,3 +154,33 @@ def test_random_cuts_give_batch_results(spark, scratch):
     # State holds a counter per open window, not events.
     counts = spark.read.parquet(f"{scratch}/job/state/counts").where(f"batch_id = {len(cuts) - 1}")
     assert counts.count() <= len(exact)
+
+
+class _FileClient:
+    """A made-up key-value client for the test: appends each SET to a file of its own."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self.path = os.path.join(folder, uuid.uuid4().hex)
+        self.handle = open(self.path, "w", encoding="utf-8")
+
+    def set(self, key, value):
+        self.handle.write(f"{key}\t{value}\n")
+
+    def close(self):
+        self.handle.close()
+
+
+def test_updates_reach_an_external_store(spark, scratch):
+    from functools import partial
+
+    from pvstream.sinks.kv import set_with_client
+
+    updates = spark.createDataFrame([("2020-12-24 00:00:00", 6), ("2020-12-25 00:00:00", 2)], "key STRING, value BIGINT")
+    set_with_client(updates.repartition(2), partial(_FileClient, scratch))
+    sent = []
+    for name in os.listdir(scratch):
+        with open(os.path.join(scratch, name), encoding="utf-8") as handle:
+            sent += [tuple(line.rstrip("\n").split("\t")) for line in handle]
+    assert sorted(sent) == [("2020-12-24 00:00:00", "6"), ("2020-12-25 00:00:00", "2")]
