@@ -125,6 +125,15 @@ def test_time_conversions(spark):
     assert rows[1] == ("1970-01-01 07:59:59.999", "1970-01-01 07:59:59.999")
     assert rows[2] == (None, None)
     assert rows[3][1] is None and rows[4][1] is None
+    # The first and last instants that render with a four-digit year in +08:00, and one past each.
+    edges = spark.createDataFrame(
+        [(-62135596800000 - 28800000,), (-62135596800000 - 28800001,), (253402300799999 - 28800000,), (253402300800000 - 28800000,)],
+        "ms BIGINT",
+    )
+    rendered = [r[0] for r in edges.select(format_epoch_millis(F.col("ms"), "+08:00")).collect()]
+    assert rendered == ["0001-01-01 00:00:00.000", None, "9999-12-31 23:59:59.999", None]
+    micros = spark.createDataFrame([("1794042132514000",)], "text STRING")
+    assert micros.select(format_epoch_text(F.col("text"), "+08:00")).first()[0] is None
 
 
 def test_time_text_ignores_session_zone(spark):
