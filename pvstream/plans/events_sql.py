@@ -259,3 +259,11 @@ SELECT "partition", "offset",
   json_object('session_id', session_id, 'name', name, 'event_time', event_time)::VARCHAR AS value
 FROM valid
 """
+
+HOURLY_ACCEPTED_TOTALS_SQL = _ARRIVALS + """
+SELECT strftime(local_ts, '%Y-%m-%d %H') || ':00:00' AS window_start, count(*) AS pv
+FROM marked
+WHERE reason IS NULL
+  AND NOT coalesce(wm_local >= date_trunc('hour', local_ts) + INTERVAL 1 HOUR - INTERVAL 1 MILLISECOND, false)
+GROUP BY 1
+"""

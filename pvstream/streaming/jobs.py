@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pvstream.config import DEFAULTS, FILE_KEY, FILE_ORDER
 from pvstream.functions.payload import strip_line
+from pvstream.operators.windows import DAY, HOUR, Tumbling
 from pvstream.session import run_folder
 from pvstream.sinks.kv import KeyValueTable
 from pvstream.sinks.options import AppendTableSink
@@ -42,16 +43,20 @@ def daily_totals_stream(
     *,
     every: int = DEFAULTS.every,
     lag: str = DEFAULTS.lag,
+    window: Tumbling = DAY,
     order=None,
     ident=None,
     prepare=None,
     trigger: dict | None = None,
 ) -> DailyTotalsProcessor:
-    """Run the daily running-total job over ``source``; returns its processor for the results."""
+    """Run the running-total job over ``source`` (day windows unless ``window`` says otherwise).
+
+    Returns the processor, which reads back the result tables.
+    """
     extra = {}
     if order is not None:
         extra = {"order": order, "ident": ident, "prepare": prepare}
-    processor = DailyTotalsProcessor(spark, folder, outputs, every=every, lag=lag, **extra)
+    processor = DailyTotalsProcessor(spark, folder, outputs, every=every, lag=lag, window=window, **extra)
     run_stream(source, processor, f"{folder}/checkpoint", trigger)
     return processor
 
@@ -117,6 +122,16 @@ def streaming_live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFra
     return totals if totals is not None else spark.createDataFrame([], "window_start STRING, pv BIGINT")
 
 
+def streaming_hourly_live_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A keyed table of each +08:00 hour's accepted total, with lateness judged per hour window."""
+    folder = run_folder(spark, "hourly-totals")
+    processor = daily_totals_stream(
+        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, totals=True), window=HOUR
+    )
+    totals = processor.latest_totals()
+    return totals if totals is not None else spark.createDataFrame([], "window_start STRING, pv BIGINT")
+
+
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quarantine table of bad records and late events, each with its reason."""
     folder = run_folder(spark, "quarantine-stream")
