@@ -184,3 +184,21 @@ def test_updates_reach_an_external_store(spark, scratch):
         with open(os.path.join(scratch, name), encoding="utf-8") as handle:
             sent += [tuple(line.rstrip("\n").split("\t")) for line in handle]
     assert sorted(sent) == [("2020-12-24 00:00:00", "6"), ("2020-12-25 00:00:00", "2")]
+
+
+def test_raw_landing_is_exactly_once_across_restarts(spark, scratch):
+    from pvstream.streaming.jobs import land_raw_stream
+
+    msgs = messages(spark, [payload(t) for t in TIMES] + [None, "{broken"])
+    _land(msgs, scratch, [(0, 5), (5, 9)])
+
+    def run():
+        source = read_topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        return land_raw_stream(source, f"{scratch}/raw", f"{scratch}/raw-checkpoint")
+
+    assert run().count() == 9
+    _land(msgs, scratch, [(9, 13)], first=2)
+    raw = run()
+    assert raw.count() == 13
+    assert raw.select("partition", "offset").distinct().count() == 13
+    assert _rows(raw, "offset", "value") == _rows(msgs, "offset", "value")
