@@ -90,34 +90,57 @@ def late_counts_by_lag(
     *,
     wcol: str = "wstart_us",
 ) -> DataFrame:
-    """Per lag and window, the accepted and late counts, in one pass over the events.
+    """Per lag and window, the accepted and late counts, with one join of the events.
 
-    Returns ``(lag_seconds, wcol, accepted_pv, late_pv)``.  The lags are few
-    and fixed, so every event is examined once per lag.
+    Returns ``(lag_seconds, wcol, accepted_pv, late_pv)``.  For every lag the
+    closing arrivals are computed as in ``window_close_arrivals``; they are
+    gathered into one row per window, so each event is joined once and judged
+    under all lags together.
     """
-    lags = F.array(*[F.lit(int(s)).cast("long") for s in lags_seconds])
-    per_lag = valid.select("ts", wcol, *order).withColumn("lag_seconds", F.explode(lags))
+    lags = [int(s) for s in lags_seconds]
     pos = arrival(order)
-    none = F.when(F.lit(False), pos)
+    pos_type = valid.select(pos.alias("a")).schema["a"].dataType
     ts_us = F.unix_micros(F.col("ts"))
-    reach = window.start_of(ts_us - F.col("lag_seconds") * F.lit(1_000_000) + F.lit(MICROS_PER_MILLI))
-    marks = per_lag.select(
-        "lag_seconds",
-        F.explode(
-            F.array(
-                F.struct(F.col(wcol).alias("w"), none.alias("a")),
-                F.struct(reach.alias("w"), pos.alias("a")),
-            )
-        ).alias("m"),
+    reaches = [
+        F.struct(
+            F.lit(lag).cast("long").alias("lag_seconds"),
+            window.start_of(ts_us - F.lit(lag * 1_000_000) + F.lit(MICROS_PER_MILLI)).alias("w"),
+            pos.alias("a"),
+        )
+        for lag in lags
+    ]
+    # The event's own window rides along with a null lag, so one pass yields both kinds of row.
+    own = F.struct(F.lit(None).cast("long").alias("lag_seconds"), F.col(wcol).alias("w"), F.lit(None).cast(pos_type).alias("a"))
+    reached = valid.select(F.explode(F.array(own, *reaches)).alias("m")).select("m.*")
+    firsts = reached.groupBy("lag_seconds", "w").agg(F.min("a").alias("_first"))
+    # Every window that holds events appears for every lag, even if nothing pushes into it.
+    every_lag = F.array(*[F.lit(lag).cast("long") for lag in lags])
+    spread = F.when(F.col("lag_seconds").isNull(), every_lag).otherwise(F.array(F.col("lag_seconds")))
+    table = (
+        firsts.select(F.explode(spread).alias("lag_seconds"), "w", "_first")
+        .groupBy("lag_seconds", "w")
+        .agg(F.min("_first").alias("_first"))
     )
-    firsts = marks.groupBy("lag_seconds", F.col("m.w").alias(wcol)).agg(F.min("m.a").alias("_first"))
-    later = Window.partitionBy("lag_seconds").orderBy(F.col(wcol).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    later = Window.partitionBy("lag_seconds").orderBy(F.col("w").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    closes = table.select("lag_seconds", "w", F.min("_first").over(later).alias("_close"))
+    # One row per window: its closing arrival under each lag.
+    per_window = closes.groupBy(F.col("w").alias(wcol)).agg(
+        *[F.min(F.when(F.col("lag_seconds") == lag, F.col("_close"))).alias(f"_c{i}") for i, lag in enumerate(lags)]
     )
-    closes = firsts.select("lag_seconds", wcol, F.min("_first").over(later).alias("_close"))
-    flagged = per_lag.join(closes, on=["lag_seconds", wcol], how="left").withColumn(
-        "_late", F.coalesce(F.col("_close") < pos, F.lit(False))
+    judged = valid.select(wcol, *order).join(per_window, on=wcol, how="left")
+    flags = [F.coalesce(F.col(f"_c{i}") < pos, F.lit(False)) for i in range(len(lags))]
+    counted = judged.groupBy(wcol).agg(
+        *[F.count_if(~flag).alias(f"_a{i}") for i, flag in enumerate(flags)],
+        *[F.count_if(flag).alias(f"_l{i}") for i, flag in enumerate(flags)],
     )
-    return flagged.groupBy("lag_seconds", wcol).agg(
-        F.count_if(~F.col("_late")).alias("accepted_pv"), F.count_if(F.col("_late")).alias("late_pv")
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(lag).cast("long").alias("lag_seconds"),
+                F.col(f"_a{i}").alias("accepted_pv"),
+                F.col(f"_l{i}").alias("late_pv"),
+            )
+            for i, lag in enumerate(lags)
+        ]
     )
+    return counted.select(wcol, F.explode(rows).alias("r")).select("r.lag_seconds", wcol, "r.accepted_pv", "r.late_pv")
