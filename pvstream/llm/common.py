@@ -49,6 +49,13 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def seeded_sample(rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
+    """Up to about ``most`` rows of each ``group``, picked by a seeded hash of ``key``; a small group stays whole."""
+    share = rows.groupBy(group).agg((F.lit(float(most)) / F.count(F.lit(1))).alias("_share"))
+    drawn = F.pmod(F.xxhash64(F.col(key), F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(F.broadcast(share.limit(10_000)), group).where(drawn < F.col("_share")).drop("_share")
+
+
 def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes the smallest node that the links ``left[k] - right[k]`` reach."""
     label = np.arange(n)
