@@ -265,7 +265,7 @@ def ngram_jaccard_join(docs: DataFrame, *, n: int = 5, percent: int = 80, id_col
     )
     cells = block_pairs(saved(members, "ngram-members"), "component", BLOCK)
     found = saved(
-        known.join(cells, "id")
+        known.join(cells.hint("merge"), "id")
         .select("cell", "i", "j", "block", "id", "copies", "text")
         .groupBy("cell", "i", "j")
         .applyInArrow(_join_cell(n, percent), "id long, near long, links long"),
