@@ -51,4 +51,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 now.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
             )
         state = found
-        now = _small_star(_large_star(now).distinct()).distinct().checkpoint()
+        now = _small_star(_large_star(now)).distinct().checkpoint()
