@@ -71,18 +71,21 @@ class TokenEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
         first, *words = text.split(" ")
-        try:
-            return self._whole(first) + b"".join(map(self.known.__getitem__, words)) if first else self._whole(text)
-        except KeyError:
-            pass
-        if not all(words) or any(map(self.starts_with_space, words)) or any(s in text for s in self.special):
+        new = set(words).difference(self.known)
+        if not first or (new and self._uncut(text, new)):
             return self._whole(text)
-        if len(self.known) > KEPT_WORDS:
+        if new and len(self.known) > KEPT_WORDS:
             self.known = dict(self.first)
-        ids = self._whole(first) + b"".join(map(self._ids, words))
+            new = set(words).difference(self.known)
+        for word in new:
+            self._ids(word)
         if not self.first and len(self.known) > KEPT_WORDS // 2:
             self.first = dict(self.known)
-        return ids
+        return self._whole(first) + b"".join(map(self.known.__getitem__, words))
+
+    def _uncut(self, text: str, new: set[str]) -> bool:
+        """Whether a text must be encoded whole; words that a known text held never force that."""
+        return "" in new or any(map(self.starts_with_space, new)) or any(s in text for s in self.special)
 
 
 _encoders: dict[int, TokenEncoder] = {}
