@@ -18,7 +18,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: The tagger reads windows of this many characters; neighbours share the last ones.
 WINDOW, SHARED = 384, 48
 #: Windows that are tagged at a time.
-BATCH = 256
+BATCH = 1024
 #: Documents that are searched for training spans at most, and windows that the tagger is trained on.
 SAMPLE, TRAINED, TRAINED_LENGTH = 20_000, 1500, 80
 
@@ -155,8 +155,8 @@ def _map_texts(docs: DataFrame, text_col: str, tagger: SpanTagger, columns: str,
         for batch in batches:
             texts = [t.decode("utf-8", "replace") for t in texts_of(batch, text_col)]
             rows = []
-            for k in range(0, len(texts), 256):
-                part = texts[k : k + 256]
+            for k in range(0, len(texts), 512):
+                part = texts[k : k + 512]
                 rows += [make(t, *s) for t, s in zip(part, personal_spans(part, tagger), strict=True)]
             made = [pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.nulls(0)] * len(names)
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *names])
