@@ -69,7 +69,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nd
             gain = (f(table + after) - f(table)).sum(1) + (f(table + before[:, None]) - f(table)).sum(0)
             d = np.diagonal(table)
             gain += f(d + after + before + itself) + f(d) - f(d + after) - f(d + before)
-            for marginal, more in ((table.sum(1), after.sum() + itself), (table.sum(0), before.sum() + itself)):
+            for marginal, more in ((table.sum(1) + before, after.sum() + itself), (table.sum(0) + after, before.sum() + itself)):
                 gain -= f(marginal + more) - f(marginal)
             best = int(gain.argmax())
             if gain[best] <= gain[own] + 1e-9:

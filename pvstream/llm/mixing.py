@@ -38,20 +38,21 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float)
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many documents of each size to take so that the sizes add up to ``budget``, or just below.
 
-    Every size first gives its proportional share.  A bounded knapsack over the
-    sizes then fills what that leaves: bit ``b`` of an integer tells whether
+    Every size first gives its proportional share but one.  A bounded knapsack over
+    the sizes then fills what that leaves: bit ``b`` of an integer tells whether
     ``b`` words can be reached.
     """
     counts = {size: n for size, n in counts.items() if size > 0}
     total = sum(size * n for size, n in counts.items())
     budget = min(budget, total)
-    take = {size: n * budget // total for size, n in counts.items()} if total else {}
+    take = {size: max(0, n * budget // total - 1) for size, n in counts.items()} if total else {}
     left = budget - sum(size * n for size, n in take.items())
-    longest = max(counts, default=0)
-    for size in sorted(counts, reverse=True):
-        more = min(counts[size] - take[size], max(0, left - 2 * longest) // size)
-        take[size] += more
-        left -= more * size
+    spare = 8 * max(counts, default=0)
+    for kept in (1, 0):
+        for size in sorted(counts, reverse=True):
+            more = min(max(0, counts[size] - take[size] - kept), max(0, left - spare) // size)
+            take[size] += more
+            left -= more * size
     mask, steps, reached = (1 << (left + 1)) - 1, [], 1
     for size in sorted(counts):
         free, group = min(counts[size] - take[size], left // size), 1
