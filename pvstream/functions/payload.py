@@ -20,36 +20,48 @@ EVENT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in EVE
 # Reasons a record is bad, in the order they are tested.
 REASONS = ("malformed_json", "missing_event_time", "short_event_time", "unparseable_event_time")
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-# Strict JSON: no single quotes, NaN or leading zeros; anything unparseable lands in _CORRUPT.
+# A payload is read as the first of two array elements; the second one shows that nothing followed it.
+_END = "end of payload"
+_PARSE_SCHEMA = T.ArrayType(T.StructType(EVENT_SCHEMA.fields + [T.StructField("_end", T.StringType())]))
+# Strict JSON: no single quotes, NaN or leading zeros; anything unparseable gives null.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
     "allowUnquotedFieldNames": "false",
 }
+# How the parser writes a number that has a fraction or an exponent.
+_REWRITTEN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
 
 
 def decode_payload(value: Column) -> Column:
-    """Parse a payload into ``struct<is_object, session_id, name, event_time>``.
+    """Parse a payload into an array for ``payload_fields``.
 
-    ``is_object`` is false when the text is null, blank, not JSON, or JSON that
-    is not an object; all three fields are then null.
+    The array has exactly two elements, the first not null, when the text is one
+    JSON object with nothing but white space around it.
     """
-    parsed = F.from_json(value, _PARSE_SCHEMA, _JSON_OPTIONS)
-    return parsed
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"_end":"{_END}"}}]')), _PARSE_SCHEMA, _JSON_OPTIONS)
+
+
+def _number_text(parsed: Column, value: Column, name: str) -> Column:
+    """``parsed``, or the number's own text in the payload where the parser wrote it anew, as 1.5 for 1.50."""
+    written = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == parsed.try_cast("double")
+    return F.when(parsed.rlike(_REWRITTEN_NUMBER) & parsed.rlike("[.E]") & same, written).otherwise(parsed)
 
 
-def payload_fields(parsed: Column) -> dict[str, Column]:
-    """The columns that a parsed payload yields: ``is_object`` and the three fields."""
-    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    out = {"is_object": is_object}
-    for name in EVENT_FIELDS:
-        out[name] = F.when(is_object, parsed[name])
-    return out
+def payload_fields(parsed: Column, value: Column) -> dict[str, Column]:
+    """The columns that a parsed payload yields: ``is_object`` and the three fields.
+
+    ``is_object`` is false when the text is null, blank, not JSON, or JSON that
+    is not a single object; all three fields are then null.
+    """
+    first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    is_object = F.coalesce((F.size(parsed) == 2) & first.isNotNull() & (last["_end"] == _END), F.lit(False))
+    return {"is_object": is_object} | {
+        name: F.when(is_object, _number_text(first[name], value, name)) for name in EVENT_FIELDS
+    }
 
 
 def bad_reason(is_object: Column, event_time: Column, ts: Column) -> Column:

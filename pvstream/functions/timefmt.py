@@ -17,7 +17,7 @@ from pvstream.config import MICROS_PER_MILLI, MICROS_PER_SECOND, zone_offset_sec
 # The wire format of event times: local time to the millisecond.
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 # Exactly 23 characters with three fraction digits; the parser itself would accept fewer.
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 LABEL_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # Local instants that render with a four-digit year, 0001-01-01 to 9999-12-31.
@@ -58,13 +58,12 @@ def parse_local_time(text: Column, zone: str) -> Column:
 
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since the epoch, rounded down for sub-millisecond instants."""
-    micros = F.unix_micros(ts)
-    return (micros - F.pmod(micros, F.lit(MICROS_PER_MILLI))) / F.lit(MICROS_PER_MILLI)
+    return F.unix_millis(ts)
 
 
 def floor_millis(micros: Column) -> Column:
     """Whole milliseconds of a micros value, rounded towards minus infinity."""
-    return ((micros - F.pmod(micros, F.lit(MICROS_PER_MILLI))) / F.lit(MICROS_PER_MILLI)).cast("long")
+    return F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_MILLI)), F.lit(MICROS_PER_MILLI))
 
 
 def format_epoch_millis(millis: Column, zone: str) -> Column:
@@ -74,7 +73,7 @@ def format_epoch_millis(millis: Column, zone: str) -> Column:
 
 
 # Epoch-millisecond text: an optional minus sign and 1 to 18 ASCII digits, nothing else.
-EPOCH_TEXT_SHAPE = r"^-?[0-9]{1,18}$"
+EPOCH_TEXT_SHAPE = r"^-?[0-9]{1,18}\z"
 
 
 def format_epoch_text(text: Column, zone: str) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvstream.config import DEFAULTS
-from pvstream.operators.arrival import default_blocks
 from pvstream.operators.decode import decode_events as decode
 from pvstream.operators.decode import valid_events
 from pvstream.operators.windows import assign_window
@@ -43,10 +42,15 @@ def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every bad message with its reason to a quarantine table and return that table."""
+    """Write every bad message with its reason to a quarantine table and return that table.
+
+    The valid events, each with its ``ts``, go to the ``events`` table beside it.
+    """
     folder = run_folder(spark, "quarantine")
-    E.quarantined(_messages(spark, tables_dir)).write.mode("error").parquet(folder)
-    return spark.read.parquet(folder)
+    messages = _messages(spark, tables_dir)
+    valid_events(decode(messages)).drop("reason").write.parquet(f"{folder}/events")
+    E.quarantined(messages).write.parquet(f"{folder}/bad")
+    return spark.read.parquet(f"{folder}/bad")
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def count_by_day_key(spark: SparkSession, tables_dir: str, *, zone: str = DEFAUL
 
 def event_time_watermark(spark: SparkSession, tables_dir: str, *, lag: str = DEFAULTS.lag) -> DataFrame:
     """The watermark in force at each message's arrival."""
-    return E.arrival_watermarks(_messages(spark, tables_dir), lag=lag, blocks=default_blocks(spark))
+    return E.arrival_watermarks(_messages(spark, tables_dir), lag=lag)
 
 
 def late_event_drop(spark: SparkSession, tables_dir: str, *, lag: str = DEFAULTS.lag) -> DataFrame:
@@ -108,12 +112,12 @@ def late_event_drop(spark: SparkSession, tables_dir: str, *, lag: str = DEFAULTS
 
 def late_events_side_output(spark: SparkSession, tables_dir: str, *, lag: str = DEFAULTS.lag) -> DataFrame:
     """The valid events dropped as late, with the watermark that closed their window."""
-    return E.late_rows(_messages(spark, tables_dir), lag=lag, blocks=default_blocks(spark))
+    return E.late_rows(_messages(spark, tables_dir), lag=lag)
 
 
 def running_pv(spark: SparkSession, tables_dir: str, *, lag: str = DEFAULTS.lag) -> DataFrame:
     """Each accepted event's running total within its day window."""
-    return E.running_totals(_messages(spark, tables_dir), lag=lag, blocks=default_blocks(spark))
+    return E.running_totals(_messages(spark, tables_dir), lag=lag)
 
 
 def count_triggered_pv(
@@ -127,7 +131,7 @@ def evicted_pane_counts(
     spark: SparkSession, tables_dir: str, *, every: int = DEFAULTS.every, lag: str = DEFAULTS.lag
 ) -> DataFrame:
     """Each count-triggered firing with the events added since the previous one."""
-    return E.evicted_panes(_messages(spark, tables_dir), every=every, lag=lag, blocks=default_blocks(spark))
+    return E.evicted_panes(_messages(spark, tables_dir), every=every, lag=lag)
 
 
 def interval_triggered_pv(

@@ -28,7 +28,7 @@ def decode_events(messages: DataFrame, *, value: str = "value", zone: str = DEFA
     # cannot be pushed below a Generate, so Catalyst does not copy the parse
     # into pushed-down filters and each payload is parsed exactly once.
     parsed = messages.select("*", F.inline(F.array(F.struct(decode_payload(F.col(value)).alias("_payload")))))
-    fields = payload_fields(F.col("_payload"))
+    fields = payload_fields(F.col("_payload"), F.col(value))
     with_fields = parsed.select(
         "*", *[fields[name].alias(name) for name in EVENT_FIELDS], fields["is_object"].alias("_is_object")
     ).drop("_payload")

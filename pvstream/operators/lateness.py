@@ -77,6 +77,9 @@ def flag_late(
 ) -> DataFrame:
     """Add ``late`` to valid events that already carry their window start ``wcol``."""
     closes = window_close_arrivals(valid, order, window, lag, wcol=wcol)
+    if window.size_us >= DAY.size_us:
+        # Years 1 to 9999 hold fewer than four million such windows, so this table always fits in memory.
+        closes = F.broadcast(closes)
     joined = valid.join(closes, on=wcol, how="left")
     late = F.coalesce(F.col("_close") < arrival(order), F.lit(False))
     return joined.withColumn("late", late).drop("_close")

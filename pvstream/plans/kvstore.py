@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 # Stored text that is a whole number: optional minus and ASCII digits, nothing else.
-DECIMAL_TEXT = r"^-?[0-9]+$"
+DECIMAL_TEXT = r"^-?[0-9]+\z"
 
 
 def stored_number(text: F.Column) -> F.Column:

@@ -14,17 +14,14 @@ def tuple_lines(df: DataFrame, label: str = "window_start", count: str = "pv") -
     return df.select(F.format_string("(%s,%d)", F.col(label), F.col(count)).alias("line"))
 
 
-def print_lines(lines: DataFrame, out: TextIO | None = None, *, fetches: int = 4) -> int:
+def print_lines(lines: DataFrame, out: TextIO | None = None) -> int:
     """Print a column of lines; returns the count.
 
-    Lines are fetched in at most ``fetches`` pieces, one at a time, so the
-    driver holds one piece.  Console output is for watching a job; a large
+    Lines are fetched one partition at a time, so the driver holds one of them.  Console output is for watching a job; a large
     result belongs in a table sink.
     """
     stream = out or sys.stdout
     n = 0
-    if lines.rdd.getNumPartitions() > fetches:
-        lines = lines.coalesce(fetches)
     for row in lines.toLocalIterator():
         stream.write(row[0] + "\n")
         n += 1

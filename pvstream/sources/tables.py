@@ -7,21 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-
-def read_table(spark: SparkSession, base_dir: str, name: str, *, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
     Only the columns and rows a query uses are read: Spark prunes the Parquet
-    schema and pushes filters into the scan (also through the rebalance below).
-    A large table spans many files, each read by its own tasks, so all cores
-    parse its payloads.  A table of fewer files than cores may sit in a single
-    row group and be read by one task; with ``spread`` it is rebalanced over
-    the cluster's default parallelism, so the per-row work runs on all cores.
-    Tables with enough files are read as they are.
+    schema and pushes filters into the scan.  Spark splits large files between
+    tasks by their row groups.
     """
-    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))

@@ -39,11 +39,13 @@ def read_topic_stream(
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Stream topic records, from the earliest retained offsets by default.
 
     With ``bootstrap_servers`` the broker is read through Spark's Kafka source
-    and ``value`` is cast to text.  Otherwise ``path`` names a folder of landed
+    and ``value`` is cast to text; the stream fails when offsets it has not read
+    have expired, unless ``fail_on_data_loss`` is false.  Otherwise ``path`` names a folder of landed
     topic exports; files are taken in modification-time order.
     """
     if bootstrap_servers:
@@ -52,7 +54,7 @@ def read_topic_stream(
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "false")
+            .option("failOnDataLoss", str(fail_on_data_loss).lower())
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

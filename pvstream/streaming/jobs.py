@@ -78,7 +78,7 @@ def streaming_daily_pv(spark: SparkSession, tables_dir: str, *, console: TextIO
     Returns the firings, which are also kept in an append-only table.
     """
     folder = run_folder(spark, "daily-pv")
-    outputs = StreamOutputs(firings=True, console=console or sys.stdout)
+    outputs = StreamOutputs(firings=True, quarantine=True, console=console or sys.stdout)
     return _firings(daily_totals_stream(spark, _topic(spark, tables_dir), folder, outputs))
 
 
@@ -116,7 +116,7 @@ def streaming_live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFra
     """A keyed table of each day's accepted total, upserted after every micro-batch."""
     folder = run_folder(spark, "live-totals")
     processor = daily_totals_stream(
-        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, totals=True)
+        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, quarantine=True, totals=True)
     )
     totals = processor.latest_totals()
     return totals if totals is not None else spark.createDataFrame([], "window_start STRING, pv BIGINT")
@@ -148,24 +148,23 @@ def streaming_deduplicated_daily_pv(spark: SparkSession, tables_dir: str) -> Dat
     """Live daily totals that count each distinct payload of a window once."""
     folder = run_folder(spark, "dedup-stream")
     processor = daily_totals_stream(
-        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, dedup=True)
+        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, quarantine=True, dedup=True)
     )
     totals = processor.dedup_totals()
     return totals if totals is not None else spark.createDataFrame([], "window_start STRING, pv BIGINT")
 
 
 def streaming_interval_daily_pv(
-    spark: SparkSession, tables_dir: str, *, interval: str = DEFAULTS.interval
+    spark: SparkSession, tables_dir: str, *, interval: str = DEFAULTS.interval, console: TextIO | None = None
 ) -> DataFrame:
-    """The job with the interval trigger: each day's running total at every non-empty tick.
+    """The job with the interval trigger: print each day's running total at every non-empty tick.
 
     A window's rows are emitted when the watermark closes it; a finished
     replay then flushes the windows still open.
     """
     folder = run_folder(spark, "interval-stream")
-    processor = daily_totals_stream(
-        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, interval=interval)
-    )
+    outputs = StreamOutputs(firings=False, quarantine=True, interval=interval, console=console or sys.stdout)
+    processor = daily_totals_stream(spark, _topic(spark, tables_dir), folder, outputs)
     processor.flush()
     table = processor.result("interval")
     if table is None:
@@ -221,7 +220,7 @@ def file_replay_daily_pv(
         spark,
         lines,
         folder,
-        StreamOutputs(firings=True),
+        StreamOutputs(firings=True, quarantine=True),
         every=every,
         lag=lag,
         order=FILE_ORDER,

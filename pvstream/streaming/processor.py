@@ -186,10 +186,6 @@ class DailyTotalsProcessor:
         spark, out = self.spark, self.outputs
         if self.prepare is not None:
             batch = self.prepare(batch)
-        cores = spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            # A micro-batch of one small file is read by one task; spread the parsing.
-            batch = batch.repartition(cores)
         size_us, lag_us = self.window.size_us, duration_micros(self.lag)
 
         previous, prev_max_ms = self._previous_mark(batch_id)
@@ -239,7 +235,7 @@ class DailyTotalsProcessor:
                     out.kv.upsert(entries, batch_id + 1)
                 if out.kv_client is not None:
                     set_with_client(entries, out.kv_client)
-            if out.console is not None:
+            if out.console is not None and not out.interval:
                 print_lines(tuple_lines(firings), out.console)
             firings.unpersist()
 
@@ -295,9 +291,17 @@ class DailyTotalsProcessor:
             .persist()
         )
         self._write_state(ticks.where(still_open), "ticks", batch_id)
-        self._write(self._emit_ticks(ticks.where(~still_open)), "out", "interval", batch_id)
+        self._emit(ticks.where(~still_open), batch_id)
         ticks.unpersist()
 
+    def _emit(self, ticks: DataFrame, batch_id: int) -> None:
+        """Keep the running total at each tick, and print it when there is a console."""
+        emitted = self._emit_ticks(ticks).persist()
+        self._write(emitted, "out", "interval", batch_id)
+        if self.outputs.console is not None:
+            print_lines(tuple_lines(emitted), self.outputs.console)
+        emitted.unpersist()
+
     def _emit_ticks(self, ticks: DataFrame) -> DataFrame:
         from pyspark.sql import Window
 
@@ -322,7 +326,7 @@ class DailyTotalsProcessor:
         """
         last = self.last_batch()
         if self.outputs.interval and last is not None:
-            self._write(self._emit_ticks(self._state("ticks", last)), "out", "interval", last + 1)
+            self._emit(self._state("ticks", last), last + 1)
 
     def dedup_totals(self) -> DataFrame | None:
         """The deduplicated totals table: each window's latest count of distinct payloads."""

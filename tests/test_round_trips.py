@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 
 
 def _decode(df, value="value"):
-    fields = payload_fields(decode_payload(F.col(value)))
+    fields = payload_fields(decode_payload(F.col(value)), F.col(value))
     return df.select("*", *[fields[n].alias(f"d_{n}") for n in ("session_id", "name", "event_time")])
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pvstream.functions.timefmt import format_epoch_millis, format_epoch_text
+from pvstream.operators.decode import decode_events
 from pvstream.plans import events as E
 from tests.rows import messages, payload
 
@@ -221,3 +222,45 @@ def test_window_assignment_with_other_sizes(spark):
         assert row["window_label"] == (start + dt.timedelta(hours=8)).strftime("%Y-%m-%d %H:%M:%S")
     hourly = _pairs(E.hourly_totals(msgs), "window_start", "pv")
     assert ("2020-12-24 05:00:00", 1) in hourly and ("2020-12-24 06:00:00", 1) in hourly
+
+
+def test_far_years_and_trailing_newlines_are_exact(spark):
+    """Milliseconds stay exact in far years; digits followed by a newline are not a number."""
+    from pvstream.functions.timefmt import epoch_millis, floor_millis, format_epoch_text, parse_local_time
+    from pvstream.plans.kvstore import stored_number
+
+    rows = spark.createDataFrame([("5000-03-01 11:22:33.457", "5\n", 95617855353457001)], "t string, d string, us long")
+    found = rows.select(
+        epoch_millis(parse_local_time(F.col("t"), "+00:00")),
+        floor_millis(F.col("us")),
+        format_epoch_text(F.col("d"), "+08:00"),
+        stored_number(F.col("d")),
+    ).first()
+    assert found[0] % 1000 == 457
+    assert tuple(found)[1:] == (95617855353457, None, None)
+
+
+def test_payloads_are_one_object_and_keep_number_text(spark):
+    """Text after the object makes a payload malformed; numbers keep the text they were sent as."""
+    time = '"event_time":"2026-10-01 00:00:00.000"'
+    good = {
+        f'{{"session_id":1.50,{time}}}': "1.50",
+        f'{{"session_id" : 1e5,{time}}} ': "1e5",
+        f'{{"session_id":"1.5",{time}}}': "1.5",
+        f'{{"session_id":12,{time},"x":{{"session_id":3.0}}}}': "12",
+    }
+    bad = [f"{{{time}}} xyz", f"{{{time}}}{{{time}}}", f"{{{time}}},{{{time}}}", f"{{{time}}}]", f"[{{{time}}}]", "null", "5", " "]
+    rows = decode_events(messages(spark, [*good, *bad])).orderBy("offset").collect()
+    assert [r["session_id"] for r in rows[: len(good)]] == list(good.values())
+    assert [r["reason"] for r in rows] == [None] * len(good) + ["malformed_json"] * len(bad)
+
+
+def test_quarantine_passes_valid_events_on(spark, scratch):
+    """The job keeps the bad records it returns apart from the valid events, which carry their instant."""
+    from pvstream import jobs
+
+    messages(spark, [payload("2026-10-01 00:00:00.000"), "broken", payload("2026-10-01 00:00:01.000")]).write.parquet(f"{scratch}/pv_messages.parquet")
+    bad = jobs.quarantine_bad_records(spark, scratch)
+    assert [r["reason"] for r in bad.collect()] == ["malformed_json"]
+    events = spark.read.parquet(bad.inputFiles()[0].rsplit("/", 2)[0] + "/events")
+    assert [r["ts"].second for r in events.orderBy("offset").collect()] == [0, 1]

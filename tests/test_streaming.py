@@ -202,3 +202,13 @@ def test_raw_landing_is_exactly_once_across_restarts(spark, scratch):
     assert raw.count() == 13
     assert raw.select("partition", "offset").distinct().count() == 13
     assert _rows(raw, "offset", "value") == _rows(msgs, "offset", "value")
+
+
+def test_interval_job_prints_ticks_and_keeps_bad_records(spark, scratch):
+    """Each emitted tick is printed as ``(window_start,pv)``; a bad record lands in the quarantine table."""
+    _land(messages(spark, [*(payload(t) for t in TIMES[:3]), "broken"]), scratch, [(0, 4)])
+    out = io.StringIO()
+    job = _run(spark, scratch, StreamOutputs(firings=False, quarantine=True, interval="2 seconds", console=out), 1)
+    job.flush()
+    assert sorted(out.getvalue().split()) == ["(2020-12-24", "(2020-12-24", "00:00:00,2)", "00:00:00,3)"]
+    assert _rows(job.result("quarantine"), "reason") == [("malformed_json",)]
