@@ -34,6 +34,13 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that less is held at a time."""
+    for batch in batches:
+        for k in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(k, rows)
+
+
 def words_of(text: bytes) -> list[bytes]:
     """Words are runs of bytes other than the ASCII white space 0x20 and 0x09-0x0D."""
     return text.split()

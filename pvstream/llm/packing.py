@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pvstream.llm.common import texts_of
+from pvstream.llm.common import slices, texts_of
 from pvstream.llm.tokens import encoder
 
 #: Sequences that a task keeps open.
@@ -108,7 +108,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             rows, piece, start, ids = [], [], [], []
             for row, text in enumerate(texts_of(batch)):
                 tokens = encode(text.decode("utf-8", "replace")) + end

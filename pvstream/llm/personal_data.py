@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvstream.llm.common import seeded_sample, texts_of
+from pvstream.llm.common import seeded_sample, slices, texts_of
 from pvstream.llm.span_tagger import SpanTagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -152,7 +152,7 @@ def _map_texts(docs: DataFrame, text_col: str, tagger: SpanTagger, columns: str,
     docs = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t.decode("utf-8", "replace") for t in texts_of(batch, text_col)]
             rows = []
             for k in range(0, len(texts), 512):

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pvstream.llm.common import texts_of
+from pvstream.llm.common import slices, texts_of
 from pvstream.llm.tokens import encoder
 
 STORED = "doc_id long, file int, before long, n_tokens long, ids array<int>"
@@ -31,7 +31,7 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
         file, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches):
             rows = [encode(t.decode("utf-8", "replace")) + end for t in texts_of(batch)]
             sizes = np.array([len(r) // 4 for r in rows], np.int64)
             ends = np.cumsum(sizes)

@@ -15,7 +15,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: Word endings that form tokens of their own, whatever word stands before them.
 MARKS = frozenset(".,;:!?")
 #: Words whose ids a process keeps at most; half of them stay when it starts anew.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 500_000
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
