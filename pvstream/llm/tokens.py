@@ -47,26 +47,38 @@ class TokenEncoder:
         self.space = self.letters[0x20]
         self.starts_with_space = re.compile(f"[{SPACE}]").match
         self.marks = {mark: self._whole(mark) for mark in MARKS}
+        vocabulary_ids = self.tokenizer.get_vocab()
+        #: Whether an id stands for a token that begins with a space.
+        self.leads = np.zeros(max(vocabulary_ids.values()) + 1, bool)
+        self.leads[[i for token, i in vocabulary_ids.items() if token.startswith(self.space)]] = True
         self.known: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, word: str) -> bytes:
-        """The ids of a word that follows a space."""
-        if word.isalpha():
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            return pack(f"<{len(found := self.tokenizer.model.tokenize(self.space + letters))}I", *[t.id for t in found])
-        if word[-1] in MARKS and word[:-1].isalpha():
-            return self._ids(word[:-1]) + self.marks[word[-1]]
-        return self._whole(" " + word)
-
-    def _ids(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.known[word] = self._learn(word)
-        return ids
+    def _letters_only(self, word: str) -> bytes:
+        """The ids of a word of letters that follows a space."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        found = self.tokenizer.model.tokenize(self.space + letters)
+        return pack(f"<{len(found)}I", *[t.id for t in found])
+
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of words that follow a space; those with digits or signs are tokenised together."""
+        mixed = []
+        for word in words:
+            if word.isalpha():
+                self.known[word] = self._letters_only(word)
+            elif word[-1] in MARKS and word[:-1].isalpha():
+                self.known[word] = (self.known.get(word[:-1]) or self._letters_only(word[:-1])) + self.marks[word[-1]]
+            else:
+                mixed.append(word)
+        if mixed:
+            text = " " + " ".join(mixed)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            cuts = [*(4 * np.flatnonzero(self.leads[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(mixed, (data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
@@ -77,8 +89,7 @@ class TokenEncoder:
         if new and len(self.known) > KEPT_WORDS:
             self.known = dict(self.first)
             new = set(words).difference(self.known)
-        for word in new:
-            self._ids(word)
+        self._learn(new)
         if not self.first and len(self.known) > KEPT_WORDS // 2:
             self.first = dict(self.known)
         return self._whole(first) + b"".join(map(self.known.__getitem__, words))
