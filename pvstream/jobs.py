@@ -168,6 +168,16 @@ def approx_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.approx_sessions(_messages(spark, tables_dir))
 
 
+def daily_pv_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's total as it stood at the end of every day on which events arrived for it, to tell when it is final."""
+    return E.daily_revisions(_messages(spark, tables_dir))
+
+
+def day_replay_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offset range of each partition to read again when one day has to be recounted."""
+    return E.replay_ranges(_messages(spark, tables_dir))
+
+
 def bad_record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad records per arrival day and reason."""
     return E.bad_record_counts(_messages(spark, tables_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvstream.config import DEFAULTS, MICROS_PER_MILLI, TOPIC_KEY, TOPIC_ORDER, duration_micros
@@ -312,6 +312,26 @@ def bad_record_counts(messages: DataFrame, *, zone: str = DEFAULTS.zone) -> Data
     return bad.groupBy(day.alias("arrival_day"), "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
+def daily_revisions(messages: DataFrame, *, zone: str = DEFAULTS.zone) -> DataFrame:
+    """How each day's total grew: the valid events added on every arrival day, and the total when that day ended.
+
+    The running total is taken over one row per window and arrival day.
+    """
+    valid = _valid_in_windows(messages, zone)
+    day = local_text(F.unix_micros(F.col("timestamp")), zone, "yyyy-MM-dd")
+    added = valid.groupBy("wstart_us", day.alias("arrival_day")).agg(F.count(F.lit(1)).alias("added"))
+    so_far = Window.partitionBy("wstart_us").orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select(_label(zone), "arrival_day", "added", F.sum("added").over(so_far).alias("pv"))
+
+
+def replay_ranges(messages: DataFrame) -> DataFrame:
+    """Per day, topic and partition, the offsets between which all valid events of the day lie, and their number."""
+    ranges = _valid_in_windows(messages).groupBy("wstart_us", "topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("pv")
+    )
+    return ranges.select(_label(), "topic", "partition", "first_offset", "last_offset", "pv")
+
+
 def clean_messages(messages: DataFrame) -> DataFrame:
     """Every valid event re-encoded as canonical producer JSON, keyed by its source position."""
     valid = valid_events(decode_events(messages))

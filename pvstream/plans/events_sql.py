@@ -172,6 +172,19 @@ BAD_RECORD_COUNTS_SQL = (
     "FROM classified WHERE reason IS NOT NULL GROUP BY 1, 2"
 )
 
+DAILY_REVISIONS_SQL = _MESSAGES + """,
+added AS (SELECT window_start, strftime("timestamp" + INTERVAL 8 HOUR, '%Y-%m-%d') AS arrival_day, count(*) AS added
+          FROM valid GROUP BY 1, 2)
+SELECT a.window_start, a.arrival_day, a.added,
+  (SELECT sum(b.added) FROM added b WHERE b.window_start = a.window_start AND b.arrival_day <= a.arrival_day) AS pv
+FROM added a
+"""
+
+REPLAY_RANGES_SQL = _MESSAGES + """
+SELECT window_start, topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS pv
+FROM valid GROUP BY 1, 2, 3
+"""
+
 HEADER_SENT_TIMES_SQL = """
 WITH h AS (
   SELECT "partition", "offset", list_filter(headers, lambda x: x.key = 'sent_ms') AS hs FROM pv_messages),

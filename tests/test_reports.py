@@ -8,11 +8,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pvstream import jobs
+from pvstream.plans.events import daily_revisions, replay_ranges
 from pvstream.plans.forecast import forecast_daily
 from pvstream.plans.kvstore import reconcile
 from pvstream.plans.offsets import consumer_lag, resume_positions
 from pvstream.sinks.options import validate_sink_options
 from tests.conftest import data_dir
+from tests.rows import UTC, messages, payload
 
 
 def test_approx_sessions_within_five_percent(spark):
@@ -139,3 +141,16 @@ def test_offsets_lag_and_resume(spark):
     from pvstream.plans.offsets import kafka_starting_offsets
 
     assert kafka_starting_offsets(resume_positions(commits, msgs, "g")) == '{"pv": {"0": 108, "1": 100}}'
+
+
+def test_revisions_and_replay_ranges(spark):
+    """Arrivals are 12 hours apart from 2020-12-24 08:00 in +08:00; the third message is bad."""
+    times = ["2020-12-24 08:00:00.000", "2020-12-24 19:00:00.000", None, "2020-12-24 23:00:00.000", "2020-12-26 01:00:00.000"]
+    topic = messages(spark, [payload(t) for t in times], start=dt.datetime(2020, 12, 24, tzinfo=UTC), step_seconds=43_200)
+    first, last = "2020-12-24 00:00:00", "2020-12-26 00:00:00"
+    assert sorted(map(tuple, daily_revisions(topic).collect())) == [
+        (first, "2020-12-24", 2, 2),
+        (first, "2020-12-25", 1, 3),
+        (last, "2020-12-26", 1, 1),
+    ]
+    assert sorted(map(tuple, replay_ranges(topic).collect())) == [(first, "pv", 0, 0, 3, 3), (last, "pv", 0, 4, 4, 1)]
