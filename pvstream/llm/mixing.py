@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pvstream.llm.common import saved, texts_of, words_of
 
-#: Parts of equal seeded hash range into which documents of one source and size are dealt.
+#: Parts into which the documents of one source are dealt by a seeded hash.
 PARTS = 4096
+#: The end of a budget that is fitted exactly, in documents of average size.
+FITTED = 8
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
@@ -38,24 +41,14 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float)
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many documents of each size to take so that the sizes add up to ``budget``, or just below.
 
-    Every size first gives its proportional share but one.  A bounded knapsack over
-    the sizes then fills what that leaves: bit ``b`` of an integer tells whether
-    ``b`` words can be reached.
+    A bounded knapsack that prefers sizes in the order given: bit ``b`` of an
+    integer tells whether ``b`` words can be reached.
     """
-    counts = {size: n for size, n in counts.items() if size > 0}
-    total = sum(size * n for size, n in counts.items())
-    budget = min(budget, total)
-    take = {size: max(0, n * budget // total - 1) for size, n in counts.items()} if total else {}
-    left = budget - sum(size * n for size, n in take.items())
-    spare = 8 * max(counts, default=0)
-    for kept in (1, 0):
-        for size in sorted(counts, reverse=True):
-            more = min(max(0, counts[size] - take[size] - kept), max(0, left - spare) // size)
-            take[size] += more
-            left -= more * size
+    take = {size: 0 for size in counts if size > 0}
+    left = max(0, min(budget, sum(size * counts[size] for size in take)))
     mask, steps, reached = (1 << (left + 1)) - 1, [], 1
-    for size in sorted(counts):
-        free, group = min(counts[size] - take[size], left // size), 1
+    for size in take:
+        free, group = min(counts[size], left // size), 1
         while free > 0 and not reached >> left & 1:
             many = min(group, free)
             steps.append((size, many, reached))
@@ -69,14 +62,42 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     return take
 
 
-def _fit(budgets: dict[str, int]):
-    """Pandas function: the number of documents to take once more, for each size of a source."""
+def fill_budget(sizes: Sequence[int], budget: int, usual: float) -> list[bool]:
+    """Which documents to take, in the order drawn, so that their sizes add up to ``budget``, or just below.
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        take = fit_budget(dict(zip(group["size"], group["docs"], strict=True)), budgets[group["key"].iloc[0]])
-        return pd.DataFrame({"key": group["key"], "size": group["size"], "extra": group["size"].map(take).fillna(0).astype("int64")})
-
-    return run
+    The document that crosses the budget comes first if at least half of it lies
+    within, so that long documents are not passed over.  Documents are then taken
+    as drawn while more than ``FITTED`` of the ``usual`` size are missing; what
+    is missing after that is fitted exactly.
+    """
+    order, before = list(range(len(sizes))), 0
+    for k, size in enumerate(sizes):
+        if before + size > budget:
+            if before + size / 2 <= budget and size <= budget:
+                order.insert(0, order.pop(k))
+            break
+        before += size
+    taken, left, at = [False] * len(sizes), budget, 0
+    while at < len(order) and left > FITTED * usual:
+        if sizes[order[at]] <= left:
+            taken[order[at]] = True
+            left -= sizes[order[at]]
+        at += 1
+    counts = Counter(sizes[k] for k in order[at:])
+    places = fit_budget(counts, left)
+    for k in order[at:]:
+        if places.get(sizes[k], 0):
+            taken[k] = True
+            places[sizes[k]] -= 1
+    return taken
+
+
+def _fill(group: pd.DataFrame) -> pd.DataFrame:
+    """Which of a source's documents near the end of its budget to take; all before them are taken."""
+    group = group.sort_values("before")
+    first = group.iloc[0]
+    taken = fill_budget(group["size"].tolist(), int(first["rest"] - first["before"]), float(first["usual"]))
+    return group.loc[taken, ["key", "before"]]
 
 
 def mix_sources(
@@ -92,9 +113,9 @@ def mix_sources(
     """Choose how often each document enters a mix of the table's total size in words.
 
     Sources in code-point order, null last, take ``weights`` in turn.  A source's
-    target stops at ``most`` times its size.  Whole repeats come first; the rest
-    of the target is fitted over the counts of documents by exact size, and a
-    seeded hash of the id picks which documents of a size are taken.
+    target stops at ``most`` times its size.  Whole repeats come first.  The rest
+    of the target takes documents of all sizes in the order of a seeded hash of
+    id and text; only the last few are chosen so that their sizes fit.
 
     Returns one row per input row: the id, ``digest`` (hash of the text),
     ``size``, ``source_size``, ``target``, ``taken`` (words that the mix takes of
@@ -121,44 +142,54 @@ def mix_sources(
             "digest",
             "size",
             F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("key"),
-            F.xxhash64(F.col("id"), F.lit(seed)).alias("draw"),
+            F.xxhash64("id", "digest", F.lit(seed)).alias("draw"),
         ),
         "mixing-sizes",
     ).withColumn("part", F.pmod("draw", F.lit(PARTS)))
 
     # One row for each source.
-    totals = sized.groupBy("key").agg(F.sum("size").alias("size")).collect()
+    measures = F.sum("size").alias("size"), F.max("size").alias("longest"), F.count_if(F.col("size") > 0).alias("docs")
+    totals = sized.groupBy("key").agg(*measures).collect()
     totals.sort(key=lambda r: (r["key"] == "null", r["key"]))
     sizes = [r["size"] for r in totals]
     targets = source_targets(sizes, [weights[k % len(weights)] for k in range(len(totals))], most)
     whole = [min(most, int(t // s)) if s else 1 for t, s in zip(targets, sizes, strict=True)]
     rest = [round(t) - w * s if s and w < most else 0 for t, w, s in zip(targets, whole, sizes, strict=True)]
-    keys = [r["key"] for r in totals]
+    usual = [r["size"] / max(1, r["docs"]) for r in totals]
+    # Documents that start or end so many words from the end of the budget may be needed to fit it.
+    near = [r["longest"] + int(5 * FITTED * u) for r, u in zip(totals, usual, strict=True)]
     plan = docs.sparkSession.createDataFrame(
-        list(zip(keys, sizes, targets, whole, strict=True)), "key string, source_size long, target double, whole long"
+        list(zip([r["key"] for r in totals], sizes, targets, whole, rest, usual, near, strict=True)),
+        "key string, source_size long, target double, whole long, rest long, usual double, near long",
     )
 
-    histogram = sized.groupBy("key", "size").agg(F.count(F.lit(1)).alias("docs"))
-    extra = histogram.groupBy("key").applyInPandas(_fit(dict(zip(keys, rest, strict=True))), "key string, size long, extra long")
-    parts = sized.groupBy("key", "size", "part").agg(F.count(F.lit(1)).alias("docs")).join(extra, ["key", "size"])
-    before = Window.partitionBy("key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    open_parts = parts.select("key", "size", "part", (F.col("extra") - F.coalesce(F.sum("docs").over(before), F.lit(0))).alias("places"))
-
-    drawn = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("draw", "id", "digest"))
-    times = F.col("whole") + (F.col("drawn") <= F.col("places")).cast("long")
-    return (
-        sized.withColumn("drawn", drawn)
-        .join(open_parts, ["key", "size", "part"])
-        .join(plan, "key")
-        .select(
-            F.col("id").alias(id_col),
-            "digest",
-            "size",
-            "source_size",
-            "target",
-            (F.col("size") * times).alias("taken"),
-            F.when(F.col("size") == 0, 1).otherwise(times).alias("times"),
-        )
+    # Words of the same source that are drawn before a document: those of earlier parts, and of its own.
+    def earlier(*by: str) -> WindowSpec:
+        return Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    parts = sized.groupBy("key", "part").agg(F.sum("size").alias("words"))
+    parts = parts.select("key", "part", F.coalesce(F.sum("words").over(earlier("key").orderBy("part")), F.lit(0)).alias("start"))
+    within = F.coalesce(F.sum("size").over(earlier("key", "part").orderBy("draw", "id", "digest")), F.lit(0))
+    placed = (
+        sized.withColumn("within", within)
+        .join(parts, ["key", "part"])
+        .join(F.broadcast(plan), "key")
+        .withColumn("before", F.col("start") + F.col("within"))
+        .withColumn("sure", F.col("before") + F.col("size") <= F.col("rest") - F.col("near"))
+    )
+    # Documents with words start at different places, so source and place name one document.
+    last = placed.where("size > 0 and rest > 0 and not sure and before < rest + near").select("key", "before", "size", "rest", "usual")
+    fitted = last.groupBy("key").applyInPandas(_fill, "key string, before long").withColumn("fits", F.lit(True))
+
+    times = F.col("whole") + (F.col("sure") | F.coalesce("fits", F.lit(False))).cast("long")
+    return placed.join(fitted, ["key", "before"], "left").select(
+        F.col("id").alias(id_col),
+        "digest",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * times).alias("taken"),
+        F.when(F.col("size") == 0, 1).otherwise(times).alias("times"),
     )
 
 

@@ -91,6 +91,16 @@ def test_mix(odd, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_mix_takes_long_documents_as_often_as_short_ones(spark):
+    # Made-up texts: every length occurs once in a source.
+    table = _documents(spark, [(1000 * j + k, "w " * (20 + k), s, 0) for j, s in enumerate("ab") for k in range(400)])
+    rows = [r for r in mix_sources(table).collect() if r["doc_id"] >= 1000]
+    assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) <= 1
+    for low, high in ((20, 153), (153, 286), (286, 420)):
+        part = [r["times"] for r in rows if low <= r["size"] < high]
+        assert 0.43 < sum(part) / len(part) < 0.71, "4 in 7 documents of every length"
+
+
 def test_quality_follows_the_group(spark, odd, empty):
     plain = [(k, " ".join(f"w{k}x{j}" for j in range(80)), "a", 0) for k in range(300)]
     table = _documents(spark, [*plain, (900, " ".join(f"w{j}###" for j in range(80)), "a", 0), (901, "few words", "a", 0)])
