@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from pvstream.llm.common import lower_words, saved, texts_of
 
 #: Classes that words are assigned to.
 CLASSES = 64
-#: The most frequent words are clustered one by one, all others together with those of the same last two bytes.
+#: What the first classes are clustered from: the most frequent words, and groups of all others by their last two bytes.
 SINGLE_WORDS, ENDINGS = 1024, 512
-#: The most frequent words whose counts every task holds; counts of rarer words are joined.
+#: The most frequent words whose counts and classes every task holds; those of rarer words are joined.
 SHARED_WORDS = 50_000
+#: Occurrences of its own after which a word's neighbours count more than those of all words with its ending.
+ENDING_WEIGHT = 5
 #: Words that a task counts before it passes the counts on.
 COUNTED = 300_000
 #: Stands for the end of a document, and for what precedes its first word.
@@ -86,20 +89,22 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nd
 
 @dataclass
 class ClassModel:
-    """Word counts as a table, and what every task needs to score a text.
+    """Every word's count and class as a table, and what every task needs to score a text.
 
-    ``places`` numbers the shared words, then the endings.  ``word_score`` is the
-    log10 chance of a place's word within its class (for an ending without the
-    count of the word itself), ``move_score`` that of a class after another.
+    ``places`` numbers the shared words, the end first; ``known`` and ``word_score``
+    hold their counts and log10 chances within the class.  ``label`` holds their
+    classes, then those of unseen words by ending.  ``class_size`` is the log10 weight
+    of each class, and ``move_score`` the log10 chance of a class after another.
     """
 
-    counts: DataFrame
+    words: DataFrame
     tokens: int
     distinct: int
     places: dict[bytes, int]
     known: np.ndarray
     label: np.ndarray
     word_score: np.ndarray
+    class_size: np.ndarray
     move_score: np.ndarray
 
 
@@ -134,48 +139,203 @@ def _count_pairs(places: dict[bytes, int], item_of: np.ndarray):
     return run
 
 
+def _count_neighbours(places: dict[bytes, int], class_of: np.ndarray):
+    """How often each word stands before a word of each class (slots from 0) and after one (slots from ``CLASSES``)."""
+
+    def rows(words: pa.Array, slots: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([words, pa.array(slots, pa.int32()), pa.array(n, pa.int64())], ["word", "slot", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        many, find = len(places), Places(places).__getitem__
+        total = np.zeros((many + 1) * 2 * CLASSES, np.int32)
+        for batch in batches:
+            rare, slots = [], []
+            for text in texts_of(batch):
+                words = [END, *lower_words(text), END]
+                at = np.fromiter(map(find, words), np.int64, len(words))
+                classes, shared = class_of[at], np.minimum(at, many) * 2 * CLASSES
+                np.add.at(total, shared[:-1] + classes[1:], 1)
+                np.add.at(total, shared[1:] + classes[:-1] + CLASSES, 1)
+                found = np.flatnonzero(at >= many)
+                rare += [words[k] for k in found.tolist()]
+                slots.append(np.stack([classes[found + 1], classes[found - 1] + CLASSES]))
+            if rare:
+                yield rows(pa.array(rare + rare, pa.binary()), np.concatenate(slots, 1).ravel(), np.ones(2 * len(rare), np.int64))
+        shared_words, total = pa.array(places, pa.binary()), total.reshape(-1, 2 * CLASSES)[:many]
+        for low in range(0, many, 4096):
+            word, slot = np.nonzero(total[low : low + 4096])
+            yield rows(shared_words.take(pa.array(word + low)), slot, total[word + low, slot])
+
+    return run
+
+
+def _choose_classes(gain: np.ndarray, usual: np.ndarray):
+    """Give each word the class that makes its neighbours' classes most likely.
+
+    ``usual`` holds the gains from the neighbours of all words with an ending, which guide words with few of their own.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = batch.column("seen")
+            slots, table = pc.list_flatten(seen), np.zeros((batch.num_rows, 2 * CLASSES))
+            table[pc.list_parent_indices(seen).to_numpy(), slots.field("slot").to_numpy()] = slots.field("n").to_numpy()
+            n, best = table[:, CLASSES:].sum(1).astype(np.int64), (table @ gain + usual[[ending(w) for w in batch.column("word").to_pylist()]]).argmax(1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(best, pa.int32())], ["word", "n", "class"])
+
+    return run
+
+
+def _move_scores(moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 chance of a class after another, smoothed by its usual chance, and the log10 of that."""
+    usual = (moves.sum(0) + 0.5) / (moves.sum() + 0.5 * CLASSES)
+    return np.log10((moves + 5 * usual) / (moves.sum(1, keepdims=True) + 5)), np.log10(usual)
+
+
+def _classed_texts(docs: DataFrame, words: DataFrame, places: dict[bytes, int], known: np.ndarray, label: np.ndarray) -> DataFrame:
+    """Texts ``(id, text)`` as the classes of their words and the end, one byte each.
+
+    Returns ``id``, ``codes`` (for a word that is not shared ``CLASSES`` more than
+    the class of its ending), ``classes`` of those words in turn (-1 if unseen),
+    ``n_tokens``, ``n_known`` and ``counted``, the sum of log10 of the words'
+    smoothed counts.
+    """
+    many = len(places)
+    codes = np.append(label[:many], label[many:] + CLASSES).astype(np.uint8)
+    weights = np.append(np.log10(known + 0.5), np.zeros(ENDINGS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, row, base = Places(places).__getitem__, 0, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            texts, sizes, sums, rest = [], [], [], []
+            for text in texts_of(batch):
+                tokens = [*lower_words(text), END]
+                at = np.fromiter(map(find, tokens), np.int64, len(tokens))
+                texts.append(codes[at].tobytes())
+                sizes.append(len(tokens))
+                sums.append(weights[at].sum())
+                rest.append([tokens[k] for k in np.flatnonzero(at >= many).tolist()])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.arange(row, row + len(rest)) + base),
+                    batch.column("id"),
+                    pa.array(texts, pa.binary()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(sums, pa.float64()),
+                    pa.array(rest, pa.list_(pa.binary())),
+                ],
+                ["row", "id", "codes", "n_tokens", "shared", "rare"],
+            )
+            row += len(rest)
+
+    schema = f"row long, id {dict(docs.dtypes)['id']}, codes binary, n_tokens long, shared double, rare array<binary>"
+    read = saved(docs.mapInArrow(run, schema), "classed-texts")
+    # No word here is among the most frequent ones, so none gathers many rows.
+    rare = (
+        read.select("row", F.posexplode("rare").alias("pos", "word"))
+        .join(words, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", F.coalesce("class", F.lit(-1)).alias("class")))).getField("class").alias("classes"),
+            F.count_if(F.col("n").isNull()).alias("n_unseen"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum"),
+        )
+    )
+    return read.drop("rare").join(rare, "row", "left").select(
+        "id",
+        "codes",
+        "classes",
+        "n_tokens",
+        (F.col("n_tokens") - F.coalesce("n_unseen", F.lit(0))).alias("n_known"),
+        (F.col("shared") + F.coalesce("rare_sum", F.lit(0.0))).alias("counted"),
+    )
+
+
+def _whole_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The classes of each text with the joined ones in their places."""
+    joined = batch.column("classes")
+    values, ends = pc.list_flatten(joined).to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(joined), 0).to_numpy())
+    start = 0
+    for codes, end in zip(batch.column("codes").to_pylist(), ends.tolist(), strict=True):
+        classes = np.frombuffer(codes, np.uint8).astype(np.int64)
+        if end > start:
+            own, rare = values[start:end], np.flatnonzero(classes >= CLASSES)
+            classes[rare] = np.where(own < 0, classes[rare] - CLASSES, own)
+        yield classes
+        start = end
+
+
+def _count_moves(start: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for classes in _whole_codes(batch):
+                np.add.at(total, np.append(start, classes[:-1]) * CLASSES + classes, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
+
+    return run
+
+
+def _matrix(pairs: DataFrame, size: int) -> np.ndarray:
+    """Counts ``(pair, n)`` summed into a square matrix."""
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size * size)
+    out[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return out.reshape(size, size)
+
+
 def train_class_model(docs: DataFrame, *, text_col: str = "text") -> ClassModel:
     """Count the words of all ``docs``, cluster them, and estimate a smoothed class bigram model.
 
     Words are runs of non-space bytes with A-Z lower-cased; each document ends
-    with one more token.  Null texts count as empty.  The driver holds the
-    ``SHARED_WORDS`` most frequent words and the bigrams of
-    ``SINGLE_WORDS + ENDINGS`` items, whatever the size of the corpus.
+    with one more token.  Null texts count as empty.  First classes come from
+    exchanging the most frequent words and groups of the others.  Every other
+    word, however rare, then takes the class that its own neighbours in all
+    ``docs`` make most likely; with few of them, those of words with the same
+    ending count too.  The driver holds the ``SHARED_WORDS`` most
+    frequent words and the bigrams of ``SINGLE_WORDS + ENDINGS`` items, whatever
+    the size of the corpus.
     """
-    docs = docs.select(F.col(text_col).alias("text"))
-    counts = saved(docs.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    docs = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select("text")
+    counts = saved(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).collect()
-    words, known = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top], np.float64)
+    by_count = [F.length("word") > 0, F.desc("n"), "word"]
+    top = counts.orderBy(*by_count).limit(SHARED_WORDS).collect()
+    words, known = [bytes(r["word"]) for r in top] or [END], np.array([r["n"] for r in top] or [0], np.float64)
     places = {word: k for k, word in enumerate(words)}
 
     single = min(SINGLE_WORDS, len(words))
     endings = np.array([ending(w) for w in words], np.int64)
     item_of = np.concatenate([np.arange(single), single + endings[single:], single + np.arange(ENDINGS)])
-    grouped = counts.groupBy((F.crc32(F.expr("substring(word, -2, 2)")) % ENDINGS).alias("ending")).agg(F.sum("n"), F.count(F.lit(1)))
-    rare, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for place, total, many in grouped.collect():
-        rare[place], kinds[place] = total, many
-    np.subtract.at(rare, endings[:single], known[:single])
-    np.subtract.at(kinds, endings[:single], 1)
-
-    size = single + ENDINGS
-    found = docs.mapInArrow(_count_pairs(places, item_of), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(size, size)
+    pairs = _matrix(texts.mapInArrow(_count_pairs(places, item_of), "pair long, n long"), single + ENDINGS)
     item_class = exchange_clusters(pairs, CLASSES)
 
     member = np.eye(CLASSES)[item_class]
-    moves = member.T @ pairs @ member
-    usual = (moves.sum(0) + 0.5) / (moves.sum() + 0.5 * CLASSES)
-    move_score = np.log10((moves + 5 * usual) / (moves.sum(1, keepdims=True) + 5))
-    items = np.append(known[:single], rare)
-    item_score = np.log10((items + 0.5) / (member.T @ (items + 0.5))[item_class])
-    item_score[single:] -= np.log10(rare + 0.5 * (kinds + 1))
-    word_score = item_score[item_of]
-    word_score[single : len(words)] += np.log10(known[single:] + 0.5)
-    return ClassModel(counts, tokens, distinct, places, known, item_class[item_of], word_score, move_score)
+    follows, usual = _move_scores(member.T @ pairs @ member)
+    seen = texts.mapInArrow(_count_neighbours(places, item_class[item_of]), "word binary, slot int, n long")
+    gain = np.concatenate([follows.T, follows - usual])
+    around = np.concatenate([pairs[single:] @ member, pairs[:, single:].T @ member], 1)
+    by_ending = ENDING_WEIGHT * (around / np.maximum(pairs[single:].sum(1, keepdims=True), 1)) @ gain
+    seen = seen.groupBy("word", "slot").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("seen"))
+    classed = saved(seen.mapInArrow(_choose_classes(gain, by_ending), "word binary, n long, class int"), "word-classes")
+
+    chosen = np.array([r["class"] for r in classed.orderBy(*by_count).limit(SHARED_WORDS).select("class").collect()] or [0], np.int64)
+    label = np.concatenate([item_class[:single], chosen[single:], item_class[single:]])
+    weight = np.zeros(CLASSES)
+    for k, total, many in classed.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        weight[k] = total + 0.5 * many
+    # The words that were exchanged one by one keep their classes.
+    np.subtract.at(weight, chosen[:single], known[:single] + 0.5)
+    np.add.at(weight, label[:single], known[:single] + 0.5)
+    # One unseen word of each ending.
+    np.add.at(weight, label[len(words) :], 0.5)
+    class_size = np.log10(np.maximum(weight, 0.5))
+
+    codes = _classed_texts(docs, classed, places, known, label).select("codes", "classes")
+    move_score, _ = _move_scores(_matrix(codes.mapInArrow(_count_moves(int(label[0])), "pair long, n long"), CLASSES))
+    word_score = np.log10(known + 0.5) - class_size[label[: len(words)]]
+    return ClassModel(classed, tokens, distinct, places, known, label, word_score, class_size, move_score)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,52 +346,24 @@ def score_texts(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id", t
     smoothed word counts alone), ``score`` and ``perplexity``.  Null and empty
     texts consist of the end alone.  Other columns are ignored.
     """
-    places, label, word_score, move_score = model.places, model.label, model.word_score, model.move_score
-    shared = np.append(np.log10(model.known + 0.5), np.zeros(ENDINGS))
+    start, class_size, move_score = int(model.label[0]), model.class_size, model.move_score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, row, base = Places(places).__getitem__, 0, TaskContext.get().partitionId() << 40
-        start = label[find(END)]
         for batch in batches:
-            sizes, sums, rest = [], [], []
-            for text in texts_of(batch):
-                words = [*lower_words(text), END]
-                at = np.fromiter(map(find, words), np.int64, len(words))
-                classes = label[at]
-                score = word_score[at].sum() + move_score[np.append(start, classes[:-1]), classes].sum()
-                rare = np.flatnonzero(at >= len(places)).tolist()
-                sizes.append((len(words), len(words) - len(rare)))
-                sums.append((shared[at].sum(), score))
-                rest.append([words[k] for k in rare])
-            size, total = np.array(sizes, np.int64).reshape(-1, 2), np.array(sums, np.float64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(rest)) + base), batch.column("id"), *map(pa.array, size.T), *map(pa.array, total.T), pa.array(rest, pa.list_(pa.binary()))],
-                ["row", "id", "n_tokens", "n_shared", "shared", "classes", "rare"],
-            )
-            row += len(rest)
+            sums = [move_score[np.append(start, c[:-1]), c].sum() - class_size[c].sum() for c in _whole_codes(batch)]
+            columns = [batch.column(c) for c in ("id", "n_tokens", "n_known", "counted")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.float64())], ["id", "n_tokens", "n_known", "counted", "moved"])
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    read = saved(
-        docs.mapInArrow(
-            run, f"row long, id {dict(docs.dtypes)['id']}, n_tokens long, n_shared long, shared double, classes double, rare array<binary>"
-        ),
-        "scored-texts",
-    )
-    # No word here is among the most frequent ones, so none gathers many rows.
-    rare = (
-        read.select("row", F.explode("rare").alias("word"))
-        .join(model.counts, "word", "left")
-        .groupBy("row")
-        .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"))
-    )
+    read = _classed_texts(docs, model.words, model.places, model.known, model.label)
+    read = read.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, n_tokens long, n_known long, counted double, moved double")
     whole = math.log10(model.tokens + 0.5 * (model.distinct + 1))
-    more = F.coalesce("rare_score", F.lit(0.0))
-    score = F.col("classes") + more
-    return read.drop("rare").join(rare, "row", "left").select(
+    score = F.col("counted") + F.col("moved")
+    return read.select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("n_shared") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("shared") + more - F.col("n_tokens") * whole).alias("base_score"),
+        "n_known",
+        (F.col("counted") - F.col("n_tokens") * whole).alias("base_score"),
         score.alias("score"),
         F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
     )

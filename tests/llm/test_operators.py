@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -143,6 +144,23 @@ def test_class_model_scores(spark, odd, empty):
     assert score_texts(empty, train_class_model(empty)).count() == 0
 
 
+def test_rare_words_take_their_class_from_their_neighbours(spark, monkeypatch):
+    # Made-up language: x words and y words take turns, and the ends of the rare ones tell nothing.
+    monkeypatch.setattr("pvstream.llm.class_lm.SINGLE_WORDS", 20)
+    monkeypatch.setattr("pvstream.llm.class_lm.SHARED_WORDS", 40)
+    draw = random.Random(2)
+
+    def word(kind: str) -> str:
+        return f"{kind}{draw.randrange(8)}" if draw.random() < 0.7 else f"{kind}{draw.randrange(100)}rare"
+
+    table = spark.createDataFrame([(k, " ".join(word("xy"[j % 2]) for j in range(60))) for k in range(300)], "doc_id long, text string")
+    model = train_class_model(table)
+    classes = {bytes(r["word"]).decode(): r["class"] for r in model.words.collect()}
+    kinds = [{c for w, c in classes.items() if w.startswith(kind) and w.endswith("rare")} for kind in "xy"]
+    assert len(classes) == 217 and not kinds[0] & kinds[1]
+    assert score_texts(table, model).where("n_known = n_tokens and score > base_score").count() == 300
+
+
 def test_personal_data_is_found_and_redacted(odd, empty):
     tagger = train_tagger(odd)
     rows = {r["doc_id"]: r for r in find_personal_data(odd, tagger).collect()}
