@@ -66,6 +66,17 @@ def read_landed_file_stream(
     return _split_lines(reader.load(folder), folder if relative_paths else None)
 
 
+def read_line_table_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed lines that are already rows of a Parquet table with ``LINE_SCHEMA``.
+
+    Spark splits the table between tasks, so a landed file may be of any length.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of landed JSON-lines files, one row per line, paths relative to ``folder``."""
     files = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")

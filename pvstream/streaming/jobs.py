@@ -14,6 +14,7 @@ from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pvstream.config import DEFAULTS, FILE_KEY, FILE_ORDER
 from pvstream.functions.payload import strip_line
@@ -205,17 +206,28 @@ def ingest_landed_files(
     return land_raw_stream(cleaned, table, checkpoint)
 
 
-def file_replay_daily_pv(
-    spark: SparkSession,
-    landing: str,
-    folder: str,
-    *,
-    max_files_per_trigger: int | None = None,
-    every: int = DEFAULTS.every,
-    lag: str = DEFAULTS.lag,
-) -> DataFrame:
-    """The daily running-total job over landed JSON-lines files read as a file stream."""
-    lines = read_landed_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+def ingest_line_table(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Land a stream of lines in a raw table, each ``(file_path, line_no)`` once, cleaned as landed files are.
+
+    Each micro-batch writes its own partition, so a batch that runs again replaces its rows.
+    """
+    spark, names = source.sparkSession, source.columns
+    stored = T.StructType([*source.schema.fields, T.StructField("batch_id", T.LongType())])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines = landed_lines(batch)
+        if batch_id:
+            earlier = batch.sparkSession.read.schema(stored).parquet(table).where(F.col("batch_id") < batch_id)
+            lines = lines.join(earlier.select(*FILE_KEY), list(FILE_KEY), "left_anti").select(*names)
+        lines.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    writer = source.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
+    return spark.read.schema(stored).parquet(table).select(*names)
+
+
+def replay_lines(spark: SparkSession, lines: DataFrame, folder: str, *, every: int = DEFAULTS.every, lag: str = DEFAULTS.lag) -> DataFrame:
+    """The daily running-total job over a stream of landed lines."""
     processor = daily_totals_stream(
         spark,
         lines,
@@ -228,3 +240,17 @@ def file_replay_daily_pv(
         prepare=landed_lines,
     )
     return _firings(processor)
+
+
+def file_replay_daily_pv(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    every: int = DEFAULTS.every,
+    lag: str = DEFAULTS.lag,
+) -> DataFrame:
+    """The daily running-total job over landed JSON-lines files read as a file stream."""
+    lines = read_landed_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return replay_lines(spark, lines, folder, every=every, lag=lag)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pvstream.config import FILE_KEY, FILE_ORDER
-from pvstream.sources.files import landed_lines, read_landed_file_stream, read_landed_files
-from pvstream.streaming.jobs import daily_totals_stream, file_replay_daily_pv
+from pvstream.sources.files import LINE_SCHEMA, landed_lines, read_landed_file_stream, read_landed_files, read_line_table_stream
+from pvstream.streaming.jobs import daily_totals_stream, file_replay_daily_pv, ingest_line_table, replay_lines
 from pvstream.streaming.processor import StreamOutputs
 from tests.rows import payload
 
@@ -60,3 +61,21 @@ def test_file_stream_reads_each_file_once(spark, scratch):
     second = run()
     assert [(r["window_start"], r["pv"]) for r in second.latest_totals().collect()] == [("2020-12-24 00:00:00", 2)]
     assert [(r["window_start"], r["pv"]) for r in second.result("firings").collect()] == [("2020-12-24 00:00:00", 2)]
+
+
+def test_line_table_is_streamed_without_its_files(spark, scratch):
+    # Made-up lines: one is listed twice at once, one again in a later part of the table.
+    at = datetime(2020, 12, 24, 12, 0, 0, 123456)
+    lines = [("a.jsonl", at, k, payload(f"2020-12-24 1{k}:00:00.000") + "\r") for k in (1, 2, 3)]
+    table = os.path.join(scratch, "lines")
+
+    def ingest():
+        source = read_line_table_stream(spark, table, max_files_per_trigger=1)
+        return ingest_line_table(source, os.path.join(scratch, "raw"), os.path.join(scratch, "checkpoint"))
+
+    spark.createDataFrame([lines[0], lines[0], lines[1]], LINE_SCHEMA).coalesce(1).write.parquet(table)
+    assert ingest().count() == 2
+    spark.createDataFrame([lines[1], lines[2]], LINE_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+    assert sorted(map(tuple, ingest().collect())) == [(path, time, k, value[:-1]) for path, time, k, value in lines]
+    fired = replay_lines(spark, read_line_table_stream(spark, table), os.path.join(scratch, "job"))
+    assert [r["pv"] for r in fired.collect()] == [2]
