@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvstream.llm.class_lm import score_texts, train_class_model
-from pvstream.llm.common import fold, read
+from pvstream.llm.common import fold, read, saved
 from pvstream.llm.embedding_dedup import embedding_near_duplicates
+from pvstream.llm.frames import fill_in_middle, sample_digests, store_frames
 from pvstream.llm.language import identify_language, train_language
 from pvstream.llm.mixing import mix_sources
 from pvstream.llm.ngram_join import ngram_jaccard_join
 from pvstream.llm.packing import best_fit_pack, token_pieces
 from pvstream.llm.personal_data import find_personal_data, train_tagger
 from pvstream.llm.quality import adaptive_quality
+from pvstream.llm.retrieval_packing import retrieval_pack
+from pvstream.llm.spelling import count_words, spelling_variants
 from pvstream.llm.token_files import ids_checksum, read_token_files, write_token_files
 from pvstream.llm.tokens import vocabulary_file
 from pvstream.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -107,3 +110,20 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ``documents`` with the personal data found in their texts."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return find_personal_data(docs, train_tagger(docs)).drop("text")
+
+
+def neighbour_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All ``documents`` packed beside their lexical neighbours in sequences of 2,048 tokens, with a checksum of each piece."""
+    pieces = retrieval_pack(read(spark, tables_dir, "documents"), vocabulary_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all ``documents``, some with a letter left out, each with the usual word that it is a variant of."""
+    return spelling_variants(count_words(read(spark, tables_dir, "documents"), slips=True))
+
+
+def middle_filling_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All ``documents`` as fill-in-the-middle samples, with checksums of each sample and of the text restored from it."""
+    stored = saved(store_frames(read(spark, tables_dir, "documents")), "corpus-frames")
+    return sample_digests(fill_in_middle(stored)).withColumnRenamed("units", "n")

@@ -33,9 +33,9 @@ def _byte_letters() -> dict[int, str]:
 class TokenEncoder:
     """Encodes texts as little-endian 32-bit ids, equal to ``Tokenizer.encode`` without special tokens.
 
-    White space starts a new token, so a text can be cut at single spaces and each
-    distinct word be tokenised once.  A text with other runs of white space around
-    a space is encoded whole.
+    White space starts a new token, so a text can be cut at single spaces and line
+    ends and each distinct word be tokenised once.  A text with longer runs of white
+    space is encoded whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -45,7 +45,8 @@ class TokenEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.space = self.letters[0x20]
-        self.starts_with_space = re.compile(f"[{SPACE}]").match
+        self.starts_with_space = re.compile(f"\n?+(?:[{SPACE}]|$)").match
+        self.line_end = self._whole("\n")
         self.marks = {mark: self._whole(mark) for mark in MARKS}
         vocabulary_ids = self.tokenizer.get_vocab()
         #: Whether an id stands for a token that begins with a space.
@@ -57,20 +58,23 @@ class TokenEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _letters_only(self, word: str) -> bytes:
-        """The ids of a word of letters that follows a space."""
+    def _letters_only(self, word: str, before: str) -> bytes:
+        """The ids of a word of letters with ``before``, a space or nothing, in front of it."""
         letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-        found = self.tokenizer.model.tokenize(self.space + letters)
+        found = self.tokenizer.model.tokenize(before + letters)
         return pack(f"<{len(found)}I", *[t.id for t in found])
 
     def _learn(self, words: set[str]) -> None:
-        """Keep the ids of words that follow a space; those with digits or signs are tokenised together."""
+        """Keep the ids of words that follow a space or start a line; those with digits or signs are tokenised together."""
         mixed = []
         for word in words:
-            if word.isalpha():
-                self.known[word] = self._letters_only(word)
-            elif word[-1] in MARKS and word[:-1].isalpha():
-                self.known[word] = (self.known.get(word[:-1]) or self._letters_only(word[:-1])) + self.marks[word[-1]]
+            start, body, before = (self.line_end, word[1:], "") if word[0] == "\n" else (b"", word, self.space)
+            if body.isalpha():
+                self.known[word] = start + self._letters_only(body, before)
+            elif body[-1] in MARKS and body[:-1].isalpha():
+                self.known[word] = (self.known.get(word[:-1]) or start + self._letters_only(body[:-1], before)) + self.marks[body[-1]]
+            elif start:
+                self.known[word] = self._whole(word)
             else:
                 mixed.append(word)
         if mixed:
@@ -82,7 +86,7 @@ class TokenEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         new = set(words).difference(self.known)
         if not first or (new and self._uncut(text, new)):
             return self._whole(text)
