@@ -31,8 +31,13 @@ _JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowUnquotedFieldNames": "false",
 }
-# How the parser writes a number that has a fraction or an exponent.
-_REWRITTEN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+# A text that may be a number that the parser wrote anew, as 1.5 for 1.50 or 0 for -0.
+_REWRITTEN = r'^(0|-?[0-9]+[.E][0-9.E+-]*|"-?Infinity")\z'
+# The next number outside a string, where a value may stand; the first group is all before it.
+_NUMBER = (
+    r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?=\s*+[,}\]])"
+)
 
 
 def decode_payload(value: Column) -> Column:
@@ -44,23 +49,26 @@ def decode_payload(value: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"_end":"{_END}"}}]')), _PARSE_SCHEMA, _JSON_OPTIONS)
 
 
-def _number_text(parsed: Column, value: Column, name: str) -> Column:
-    """``parsed``, or the number's own text in the payload where the parser wrote it anew, as 1.5 for 1.50."""
-    written = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = written.try_cast("double") == parsed.try_cast("double")
-    return F.when(parsed.rlike(_REWRITTEN_NUMBER) & parsed.rlike("[.E]") & same, written).otherwise(parsed)
+def _exact_text(parsed: Column, value: Column, name: str) -> Column:
+    """``parsed``, or the member's own text where it may be a number that the parser wrote anew.
+
+    Those few payloads are parsed again with all their numbers in quotes.
+    """
+    quoted = decode_payload(F.regexp_replace(value, _NUMBER, '$1"$2"'))
+    return F.when(parsed.rlike(_REWRITTEN), F.get(quoted, F.lit(0))[name]).otherwise(parsed)
 
 
 def payload_fields(parsed: Column, value: Column) -> dict[str, Column]:
-    """The columns that a parsed payload yields: ``is_object`` and the three fields.
+    """The columns that a parsed payload yields: ``is_object``, the three fields and ``time_text``.
 
     ``is_object`` is false when the text is null, blank, not JSON, or JSON that
-    is not a single object; all three fields are then null.
+    is not a single object; all fields are then null.  ``time_text`` is
+    ``event_time`` without the care for numbers, which are never valid times.
     """
     first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
     is_object = F.coalesce((F.size(parsed) == 2) & first.isNotNull() & (last["_end"] == _END), F.lit(False))
-    return {"is_object": is_object} | {
-        name: F.when(is_object, _number_text(first[name], value, name)) for name in EVENT_FIELDS
+    return {"is_object": is_object, "time_text": F.when(is_object, first["event_time"])} | {
+        name: F.when(is_object, _exact_text(first[name], value, name)) for name in EVENT_FIELDS
     }
 
 

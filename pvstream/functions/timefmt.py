@@ -50,9 +50,7 @@ def parse_local_time(text: Column, zone: str) -> Column:
     day 32 does not roll over, trailing text and padding are not ignored, and
     ``.5`` is not read as 5 or 500 milliseconds.
     """
-    parsed = F.try_to_timestamp(
-        F.concat(text, F.lit(zone_suffix(zone))), F.lit(EVENT_TIME_PATTERN + "XXX")
-    )
+    parsed = F.concat(text, F.lit(zone_suffix(zone))).try_cast("timestamp")
     return F.when(text.rlike(EVENT_TIME_SHAPE), parsed)
 
 

@@ -24,30 +24,30 @@ def decode_events(messages: DataFrame, *, value: str = "value", zone: str = DEFA
     the first reason from ``REASONS``).  The payload is parsed once per row.
     No row is dropped.
     """
-    # The payload is parsed by a one-row generator: predicates on decoded fields
-    # cannot be pushed below a Generate, so Catalyst does not copy the parse
-    # into pushed-down filters and each payload is parsed exactly once.
+    # The payload and its time are parsed by one-row generators: predicates on their
+    # columns cannot be pushed below a Generate, so Catalyst does not copy the
+    # parse into pushed-down filters and each payload is parsed exactly once.
     parsed = messages.select("*", F.inline(F.array(F.struct(decode_payload(F.col(value)).alias("_payload")))))
     fields = payload_fields(F.col("_payload"), F.col(value))
-    with_fields = parsed.select(
-        "*", *[fields[name].alias(name) for name in EVENT_FIELDS], fields["is_object"].alias("_is_object")
-    ).drop("_payload")
-    ts = event_time_instant(F.col("event_time"), zone)
-    timed = with_fields.withColumn("_ts", ts)
-    reason = bad_reason(F.col("_is_object"), F.col("event_time"), F.col("_ts"))
-    return timed.withColumn("reason", reason).withColumn(
-        "ts", F.when(F.col("reason").isNull(), F.col("_ts"))
-    ).drop("_ts", "_is_object")
+    instant = event_time_instant(fields["time_text"], zone).alias("ts")
+    timed = parsed.select("*", F.inline(F.array(F.struct(instant)))).select(
+        *messages.columns,
+        *[fields[name].alias(name) for name in EVENT_FIELDS],
+        fields["is_object"].alias("_is_object"),
+        "ts",
+    )
+    reason = bad_reason(F.col("_is_object"), F.col("event_time"), F.col("ts"))
+    return timed.withColumn("reason", reason).drop("_is_object")
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
     """The messages whose payload is a valid event."""
-    return decoded.where(F.col("reason").isNull())
+    return decoded.where(F.col("ts").isNotNull())
 
 
 def bad_records(decoded: DataFrame) -> DataFrame:
     """The messages that are not valid events, each with its reason."""
-    return decoded.where(F.col("reason").isNotNull())
+    return decoded.where(F.col("ts").isNull())
 
 
 # What to do with bad records.

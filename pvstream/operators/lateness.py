@@ -9,15 +9,16 @@ is late exactly when some valid message ``v`` arrived before it with
 ``ts(v) - lag + 1 ms >= end(W)``, that is, when ``ts(v) - lag + 1 ms`` falls
 in a window after ``W``.  So it is enough to know, for every window ``W``,
 the earliest arrival among valid messages whose shifted time lies in a later
-window: the moment ``W`` closed.  That is one partial aggregate (map-side
-combined, one row per window and task), a suffix minimum over the small
-per-window table, and a join back that AQE broadcasts while the table is small.
-The hottest window costs no more than any other.
+window: the moment ``W`` closed.  The earliest instant per window is one hash
+aggregate (map-side combined, a few rows per window and task); only the few
+messages of such an instant are then compared by partition and offset.  A suffix
+minimum over the small per-window table and a join back finish the job, so the
+hottest window costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,35 +37,56 @@ def _reach_start(window: Tumbling, lag_us: int) -> Column:
     return window.start_of(F.unix_micros(F.col("ts")) - F.lit(lag_us) + F.lit(MICROS_PER_MILLI))
 
 
+def _small(table: DataFrame, window: Tumbling) -> DataFrame:
+    """A table with a few rows per window, broadcast where its size is bounded.
+
+    Years 1 to 9999 hold fewer than four million windows of a day or more.
+    """
+    return F.broadcast(table) if window.size_us >= DAY.size_us else table
+
+
 def window_close_arrivals(
     valid: DataFrame,
     order: Sequence[str],
     window: Tumbling = DAY,
-    lag: str = DEFAULTS.lag,
+    lags: Sequence[str] = (DEFAULTS.lag,),
     *,
     wcol: str = "wstart_us",
+    at_instants: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Per window, the arrival of the first valid message that closed it.
+    """Per window, the arrival of the first valid message that closed it under each lag.
 
-    Returns ``(wcol, _close)`` with one row per window that holds a valid
-    event or receives a pushed watermark; ``_close`` is null for windows still
-    open at the end of the input.
+    Returns ``(wcol, _close0, _close1, ...)`` with one row per window that holds a
+    valid event or receives a pushed watermark; a ``_close`` is null for windows
+    still open at the end of the input.  ``at_instants`` may name a cheaper way to
+    read the valid events of some instants, given as a table of ``order[0]``.
     """
-    lag_us = duration_micros(lag)
-    pos = arrival(order)
-    none = F.when(F.lit(False), pos)
-    marks = valid.select(
-        F.explode(
-            F.array(
-                F.struct(window.start_of(F.unix_micros(F.col("ts"))).alias("w"), none.alias("a")),
-                F.struct(_reach_start(window, lag_us).alias("w"), pos.alias("a")),
-            )
-        ).alias("m")
+    pos, instant = arrival(order), F.col(order[0])
+    reaches = [_reach_start(window, duration_micros(lag)) for lag in lags]
+    # Events of one window push into few others, so this table has a few rows per window.
+    pushed = valid.groupBy(
+        window.start_of(F.unix_micros(F.col("ts"))).alias("_own"), *[r.alias(f"_r{i}") for i, r in enumerate(reaches)]
+    ).agg(F.min(instant).alias("_t"))
+    earliest = (
+        pushed.select(F.explode(F.array(*[F.struct(F.lit(i).alias("lag"), F.col(f"_r{i}").alias("w"), "_t") for i in range(len(lags))])).alias("m"))
+        .groupBy("m.lag", "m.w")
+        .agg(F.min("m._t").alias("_t"))
+    )
+    # The messages that arrived at such an instant, of which the first one counts.
+    instants = _small(earliest.select(F.col("_t").alias(order[0])).distinct(), window)
+    at_once = at_instants(instants) if at_instants else valid.join(instants, order[0], "left_semi")
+    closers = at_once.select(F.explode(F.array(*[F.struct(F.lit(i).alias("lag"), r.alias("w"), pos.alias("a")) for i, r in enumerate(reaches)])).alias("m"))
+    # The filter holds for every row; with it this branch reuses the aggregate above.
+    own = pushed.where("_t IS NOT NULL").select(F.lit(None).alias("lag"), F.col("_own").alias("w"), F.lit(None).alias("a"))
+    firsts = (
+        closers.select("m.*")
+        .unionAll(own)
+        .groupBy("w")
+        .agg(*[F.min(F.when(F.col("lag") == i, F.col("a"))).alias(f"_first{i}") for i in range(len(lags))])
     )
-    firsts = marks.groupBy(F.col("m.w").alias(wcol)).agg(F.min("m.a").alias("_first"))
     # One row per window: a single ordered partition over this table is small by construction.
-    later = Window.orderBy(F.col(wcol).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return firsts.select(wcol, F.min("_first").over(later).alias("_close"))
+    later = Window.orderBy(F.col("w").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return firsts.select(F.col("w").alias(wcol), *[F.min(f"_first{i}").over(later).alias(f"_close{i}") for i in range(len(lags))])
 
 
 def flag_late(
@@ -74,15 +96,12 @@ def flag_late(
     lag: str = DEFAULTS.lag,
     *,
     wcol: str = "wstart_us",
+    at_instants: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``late`` to valid events that already carry their window start ``wcol``."""
-    closes = window_close_arrivals(valid, order, window, lag, wcol=wcol)
-    if window.size_us >= DAY.size_us:
-        # Years 1 to 9999 hold fewer than four million such windows, so this table always fits in memory.
-        closes = F.broadcast(closes)
-    joined = valid.join(closes, on=wcol, how="left")
-    late = F.coalesce(F.col("_close") < arrival(order), F.lit(False))
-    return joined.withColumn("late", late).drop("_close")
+    closes = _small(window_close_arrivals(valid, order, window, (lag,), wcol=wcol, at_instants=at_instants), window)
+    late = F.coalesce(F.col("_close0") < arrival(order), F.lit(False))
+    return valid.join(closes, on=wcol, how="left").withColumn("late", late).drop("_close0")
 
 
 def late_counts_by_lag(
@@ -92,46 +111,18 @@ def late_counts_by_lag(
     window: Tumbling = DAY,
     *,
     wcol: str = "wstart_us",
+    at_instants: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per lag and window, the accepted and late counts, with one join of the events.
 
-    Returns ``(lag_seconds, wcol, accepted_pv, late_pv)``.  For every lag the
-    closing arrivals are computed as in ``window_close_arrivals``; they are
-    gathered into one row per window, so each event is joined once and judged
-    under all lags together.
+    Returns ``(lag_seconds, wcol, accepted_pv, late_pv)``.  Each event is joined
+    once with its window's closing arrivals and judged under all lags together.
     """
-    lags = [int(s) for s in lags_seconds]
-    pos = arrival(order)
-    pos_type = valid.select(pos.alias("a")).schema["a"].dataType
-    ts_us = F.unix_micros(F.col("ts"))
-    reaches = [
-        F.struct(
-            F.lit(lag).cast("long").alias("lag_seconds"),
-            window.start_of(ts_us - F.lit(lag * 1_000_000) + F.lit(MICROS_PER_MILLI)).alias("w"),
-            pos.alias("a"),
-        )
-        for lag in lags
-    ]
-    # The event's own window rides along with a null lag, so one pass yields both kinds of row.
-    own = F.struct(F.lit(None).cast("long").alias("lag_seconds"), F.col(wcol).alias("w"), F.lit(None).cast(pos_type).alias("a"))
-    reached = valid.select(F.explode(F.array(own, *reaches)).alias("m")).select("m.*")
-    firsts = reached.groupBy("lag_seconds", "w").agg(F.min("a").alias("_first"))
-    # Every window that holds events appears for every lag, even if nothing pushes into it.
-    every_lag = F.array(*[F.lit(lag).cast("long") for lag in lags])
-    spread = F.when(F.col("lag_seconds").isNull(), every_lag).otherwise(F.array(F.col("lag_seconds")))
-    table = (
-        firsts.select(F.explode(spread).alias("lag_seconds"), "w", "_first")
-        .groupBy("lag_seconds", "w")
-        .agg(F.min("_first").alias("_first"))
-    )
-    later = Window.partitionBy("lag_seconds").orderBy(F.col("w").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    closes = table.select("lag_seconds", "w", F.min("_first").over(later).alias("_close"))
-    # One row per window: its closing arrival under each lag.
-    per_window = closes.groupBy(F.col("w").alias(wcol)).agg(
-        *[F.min(F.when(F.col("lag_seconds") == lag, F.col("_close"))).alias(f"_c{i}") for i, lag in enumerate(lags)]
-    )
-    judged = valid.select(wcol, *order).join(per_window, on=wcol, how="left")
-    flags = [F.coalesce(F.col(f"_c{i}") < pos, F.lit(False)) for i in range(len(lags))]
+    lags, pos = [int(s) for s in lags_seconds], arrival(order)
+    texts = [f"{lag} seconds" for lag in lags]
+    closes = _small(window_close_arrivals(valid, order, window, texts, wcol=wcol, at_instants=at_instants), window)
+    judged = valid.select(wcol, *order).join(closes, on=wcol, how="left")
+    flags = [F.coalesce(F.col(f"_close{i}") < pos, F.lit(False)) for i in range(len(lags))]
     counted = judged.groupBy(wcol).agg(
         *[F.count_if(~flag).alias(f"_a{i}") for i, flag in enumerate(flags)],
         *[F.count_if(flag).alias(f"_l{i}") for i, flag in enumerate(flags)],

@@ -27,6 +27,23 @@ def _valid_in_windows(messages: DataFrame, zone: str = DEFAULTS.zone, window: Tu
     return assign_window(valid_events(decode_events(messages, zone=zone)), window)
 
 
+def judged_events(
+    messages: DataFrame,
+    *,
+    lag: str = DEFAULTS.lag,
+    order: Sequence[str] = TOPIC_ORDER,
+    zone: str = DEFAULTS.zone,
+    window: Tumbling = DAY,
+) -> DataFrame:
+    """Valid events with ``wstart_us`` and ``late``: whether their window had closed when they arrived."""
+
+    def at_instants(instants: DataFrame) -> DataFrame:
+        # Joined before decoding, so that only the payloads of these instants are parsed.
+        return _valid_in_windows(messages.join(instants, order[0], "left_semi"), zone, window)
+
+    return flag_late(_valid_in_windows(messages, zone, window), order, window, lag, at_instants=at_instants)
+
+
 def _label(zone: str = DEFAULTS.zone) -> F.Column:
     return window_label(F.col("wstart_us"), zone).alias("window_start")
 
@@ -40,7 +57,7 @@ def accepted_events(
     window: Tumbling = DAY,
 ) -> DataFrame:
     """Valid events of windows still open when they arrive, with ``wstart_us``."""
-    flagged = flag_late(_valid_in_windows(messages, zone, window), order, window, lag)
+    flagged = judged_events(messages, lag=lag, order=order, zone=zone, window=window)
     return flagged.where(~F.col("late")).drop("late")
 
 
@@ -222,7 +239,7 @@ def interval_triggered(
 
 def emitted_vs_exact(messages: DataFrame, *, every: int = DEFAULTS.every, lag: str = DEFAULTS.lag) -> DataFrame:
     """Per day: exact, accepted and late counts, the last count-triggered total and what it leaves out."""
-    flagged = flag_late(_valid_in_windows(messages), TOPIC_ORDER, DAY, lag)
+    flagged = judged_events(messages, lag=lag)
     per_window = flagged.groupBy("wstart_us").agg(
         F.count(F.lit(1)).alias("exact_pv"),
         F.count_if(~F.col("late")).alias("accepted_pv"),
@@ -246,7 +263,12 @@ SWEEP_LAGS_SECONDS = (0, 30, 600, 3600, 86400)
 
 def lag_sweep(messages: DataFrame, lags_seconds: Sequence[int] = SWEEP_LAGS_SECONDS) -> DataFrame:
     """Per lag and day, how many valid events would be accepted and how many lost as late."""
-    counts = late_counts_by_lag(_valid_in_windows(messages), TOPIC_ORDER, lags_seconds)
+    counts = late_counts_by_lag(
+        _valid_in_windows(messages),
+        TOPIC_ORDER,
+        lags_seconds,
+        at_instants=lambda instants: _valid_in_windows(messages.join(instants, TOPIC_ORDER[0], "left_semi")),
+    )
     return counts.select(F.col("lag_seconds").cast("long"), _label(), "accepted_pv", "late_pv")
 
 
@@ -349,7 +371,7 @@ def header_sent_times(messages: DataFrame, *, zone: str = DEFAULTS.zone) -> Data
 
 def late_by_arrival_hour(messages: DataFrame, *, lag: str = DEFAULTS.lag, zone: str = DEFAULTS.zone) -> DataFrame:
     """Per +08:00 arrival hour: valid events accepted and dropped as late, to see when stragglers come."""
-    flagged = flag_late(_valid_in_windows(messages, zone), TOPIC_ORDER, DAY, lag)
+    flagged = judged_events(messages, lag=lag, zone=zone)
     hour = local_text(F.unix_micros(F.col("timestamp")), zone, "yyyy-MM-dd HH:00:00")
     return flagged.groupBy(hour.alias("arrival_hour")).agg(
         F.count_if(~F.col("late")).alias("accepted_pv"), F.count_if(F.col("late")).alias("late_pv")

@@ -7,8 +7,11 @@ from tests.conftest import data_dir
 
 
 def _final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan as it was executed, after all adaptive changes."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.split("== Initial Plan ==")[0]
 
 
 def test_daily_totals_read_one_column_and_combine_map_side(spark):
@@ -20,14 +23,17 @@ def test_daily_totals_read_one_column_and_combine_map_side(spark):
     plan = _final_plan(df)
     assert plan.count("from_json(") == 1
     assert "partial_count" in plan
+    # A number is never a valid time, so the step that keeps a number's own text is not needed.
+    assert "regexp_replace" not in plan
 
 
 def test_lateness_joins_the_small_window_table_by_broadcast(spark):
     plan = _final_plan(jobs.late_event_drop(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
-    # One parse for the events and one for the per-window close table.
-    assert plan.count("from_json(") == 2
+    # The events are hashed, not sorted; only the few that arrived as a window closed are compared in full.
+    closing = [part for part in plan.split("SortAggregate")[1:] if "from_json(" in part.split("BroadcastExchange")[0]]
+    assert not closing or plan.count("LeftSemi") > 0
 
 
 def test_firings_come_from_counts_not_events(spark):
