@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pvstream.config import DEFAULTS
 from pvstream.functions.payload import (
     EVENT_FIELDS,
+    REASONS,
     bad_reason,
     decode_payload,
     event_time_instant,
@@ -55,28 +56,25 @@ POLICIES = ("quarantine", "epoch_zero", "fail")
 
 
 def apply_bad_record_policy(decoded: DataFrame, policy: str = "quarantine") -> DataFrame:
-    """The events a job goes on with, under a bad-record policy.
+    """Decoded messages with ``ts`` and ``reason`` as a bad-record policy sees them.
 
-    * ``quarantine``: keep valid events only; bad records go to ``bad_records``.
-    * ``epoch_zero``: the lenient legacy behaviour: an unreadable ``event_time``
-      of 10 or more characters takes the instant 1970-01-01 00:00:00 UTC, and
-      any other bad record stops the job.
-    * ``fail``: any bad record stops the job.
-
-    The failing policies stop the job through ``raise_error`` when a bad row
-    is reached, with its reason in the message.
+    * ``quarantine``: as they are; ``valid_events`` go on and ``bad_records`` are set aside.
+    * ``epoch_zero``: an unreadable ``event_time`` of 10 or more characters takes the
+      instant 1970-01-01 00:00:00 UTC and counts as valid; other bad records are set aside.
+    * ``fail``: a bad record stops the job, with its reason in the error.
     """
     reason = F.col("reason")
     if policy == "quarantine":
-        return valid_events(decoded)
+        return decoded
     if policy == "fail":
         check = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("bad record: "), reason)))
         return decoded.where(check.isNull())
     if policy == "epoch_zero":
-        lenient = reason == F.lit("unparseable_event_time")
-        check = F.when(reason.isNotNull() & ~lenient, F.raise_error(F.concat(F.lit("bad record: "), reason)))
-        kept = decoded.where(check.isNull())
-        return kept.withColumn("ts", F.when(lenient, F.timestamp_micros(F.lit(0))).otherwise(F.col("ts"))).withColumn(
-            "reason", F.lit(None).cast("string")
+        unreadable = reason == F.lit(REASONS[3])
+        return decoded.withColumns(
+            {
+                "ts": F.when(unreadable, F.timestamp_micros(F.lit(0))).otherwise(F.col("ts")),
+                "reason": F.when(~unreadable, reason),
+            }
         )
     raise ValueError(f"policy must be one of {POLICIES}, got {policy!r}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from typing import TextIO
 
 from pyspark.sql import DataFrame
@@ -14,16 +15,16 @@ def tuple_lines(df: DataFrame, label: str = "window_start", count: str = "pv") -
     return df.select(F.format_string("(%s,%d)", F.col(label), F.col(count)).alias("line"))
 
 
-def print_lines(lines: DataFrame, out: TextIO | None = None) -> int:
-    """Print a column of lines; returns the count.
+def print_lines(lines: DataFrame, out: Callable[[], TextIO] | None = None) -> None:
+    """Print a column of lines on the executors that hold them, each to the stream that ``out()`` gives there.
 
-    Lines are fetched one partition at a time, so the driver holds one of them.  Console output is for watching a job; a large
-    result belongs in a table sink.
+    By default they go to the executors' standard output, which a cluster keeps with
+    its logs, so no line passes through the driver.
     """
-    stream = out or sys.stdout
-    n = 0
-    for row in lines.toLocalIterator():
-        stream.write(row[0] + "\n")
-        n += 1
-    stream.flush()
-    return n
+
+    def write(rows) -> None:
+        stream = out() if out else sys.stdout
+        stream.writelines(row[0] + "\n" for row in rows)
+        stream.flush()
+
+    lines.foreachPartition(write)

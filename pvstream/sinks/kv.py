@@ -1,12 +1,7 @@
-"""A key-value store of window totals kept as a versioned Parquet table.
+"""A key-value store of window totals, and updates for an external one.
 
 The store maps a window label to its total as decimal text, as a Redis
-``SET`` would.  Each write produces a new version holding the whole (small)
-store: one key per day window.  Writes are keyed by a version number chosen
-by the caller, such as a micro-batch id, so repeating a write replaces that
-version and changes nothing else.  Versions rotate through a few slots
-(``version % SLOTS``), so the store keeps the current content and the
-versions a repeated write may build on, and does not grow with time.
+``SET`` would.
 """
 
 from __future__ import annotations
@@ -15,81 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Versions kept: the current one, the one before it, and one spare.
-SLOTS = 3
+from pvstream.sinks.keyed import KeyedTable
 
 KV_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
-def upsert_entries(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Set every key in ``updates`` to its value; keys are compared exactly and others stay.
-
-    Both sides have ``key`` and ``value``; ``updates`` holds at most one row per key.
-    """
-    old = store.select("key", F.col("value").alias("_old"))
-    new = updates.select("key", F.col("value").cast("string").alias("_new"))
-    merged = old.join(new, on="key", how="full_outer")
-    return merged.select("key", F.coalesce(F.col("_new"), F.col("_old")).alias("value"))
-
-
-class KeyValueTable:
-    """A store at ``path``: ``<path>/slot=<n>`` folders; the highest version is current."""
+class KeyValueTable(KeyedTable):
+    """A keyed table of ``key`` and ``value`` texts; keys are compared exactly."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(
-                T.StructType(
-                    KV_SCHEMA.fields
-                    + [T.StructField("version", T.LongType()), T.StructField("slot", T.IntegerType())]
-                )
-            ).parquet(self.path)
-        except Exception as err:  # no version written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        versions = self._versions()
-        if versions is None:
-            return None
-        if below is not None:
-            versions = versions.where(F.col("version") < below)
-        row = versions.agg(F.max("version")).first()
-        return None if row is None else row[0]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The store's content at ``version`` (default: the latest), or an empty store."""
-        versions = self._versions()
-        if versions is None:
-            return self.spark.createDataFrame([], KV_SCHEMA)
-        if version is None:
-            version = self.latest_version()
-            if version is None:
-                return self.spark.createDataFrame([], KV_SCHEMA)
-        return versions.where(F.col("version") == version).select("key", "value")
-
-    def write(self, content: DataFrame, version: int) -> None:
-        """Write the whole store as ``version``, replacing that version if it exists."""
-        out = content.select("key", "value").withColumn("version", F.lit(int(version)).cast("long"))
-        out = out.withColumn("slot", F.lit(int(version) % SLOTS))
-        (
-            out.repartition(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slot")
-            .parquet(self.path)
-        )
-
-    def upsert(self, updates: DataFrame, version: int) -> None:
-        """Apply ``updates`` to the version before ``version`` and write the result as ``version``."""
-        base_version = self.latest_version(below=version)
-        base = self.read(base_version) if base_version is not None else self.spark.createDataFrame([], KV_SCHEMA)
-        # The base is an older version folder, so reading it while writing this one is safe.
-        self.write(upsert_entries(base, updates), version)
+        super().__init__(spark, path, KV_SCHEMA, ["key"])
 
 
 def set_with_client(updates: DataFrame, client_factory) -> None:

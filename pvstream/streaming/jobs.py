@@ -10,77 +10,166 @@ shared checkpoint root unless the caller names one to resume.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Mapping
 from typing import TextIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pvstream.config import DEFAULTS, FILE_KEY, FILE_ORDER
 from pvstream.functions.payload import strip_line
-from pvstream.operators.windows import DAY, HOUR, Tumbling
+from pvstream.operators.windows import HOUR
 from pvstream.session import run_folder
 from pvstream.sinks.kv import KeyValueTable
 from pvstream.sinks.options import AppendTableSink
-from pvstream.sources.files import landed_lines, read_landed_file_stream
+from pvstream.sources.files import LINE_SCHEMA, read_landed_file_stream, read_line_table_stream
 from pvstream.sources.tables import read_table
 from pvstream.sources.topic import read_topic_stream, table_stream_path
-from pvstream.streaming.processor import DailyTotalsProcessor, StreamOutputs
+from pvstream.streaming.aggregates import Distinct, Mergeable, counted, largest, smallest
+from pvstream.streaming.processor import DailyTotalsProcessor, StreamOutputs, with_first_texts
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _day_key() -> dict[str, Column]:
+    """The local day that an event names, as a key beside its window."""
+    return {"day_key": F.substring("event_time", 1, 10)}
+
+
+def executor_output() -> TextIO:
+    """The standard output of the executor that calls it."""
+    return sys.stdout
 
 
 def run_stream(source: DataFrame, processor: DailyTotalsProcessor, checkpoint: str, trigger: dict | None = None):
-    """Drive ``processor`` over ``source`` until the trigger stops, then return the query."""
-    writer = source.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    """Drive ``processor`` over ``source`` until the trigger stops, then return the query.
+
+    Texts and lines that a stream remembers are kept in RocksDB, on the executors' disks
+    and in the checkpoint, rather than on their heaps.
+    """
+    conf = source.sparkSession.conf
+    before = conf.get(_STATE_STORE, None)
+    conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = source.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
+        query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        if before is None:
+            conf.unset(_STATE_STORE)
+        else:
+            conf.set(_STATE_STORE, before)
     query.awaitTermination()
     return query
 
 
 def daily_totals_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    folder: str,
-    outputs: StreamOutputs,
-    *,
-    every: int = DEFAULTS.every,
-    lag: str = DEFAULTS.lag,
-    window: Tumbling = DAY,
-    order=None,
-    ident=None,
-    prepare=None,
-    trigger: dict | None = None,
+    spark: SparkSession, source: DataFrame, folder: str, outputs: StreamOutputs, *, trigger: dict | None = None, **settings
 ) -> DailyTotalsProcessor:
-    """Run the running-total job over ``source`` (day windows unless ``window`` says otherwise).
+    """Run the running-total job over ``source``, which stops at the end of its input unless ``trigger`` says otherwise.
 
-    Returns the processor, which reads back the result tables.
+    ``settings`` are those of ``DailyTotalsProcessor``: ``every``, ``lag``, ``zone``,
+    ``window``, ``policy``, ``keys`` and the source's ``order`` and ``ident``.  Called
+    again with the same folder, the job goes on from its checkpoint.  Returns the
+    processor, which reads back the result tables.
     """
-    extra = {}
-    if order is not None:
-        extra = {"order": order, "ident": ident, "prepare": prepare}
-    processor = DailyTotalsProcessor(spark, folder, outputs, every=every, lag=lag, window=window, **extra)
+    processor = DailyTotalsProcessor(spark, folder, outputs, **settings)
+    if outputs.distinct:
+        source = with_first_texts(source, outputs.distinct, window=processor.window, lag=processor.lag, zone=processor.zone)
     run_stream(source, processor, f"{folder}/checkpoint", trigger)
     return processor
 
 
-def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_stream(spark, table_stream_path(tables_dir, "pv_messages"))
+def _topic(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_topic_stream(spark, table_stream_path(tables_dir, "pv_messages"), max_files_per_trigger=max_files_per_trigger)
 
 
 def _firings(processor: DailyTotalsProcessor) -> DataFrame:
+    columns = [*processor.keys, "window_start", "pv"]
     table = processor.result("firings")
     if table is None:
-        return processor.spark.createDataFrame([], "window_start STRING, pv BIGINT")
-    return table.select("window_start", "pv")
+        return processor.spark.createDataFrame([], ", ".join(f"`{c}` {'BIGINT' if c == 'pv' else 'STRING'}" for c in columns))
+    return table.select(*columns)
 
 
-def streaming_daily_pv(spark: SparkSession, tables_dir: str, *, console: TextIO | None = None) -> DataFrame:
+def streaming_daily_pv(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+    console: Callable[[], TextIO] = executor_output,
+) -> DataFrame:
     """The whole job: print ``(window_start,pv)`` after every second accepted event of a day.
 
-    Returns the firings, which are also kept in an append-only table.
+    Returns the firings, which are also kept in an append-only table.  Name the
+    ``folder`` of an earlier run to go on where it stopped.
+    """
+    outputs = StreamOutputs(firings=True, quarantine=True, console=console)
+    source = _topic(spark, tables_dir, max_files_per_trigger)
+    return _firings(daily_totals_stream(spark, source, folder or run_folder(spark, "daily-pv"), outputs))
+
+
+def streaming_daily_pv_epoch_zero(
+    spark: SparkSession, tables_dir: str, *, policy: str = "epoch_zero", every: int = DEFAULTS.every, console: Callable[[], TextIO] = executor_output
+) -> DataFrame:
+    """The running totals per day key and window under a bad-record policy, with windows that never close.
+
+    By default an event with an unreadable time counts at 1970-01-01 00:00:00 UTC, where any
+    watermark would find it late.
+    """
+    outputs = StreamOutputs(firings=True, quarantine=True, console=console)
+    folder = run_folder(spark, "daily-pv-policy")
+    return _firings(
+        daily_totals_stream(spark, _topic(spark, tables_dir), folder, outputs, every=every, lag=None, policy=policy, keys=_day_key())
+    )
+
+
+def streaming_count_by_day_key(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    zone: str = "+00:00",
+    every: int = DEFAULTS.every,
+    lag: str = DEFAULTS.lag,
+    console: Callable[[], TextIO] = executor_output,
+) -> DataFrame:
+    """The running totals per day key and window where event times are read in ``zone``.
+
+    Windows still start at +08:00 midnight, so elsewhere one window holds two day keys, and each has its own count.
     """
-    folder = run_folder(spark, "daily-pv")
-    outputs = StreamOutputs(firings=True, quarantine=True, console=console or sys.stdout)
-    return _firings(daily_totals_stream(spark, _topic(spark, tables_dir), folder, outputs))
+    outputs = StreamOutputs(firings=True, quarantine=True, console=console)
+    folder = run_folder(spark, "day-key-stream")
+    return _firings(
+        daily_totals_stream(spark, _topic(spark, tables_dir), folder, outputs, every=every, lag=lag, zone=zone, keys=_day_key())
+    )
+
+
+def window_summary_logic() -> dict[str, Mergeable | Distinct]:
+    """The summary of a window: events, distinct sessions, first and last event time."""
+    return {
+        "pv": counted(),
+        "sessions": Distinct(F.col("session_id")),
+        "first_ts": smallest(F.col("ts")),
+        "last_ts": largest(F.col("ts")),
+    }
+
+
+def streaming_window_aggregate(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    logic: Mapping[str, Mergeable | Distinct] | None = None,
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A keyed table of each day window's current result under the caller's ``logic``, upserted after every micro-batch.
+
+    ``logic`` names the columns and gives each as an aggregate over decoded, accepted
+    events; by default it is ``window_summary_logic``.
+    """
+    outputs = StreamOutputs(firings=False, quarantine=True, live=logic or window_summary_logic())
+    source = _topic(spark, tables_dir, max_files_per_trigger)
+    return daily_totals_stream(spark, source, folder or run_folder(spark, "window-aggregate"), outputs).live()
 
 
 def streaming_daily_pv_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,22 +204,14 @@ def streaming_daily_pv_table(
 
 def streaming_live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A keyed table of each day's accepted total, upserted after every micro-batch."""
-    folder = run_folder(spark, "live-totals")
-    processor = daily_totals_stream(
-        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, quarantine=True, totals=True)
-    )
-    totals = processor.latest_totals()
-    return totals if totals is not None else spark.createDataFrame([], "window_start STRING, pv BIGINT")
+    outputs = StreamOutputs(firings=False, quarantine=True, live={"pv": counted()})
+    return daily_totals_stream(spark, _topic(spark, tables_dir), run_folder(spark, "live-totals"), outputs).live()
 
 
 def streaming_hourly_live_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A keyed table of each +08:00 hour's accepted total, with lateness judged per hour window."""
-    folder = run_folder(spark, "hourly-totals")
-    processor = daily_totals_stream(
-        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, totals=True), window=HOUR
-    )
-    totals = processor.latest_totals()
-    return totals if totals is not None else spark.createDataFrame([], "window_start STRING, pv BIGINT")
+    outputs = StreamOutputs(firings=False, live={"pv": counted()})
+    return daily_totals_stream(spark, _topic(spark, tables_dir), run_folder(spark, "hourly-totals"), outputs, window=HOUR).live()
 
 
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,16 +228,12 @@ def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_deduplicated_daily_pv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live daily totals that count each distinct payload of a window once."""
-    folder = run_folder(spark, "dedup-stream")
-    processor = daily_totals_stream(
-        spark, _topic(spark, tables_dir), folder, StreamOutputs(firings=False, quarantine=True, dedup=True)
-    )
-    totals = processor.dedup_totals()
-    return totals if totals is not None else spark.createDataFrame([], "window_start STRING, pv BIGINT")
+    outputs = StreamOutputs(firings=False, quarantine=True, live={"pv": Distinct(F.sha2("value", 256))})
+    return daily_totals_stream(spark, _topic(spark, tables_dir), run_folder(spark, "dedup-stream"), outputs).live()
 
 
 def streaming_interval_daily_pv(
-    spark: SparkSession, tables_dir: str, *, interval: str = DEFAULTS.interval, console: TextIO | None = None
+    spark: SparkSession, tables_dir: str, *, interval: str = DEFAULTS.interval, console: Callable[[], TextIO] = executor_output
 ) -> DataFrame:
     """The job with the interval trigger: print each day's running total at every non-empty tick.
 
@@ -164,7 +241,7 @@ def streaming_interval_daily_pv(
     replay then flushes the windows still open.
     """
     folder = run_folder(spark, "interval-stream")
-    outputs = StreamOutputs(firings=False, quarantine=True, interval=interval, console=console or sys.stdout)
+    outputs = StreamOutputs(firings=False, quarantine=True, interval=interval, console=console)
     processor = daily_totals_stream(spark, _topic(spark, tables_dir), folder, outputs)
     processor.flush()
     table = processor.result("interval")
@@ -193,64 +270,39 @@ def land_raw_stream(source: DataFrame, path: str, checkpoint: str, trigger: dict
     return source.sparkSession.read.schema(source.schema).parquet(path)
 
 
-def ingest_landed_files(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, *, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Land newly arrived JSON-lines files in a raw table, one row per line, oldest first.
+def _clean_lines(lines: DataFrame) -> DataFrame:
+    """Each ``(file_path, line_no)`` of a stream once, without a byte-order mark or carriage return.
 
-    ``file_path`` is kept as the file's full URI.  One byte-order mark and one
-    trailing carriage return are removed from each line; blank lines are kept.
+    Spark's state store remembers the lines read, so a line listed again in a later micro-batch is dropped as well.
     """
-    lines = read_landed_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    cleaned = lines.withColumn("value", strip_line(F.col("value")))
-    return land_raw_stream(cleaned, table, checkpoint)
+    return lines.dropDuplicates(list(FILE_KEY)).withColumn("value", strip_line(F.col("value")))
 
 
-def ingest_line_table(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
-    """Land a stream of lines in a raw table, each ``(file_path, line_no)`` once, cleaned as landed files are.
+def land_files(spark: SparkSession, landing: str, table: str, checkpoint: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land newly arrived JSON-lines files in a raw table, one row per line, oldest first.
 
-    Each micro-batch writes its own partition, so a batch that runs again replaces its rows.
+    One byte-order mark and one trailing carriage return are removed from each line; blank lines are kept.
     """
-    spark, names = source.sparkSession, source.columns
-    stored = T.StructType([*source.schema.fields, T.StructField("batch_id", T.LongType())])
+    lines = read_landed_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return land_raw_stream(lines.withColumn("value", strip_line(F.col("value"))), table, checkpoint)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        lines = landed_lines(batch)
-        if batch_id:
-            earlier = batch.sparkSession.read.schema(stored).parquet(table).where(F.col("batch_id") < batch_id)
-            lines = lines.join(earlier.select(*FILE_KEY), list(FILE_KEY), "left_anti").select(*names)
-        lines.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    writer = source.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    writer.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
-    return spark.read.schema(stored).parquet(table).select(*names)
+def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the second feed's lines in a raw append-only table, each line once."""
+    folder = run_folder(spark, "file-ingest")
+    lines = read_line_table_stream(spark, table_stream_path(tables_dir, "pv_file_lines"))
+    return land_raw_stream(_clean_lines(lines), f"{folder}/raw", f"{folder}/checkpoint")
 
 
 def replay_lines(spark: SparkSession, lines: DataFrame, folder: str, *, every: int = DEFAULTS.every, lag: str = DEFAULTS.lag) -> DataFrame:
     """The daily running-total job over a stream of landed lines."""
-    processor = daily_totals_stream(
-        spark,
-        lines,
-        folder,
-        StreamOutputs(firings=True, quarantine=True),
-        every=every,
-        lag=lag,
-        order=FILE_ORDER,
-        ident=FILE_KEY,
-        prepare=landed_lines,
+    outputs = StreamOutputs(firings=True, quarantine=True)
+    return _firings(
+        daily_totals_stream(spark, _clean_lines(lines), folder, outputs, every=every, lag=lag, order=FILE_ORDER, ident=FILE_KEY, columns=LINE_SCHEMA)
     )
-    return _firings(processor)
 
 
-def file_replay_daily_pv(
-    spark: SparkSession,
-    landing: str,
-    folder: str,
-    *,
-    max_files_per_trigger: int | None = None,
-    every: int = DEFAULTS.every,
-    lag: str = DEFAULTS.lag,
-) -> DataFrame:
-    """The daily running-total job over landed JSON-lines files read as a file stream."""
-    lines = read_landed_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    return replay_lines(spark, lines, folder, every=every, lag=lag)
+def file_replay_daily_pv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily running-total job over the second feed's landed lines."""
+    lines = read_line_table_stream(spark, table_stream_path(tables_dir, "pv_file_lines"))
+    return replay_lines(spark, lines, run_folder(spark, "file-replay"))

@@ -11,36 +11,39 @@ batch is kept as small state tables:
 
 * ``mark``: the largest valid event time seen so far (one row);
 * ``counts``: accepted events per open window;
-* ``ticks``: accepted events per open window and event-time tick (interval mode);
-* ``seen``: SHA-256 digests of accepted payloads per open window (dedup mode).
-
-State holds counters (and digests for dedup), never events, and a window's
-rows are removed once the watermark closes it.  Outputs are written per
-batch id and state into a few rotating slots, both with dynamic partition
-overwrite, so a batch re-run after a failure replaces its own rows: outputs
-are exactly-once and state stays bounded.  Batches must arrive
+* ``ticks``: accepted events per open window and event-time tick (interval mode).
+
+State holds counters, never events, and a window's rows are removed once the
+watermark closes it.  Distinct counts also need the texts already met; those stay
+in Spark's keyed state store, which ``with_first_texts`` adds to the stream.
+Outputs are written per batch id and state into a few rotating slots, both with
+dynamic partition overwrite, so a batch re-run after a failure replaces its own
+rows: outputs are exactly-once and state stays bounded.  Batches must arrive
 in arrival order, as a topic replay or a time-ordered file landing provides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import TextIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvstream.config import DEFAULTS, MICROS_PER_MILLI, TOPIC_KEY, TOPIC_ORDER, duration_micros
 from pvstream.functions.timefmt import local_text
-from pvstream.operators.decode import decode_events
+from pvstream.operators.decode import apply_bad_record_policy, bad_records, decode_events, valid_events
 from pvstream.operators.emission import firings_from_counts
 from pvstream.operators.lateness import flag_late
 from pvstream.operators.windows import DAY, Tumbling, assign_window, window_label
 from pvstream.sinks.console import print_lines, tuple_lines
+from pvstream.sinks.keyed import KeyedTable
 from pvstream.sinks.kv import KeyValueTable, set_with_client
 from pvstream.sinks.options import AppendTableSink
+from pvstream.sources.topic import TOPIC_SCHEMA
+from pvstream.streaming.aggregates import Distinct, Mergeable
 
 # State versions kept: the current batch's, the one before it, and one spare.
 STATE_SLOTS = 3
@@ -55,24 +58,58 @@ _STATE_SCHEMAS = {
             T.StructField("pane_pv", T.LongType()),
         ]
     ),
-    "seen": T.StructType([T.StructField("wstart_us", T.LongType()), T.StructField("digest", T.StringType())]),
 }
 
+# A text met for the first time in its window, as a column beside the messages of a micro-batch.
+_FIRST = "_first_text"
+_FIRST_TYPE = "struct<name: string, wstart_us: bigint, item: string>"
+
+
+def with_first_texts(
+    source: DataFrame, distinct: Mapping[str, Distinct], *, window: Tumbling = DAY, lag: str = DEFAULTS.lag, zone: str = DEFAULTS.zone
+) -> DataFrame:
+    """The messages of ``source`` and, as rows of their own, each window's texts when they are first met.
+
+    Spark's state store remembers the texts of valid events, late ones included: if the
+    first event with a text is late, then its window has closed for all later ones too.
+    A window's texts are forgotten after it has closed.
+    """
+    end = F.timestamp_micros(window.end_of(F.col("wstart_us")))
+    items = F.array(*[F.struct(F.lit(name).alias("name"), d.item.cast("string").alias("item")) for name, d in distinct.items()])
+    met = (
+        assign_window(valid_events(decode_events(source, zone=zone)), window)
+        .select(end.alias("_end"), "wstart_us", F.explode(items).alias("_text"))
+        .select("_end", "wstart_us", "_text.*")
+        .where("item IS NOT NULL")
+        .withWatermark("_end", f"{(window.size_us + duration_micros(lag)) // MICROS_PER_MILLI} milliseconds")
+        .dropDuplicates(["_end", "name", "item"])
+    )
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in source.schema]
+    return source.withColumn(_FIRST, F.lit(None).cast(_FIRST_TYPE)).unionAll(
+        met.select(*empty, F.struct("name", "wstart_us", "item").cast(_FIRST_TYPE).alias(_FIRST))
+    )
+
 
 @dataclass
 class StreamOutputs:
     """Which results a streaming job keeps, besides its state."""
 
     firings: bool = True
-    totals: bool = False
     quarantine: bool = False
     interval: str | None = None
-    dedup: bool = False
-    console: TextIO | None = None
+    #: Columns of a keyed table with one row per window, by name.
+    live: Mapping[str, Mergeable | Distinct] = field(default_factory=dict)
+    #: Print results on the executors, to what this opens there; ``lambda: sys.stdout`` is their own output.
+    console: Callable[[], TextIO] | None = None
     kv: KeyValueTable | None = None
     kv_client: Callable[[], object] | None = None
     table: AppendTableSink | None = None
 
+    @property
+    def distinct(self) -> dict[str, Distinct]:
+        """The live columns that count distinct texts."""
+        return {name: a for name, a in self.live.items() if isinstance(a, Distinct)}
+
 
 @dataclass
 class DailyTotalsProcessor:
@@ -80,18 +117,26 @@ class DailyTotalsProcessor:
 
     ``root`` is the job's folder under the shared checkpoint root; state and
     result tables live below it.  Result tables are partitioned by ``batch_id``.
+    ``keys`` are text columns, given over decoded events, that split each window's count.
+    Without a ``lag`` (None) windows never close.  ``columns`` are those of the source.
     """
 
     spark: SparkSession
     root: str
     outputs: StreamOutputs = field(default_factory=StreamOutputs)
     every: int = DEFAULTS.every
-    lag: str = DEFAULTS.lag
+    lag: str | None = DEFAULTS.lag
     zone: str = DEFAULTS.zone
     window: Tumbling = DAY
     order: Sequence[str] = TOPIC_ORDER
     ident: Sequence[str] = TOPIC_KEY
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    policy: str = "quarantine"
+    keys: Mapping[str, Column] = field(default_factory=dict)
+    columns: T.StructType = field(default_factory=lambda: TOPIC_SCHEMA)
+
+    def __post_init__(self) -> None:
+        if self.outputs.distinct and (self.keys or self.lag is None or self.policy == "epoch_zero"):
+            raise ValueError("distinct texts are counted per window that closes, not by further keys or at epoch zero")
 
     # ----- state and result tables -------------------------------------------------
     def _path(self, kind: str, name: str) -> str:
@@ -122,8 +167,12 @@ class DailyTotalsProcessor:
             .parquet(self._path("state", name))
         )
 
+    def _state_schema(self, name: str) -> T.StructType:
+        keys = [T.StructField(key, T.StringType()) for key in self.keys] if name == "counts" else []
+        return T.StructType(keys + _STATE_SCHEMAS[name].fields)
+
     def _read_state_slots(self, name: str) -> DataFrame | None:
-        schema = _STATE_SCHEMAS[name]
+        schema = self._state_schema(name)
         full = T.StructType(
             schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())]
         )
@@ -159,7 +208,7 @@ class DailyTotalsProcessor:
 
     def _state(self, name: str, previous: int | None) -> DataFrame:
         """The ``name`` state as batch ``previous`` left it, or an empty table."""
-        schema = _STATE_SCHEMAS[name]
+        schema = self._state_schema(name)
         slots = None if previous is None else self._read_state_slots(name)
         if slots is None:
             return self.spark.createDataFrame([], schema)
@@ -167,10 +216,9 @@ class DailyTotalsProcessor:
         return slots.where(mine).select(*schema.names)
 
     def result(self, name: str) -> DataFrame | None:
-        """A result table (``firings``, ``totals``, ``quarantine``, ``interval``) as written so far."""
+        """A result table (``firings``, ``quarantine``, ``interval``) as written so far."""
         schemas = {
-            "firings": "window_start STRING, pv BIGINT",
-            "totals": "window_start STRING, pv BIGINT",
+            "firings": ", ".join([*(f"`{key}` STRING" for key in self.keys), "window_start STRING, pv BIGINT"]),
             "quarantine": f"{', '.join(f'{c} {t}' for c, t in self._ident_types())}, value STRING, reason STRING",
             "interval": "window_start STRING, tick STRING, pane_pv BIGINT, pv BIGINT",
         }
@@ -184,99 +232,107 @@ class DailyTotalsProcessor:
     # ----- one micro-batch -----------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, out = self.spark, self.outputs
-        if self.prepare is not None:
-            batch = self.prepare(batch)
-        size_us, lag_us = self.window.size_us, duration_micros(self.lag)
+        firsts = None
+        if _FIRST in batch.columns:
+            # The state store has to work through a batch once only.
+            batch = batch.persist()
+            firsts = batch.where(F.col(_FIRST).isNotNull()).select(f"{_FIRST}.*")
+            batch = batch.where(F.col(_FIRST).isNull()).drop(_FIRST)
 
         previous, prev_max_ms = self._previous_mark(batch_id)
+        decoded = apply_bad_record_policy(decode_events(batch, zone=self.zone), self.policy)
+        decoded = assign_window(decoded, self.window).withColumns(dict(self.keys)).persist()
+        valid = valid_events(decoded)
+        batch_max = valid.agg(F.max(F.unix_millis(F.col("ts")))).first()[0]
+        new_max_ms = max((v for v in (prev_max_ms, batch_max) if v is not None), default=None)
 
-        decoded = assign_window(decode_events(batch, zone=self.zone), self.window).persist()
-        valid = decoded.where(F.col("reason").isNull())
-        flagged = flag_late(valid, self.order, self.window, self.lag)
-        closes_at_us = F.col("wstart_us") + F.lit(size_us - MICROS_PER_MILLI)
-        if prev_max_ms is not None:
-            closed_before = F.lit(prev_max_ms * MICROS_PER_MILLI - lag_us) >= closes_at_us
-            flagged = flagged.withColumn("late", F.col("late") | closed_before)
-        flagged = flagged.persist()
-        accepted = flagged.where(~F.col("late"))
+        if self.lag is None:
+            flagged, still_open = valid.withColumn("late", F.lit(False)), F.lit(True)
+        else:
+            lag_us = duration_micros(self.lag)
+            closes_at_us = F.col("wstart_us") + F.lit(self.window.size_us - MICROS_PER_MILLI)
 
-        batch_max = valid.agg(F.max(F.unix_millis(F.col("ts")))).first()[0]
-        known = [v for v in (prev_max_ms, batch_max) if v is not None]
-        new_max_ms = max(known) if known else None
-        still_open = (
-            F.lit(True)
-            if new_max_ms is None
-            else closes_at_us > F.lit(new_max_ms * MICROS_PER_MILLI - lag_us)
-        )
-        self._write_state(spark.createDataFrame([(new_max_ms,)], _STATE_SCHEMAS["mark"]), "mark", batch_id)
+            def closed_by(max_ms: int | None) -> Column:
+                return F.lit(False) if max_ms is None else F.lit(max_ms * MICROS_PER_MILLI - lag_us) >= closes_at_us
 
-        added = accepted.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("_added"))
-        prior = self._state("counts", previous).withColumnRenamed("n", "_before")
-        merged = prior.join(added, on="wstart_us", how="full_outer").select(
-            "wstart_us",
-            F.coalesce(F.col("_before"), F.lit(0)).cast("long").alias("_before"),
-            F.coalesce(F.col("_added"), F.lit(0)).cast("long").alias("_added"),
-        ).persist()
-        counts = merged.select("wstart_us", (F.col("_before") + F.col("_added")).alias("n"))
-        self._write_state(counts.where(still_open), "counts", batch_id)
+            flagged = flag_late(valid, self.order, self.window, self.lag)
+            flagged = flagged.withColumn("late", F.col("late") | closed_by(prev_max_ms)).persist()
+            still_open = ~closed_by(new_max_ms)
+        accepted = flagged.where(~F.col("late"))
+        self._write_state(spark.createDataFrame([(new_max_ms,)], _STATE_SCHEMAS["mark"]), "mark", batch_id)
 
-        label = window_label(F.col("wstart_us"), self.zone).alias("window_start")
         if out.firings or out.console or out.kv or out.kv_client or out.table:
-            fired = firings_from_counts(merged.where(F.col("_added") > 0), self.every, ["wstart_us"])
-            firings = fired.select(label, "pv").persist()
-            if out.firings:
-                self._write(firings, "out", "firings", batch_id)
-            if out.table is not None:
-                out.table.write_batch(firings, batch_id)
-            if out.kv is not None or out.kv_client is not None:
-                latest = firings.groupBy("window_start").agg(F.max("pv").alias("pv"))
-                entries = latest.select(F.col("window_start").alias("key"), F.col("pv").cast("string").alias("value"))
-                if out.kv is not None:
-                    out.kv.upsert(entries, batch_id + 1)
-                if out.kv_client is not None:
-                    set_with_client(entries, out.kv_client)
-            if out.console is not None and not out.interval:
-                print_lines(tuple_lines(firings), out.console)
-            firings.unpersist()
-
-        if out.totals:
-            touched = counts.join(added.select("wstart_us"), on="wstart_us", how="left_semi")
-            self._write(touched.select(label, F.col("n").alias("pv")), "out", "totals", batch_id)
-
+            self._count_batch(accepted, batch_id, previous, still_open)
+        if out.live:
+            self._live_batch(accepted, firsts, batch_id)
         if out.quarantine:
-            bad = decoded.where(F.col("reason").isNotNull()).select(*self.ident, "value", "reason")
+            bad = bad_records(decoded).select(*self.ident, "value", "reason")
             late = flagged.where(F.col("late")).select(*self.ident, "value", F.lit("late").alias("reason"))
             self._write(bad.unionByName(late), "out", "quarantine", batch_id)
-
-        if out.dedup:
-            digests = accepted.select("wstart_us", F.sha2(F.col("value"), 256).alias("digest")).dropDuplicates()
-            seen = self._state("seen", previous)
-            fresh = digests.join(seen, on=["wstart_us", "digest"], how="left_anti").persist()
-            self._write_state(seen.unionByName(fresh).where(still_open), "seen", batch_id)
-            distinct_added = fresh.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("_new"))
-            before = self._read_dedup_totals(batch_id)
-            totals = distinct_added.join(before, on="wstart_us", how="left").select(
-                "wstart_us", (F.coalesce(F.col("pv"), F.lit(0)) + F.col("_new")).alias("pv")
-            )
-            self._write(totals, "out", "dedup_totals", batch_id)
-            fresh.unpersist()
-
         if out.interval:
             self._interval_batch(accepted, batch_id, previous, still_open)
 
-        merged.unpersist()
         flagged.unpersist()
         decoded.unpersist()
+        batch.unpersist()
+
+    def _count_batch(self, accepted: DataFrame, batch_id: int, previous: int | None, still_open: Column) -> None:
+        """Add the batch to each window's count, and send out the totals at which the count trigger fires."""
+        out, keys = self.outputs, list(self.keys)
+        added = accepted.groupBy(*keys, "wstart_us").agg(F.count(F.lit(1)).alias("_added"), F.lit(0).alias("_before"))
+        prior = self._state("counts", previous).select(*keys, "wstart_us", F.lit(0).alias("_added"), F.col("n").alias("_before"))
+        merged = added.unionByName(prior).groupBy(*keys, "wstart_us").agg(F.sum("_before").alias("_before"), F.sum("_added").alias("_added")).persist()
+        counts = merged.select(*keys, "wstart_us", (F.col("_before") + F.col("_added")).alias("n"))
+        self._write_state(counts.where(still_open), "counts", batch_id)
 
-    def _read_dedup_totals(self, batch_id: int) -> DataFrame:
-        schema = T.StructType([T.StructField("wstart_us", T.LongType()), T.StructField("pv", T.LongType())])
-        every_batch = self._read_all("out", "dedup_totals", schema)
-        if every_batch is None:
-            return self.spark.createDataFrame([], schema)
-        latest = every_batch.where(F.col("batch_id") < batch_id).groupBy("wstart_us").agg(
-            F.max_by("pv", "batch_id").alias("pv")
-        )
-        return latest
+        fired = firings_from_counts(merged.where(F.col("_added") > 0), self.every, [*keys, "wstart_us"])
+        firings = fired.select(*keys, self._label(), "pv").persist()
+        if out.firings:
+            self._write(firings, "out", "firings", batch_id)
+        if out.table is not None:
+            out.table.write_batch(firings, batch_id)
+        if out.kv is not None or out.kv_client is not None:
+            latest = firings.groupBy("window_start").agg(F.max("pv").alias("pv"))
+            entries = latest.select(F.col("window_start").alias("key"), F.col("pv").cast("string").alias("value"))
+            if out.kv is not None:
+                out.kv.upsert(entries, batch_id + 1)
+            if out.kv_client is not None:
+                set_with_client(entries, out.kv_client)
+        if out.console is not None and not out.interval:
+            print_lines(tuple_lines(firings), out.console)
+        firings.unpersist()
+        merged.unpersist()
+
+    def _label(self) -> Column:
+        return window_label(F.col("wstart_us"), self.zone).alias("window_start")
+
+    def _live_table(self, accepted: DataFrame) -> KeyedTable:
+        """The keyed table of live columns; the caller's expressions over events give its types."""
+        plain = {n: a for n, a in self.outputs.live.items() if isinstance(a, Mergeable)}
+        types = accepted.agg(F.lit(1), *[a.value.alias(n) for n, a in plain.items()]).schema
+        fields = [T.StructField(n, types[n].dataType if n in plain else T.LongType()) for n in self.outputs.live]
+        keys = [T.StructField(k, T.StringType()) for k in (*self.keys, "window_start")]
+        return KeyedTable(self.spark, self._path("out", "live"), T.StructType(keys + fields), [k.name for k in keys])
+
+    def _live_batch(self, accepted: DataFrame, firsts: DataFrame | None, batch_id: int) -> None:
+        """Merge what the batch adds to each window into the live table."""
+        live, distinct = self.outputs.live, self.outputs.distinct
+        keys = [*self.keys, "wstart_us"]
+        plain = [a.value.alias(n) for n, a in live.items() if isinstance(a, Mergeable)]
+        parts = accepted.groupBy(*keys).agg(F.lit(1).alias("_any"), *plain)
+        if distinct:
+            items = F.array(*[F.struct(F.lit(n).alias("name"), d.item.cast("string").alias("item")) for n, d in distinct.items()])
+            texts = accepted.select("wstart_us", F.explode(items).alias("_text")).select("wstart_us", "_text.*").distinct()
+            fresh = texts.join(firsts, ["name", "wstart_us", "item"], "left_semi")
+            new = fresh.groupBy("wstart_us").agg(*[F.count_if(F.col("name") == n).alias(n) for n in distinct])
+            parts = parts.join(new, "wstart_us", "left").fillna(0, list(distinct))
+        merge = {n: (lambda before, now: before + now) if isinstance(a, Distinct) else a.merge for n, a in live.items()}
+        self._live_table(accepted).upsert(parts.select(*self.keys, self._label(), *live), batch_id, merge)
+
+    def live(self) -> DataFrame:
+        """The live table: one row per window with an accepted event, as of the last micro-batch."""
+        events = decode_events(self.spark.createDataFrame([], self.columns), zone=self.zone)
+        return self._live_table(assign_window(events, self.window)).read()
 
     def _interval_batch(self, accepted: DataFrame, batch_id: int, previous: int | None, still_open) -> None:
         step = duration_micros(self.outputs.interval)
@@ -307,7 +363,7 @@ class DailyTotalsProcessor:
 
         upto = Window.partitionBy("wstart_us").orderBy("tick_us").rowsBetween(Window.unboundedPreceding, 0)
         return ticks.select(
-            window_label(F.col("wstart_us"), self.zone).alias("window_start"),
+            self._label(),
             local_text(F.col("tick_us"), self.zone).alias("tick"),
             "pane_pv",
             F.sum("pane_pv").over(upto).alias("pv"),
@@ -327,19 +383,3 @@ class DailyTotalsProcessor:
         last = self.last_batch()
         if self.outputs.interval and last is not None:
             self._emit(self._state("ticks", last), last + 1)
-
-    def dedup_totals(self) -> DataFrame | None:
-        """The deduplicated totals table: each window's latest count of distinct payloads."""
-        schema = T.StructType([T.StructField("wstart_us", T.LongType()), T.StructField("pv", T.LongType())])
-        every_batch = self._read_all("out", "dedup_totals", schema)
-        if every_batch is None:
-            return None
-        latest = every_batch.groupBy("wstart_us").agg(F.max_by("pv", "batch_id").alias("pv"))
-        return latest.select(window_label(F.col("wstart_us"), self.zone).alias("window_start"), "pv")
-
-    def latest_totals(self) -> DataFrame | None:
-        """The live totals table: each window's latest upserted total."""
-        every_batch = self.result("totals")
-        if every_batch is None:
-            return None
-        return every_batch.groupBy("window_start").agg(F.max_by("pv", "batch_id").alias("pv"))

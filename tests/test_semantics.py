@@ -175,17 +175,17 @@ def test_retries_count_and_dedup(spark):
 def test_bad_record_policies(spark):
     import pytest
 
-    from pvstream.operators.decode import apply_bad_record_policy, decode_events
+    from pvstream.operators.decode import apply_bad_record_policy, bad_records, decode_events, valid_events
 
     good = payload("2020-12-24 09:37:53.371")
     unreadable = payload("2020-12-24 09:37:53:371")
-    lenient = apply_bad_record_policy(decode_events(messages(spark, [good, unreadable])), "epoch_zero")
-    assert sorted(r["ts"] for r in lenient.collect())[0] == dt.datetime(1970, 1, 1)
-    with pytest.raises(Exception, match="short_event_time"):
-        apply_bad_record_policy(decode_events(messages(spark, [good, payload("2020")])), "epoch_zero").collect()
+    decoded = decode_events(messages(spark, [good, unreadable, payload("2020")]))
+    lenient = apply_bad_record_policy(decoded, "epoch_zero")
+    assert sorted(r["ts"] for r in valid_events(lenient).collect())[0] == dt.datetime(1970, 1, 1)
+    assert [r["reason"] for r in bad_records(lenient).collect()] == ["short_event_time"]
     with pytest.raises(Exception, match="unparseable_event_time"):
         apply_bad_record_policy(decode_events(messages(spark, [good, unreadable])), "fail").collect()
-    assert apply_bad_record_policy(decode_events(messages(spark, [good, unreadable])), "quarantine").count() == 1
+    assert valid_events(apply_bad_record_policy(decoded, "quarantine")).count() == 1
 
 
 def test_window_aggregate_with_caller_logic(spark):

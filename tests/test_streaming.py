@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -11,6 +11,7 @@ from pvstream.plans import events as E
 from pvstream.sinks.kv import KeyValueTable
 from pvstream.sinks.options import AppendTableSink
 from pvstream.sources.topic import read_topic_stream
+from pvstream.streaming.aggregates import Distinct, counted
 from pvstream.streaming.jobs import daily_totals_stream
 from pvstream.streaming.processor import StreamOutputs
 from tests.rows import messages, payload
@@ -50,6 +51,11 @@ def _run(spark, folder, outputs, per_trigger):
     return daily_totals_stream(spark, source, f"{folder}/job", outputs)
 
 
+def _text(path):
+    with open(path, encoding="utf-8") as lines:
+        return lines.read()
+
+
 def _rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -61,12 +67,12 @@ def test_firings_do_not_depend_on_batches(spark, scratch):
     for per_trigger, name in ((1, "small"), (100, "one")):
         folder = os.path.join(scratch, name)
         _land(msgs, folder, CUTS)
-        console = io.StringIO()
-        outputs = StreamOutputs(firings=True, totals=True, quarantine=True, console=console)
+        console = os.path.join(folder, "console")
+        outputs = StreamOutputs(firings=True, live={"pv": counted()}, quarantine=True, console=partial(open, console, "a"))
         proc = _run(spark, folder, outputs, per_trigger)
         assert _rows(proc.result("firings"), "window_start", "pv") == expected
-        assert sorted(console.getvalue().splitlines()) == sorted(f"({w},{p})" for w, p in expected)
-        assert _rows(proc.latest_totals(), "window_start", "pv") == [("2020-12-24 00:00:00", 7), ("2020-12-25 00:00:00", 3)]
+        assert sorted(_text(console).splitlines()) == sorted(f"({w},{p})" for w, p in expected)
+        assert _rows(proc.live(), "window_start", "pv") == [("2020-12-24 00:00:00", 7), ("2020-12-25 00:00:00", 3)]
         assert _rows(proc.result("quarantine"), "offset", "reason") == [(10, "late")]
         if per_trigger == 1:
             # Six micro-batches ran; state keeps at most three versions.
@@ -112,13 +118,13 @@ def test_interval_and_dedup_streams_match_batch(spark, scratch):
     values = [payload(t) for t in TIMES] + [payload(TIMES[0])]
     msgs = messages(spark, values)
     _land(msgs, scratch, CUTS[:-1] + [(10, 12)])
-    proc = _run(spark, scratch, StreamOutputs(firings=False, interval="2 seconds", dedup=True), 1)
+    proc = _run(spark, scratch, StreamOutputs(firings=False, interval="2 seconds", live={"pv": Distinct(F.sha2("value", 256))}), 1)
     proc.flush()
     assert _rows(proc.result("interval"), "window_start", "tick", "pane_pv", "pv") == _rows(
         E.interval_triggered(msgs), "window_start", "tick", "pane_pv", "pv"
     )
     # The repeated payload arrives last and counts once.
-    assert _rows(proc.dedup_totals(), "window_start", "pv") == [("2020-12-24 00:00:00", 7), ("2020-12-25 00:00:00", 3)]
+    assert _rows(proc.live(), "window_start", "pv") == [("2020-12-24 00:00:00", 7), ("2020-12-25 00:00:00", 3)]
 
 
 def test_random_cuts_give_batch_results(spark, scratch):
@@ -142,7 +148,7 @@ def test_random_cuts_give_batch_results(spark, scratch):
         os.makedirs(os.path.dirname(target), exist_ok=True)
         os.replace(os.path.join(part, name), target)
         os.utime(target, (2_000_000 + i, 2_000_000 + i))
-    proc = _run(spark, scratch, StreamOutputs(firings=True, quarantine=True, totals=True), 1)
+    proc = _run(spark, scratch, StreamOutputs(firings=True, quarantine=True, live={"pv": counted()}), 1)
     assert proc.last_batch() == len(cuts) - 1
     assert _rows(proc.result("firings"), "window_start", "pv") == _rows(E.count_triggered(msgs), "window_start", "pv")
     late = {(r["partition"], r["offset"]) for r in E.late_rows(msgs, blocks=3).collect()}
@@ -150,7 +156,7 @@ def test_random_cuts_give_batch_results(spark, scratch):
     assert {(r["partition"], r["offset"]) for r in quarantined.where("reason = 'late'").collect()} == late
     assert quarantined.where("reason != 'late'").count() == E.quarantined(msgs).count()
     exact = {r["window_start"]: r["accepted_pv"] for r in E.emitted_vs_exact(msgs).collect() if r["accepted_pv"] > 0}
-    assert {r["window_start"]: r["pv"] for r in proc.latest_totals().collect()} == exact
+    assert {r["window_start"]: r["pv"] for r in proc.live().collect()} == exact
     # State holds a counter per open window, not events.
     counts = spark.read.parquet(f"{scratch}/job/state/counts").where(f"batch_id = {len(cuts) - 1}")
     assert counts.count() <= len(exact)
@@ -173,8 +179,6 @@ class _FileClient:
 
 
 def test_updates_reach_an_external_store(spark, scratch):
-    from functools import partial
-
     from pvstream.sinks.kv import set_with_client
 
     updates = spark.createDataFrame([("2020-12-24 00:00:00", 6), ("2020-12-25 00:00:00", 2)], "key STRING, value BIGINT")
@@ -207,8 +211,8 @@ def test_raw_landing_is_exactly_once_across_restarts(spark, scratch):
 def test_interval_job_prints_ticks_and_keeps_bad_records(spark, scratch):
     """Each emitted tick is printed as ``(window_start,pv)``; a bad record lands in the quarantine table."""
     _land(messages(spark, [*(payload(t) for t in TIMES[:3]), "broken"]), scratch, [(0, 4)])
-    out = io.StringIO()
-    job = _run(spark, scratch, StreamOutputs(firings=False, quarantine=True, interval="2 seconds", console=out), 1)
+    out = os.path.join(scratch, "console")
+    job = _run(spark, scratch, StreamOutputs(firings=False, quarantine=True, interval="2 seconds", console=partial(open, out, "a")), 1)
     job.flush()
-    assert sorted(out.getvalue().split()) == ["(2020-12-24", "(2020-12-24", "00:00:00,2)", "00:00:00,3)"]
+    assert sorted(_text(out).split()) == ["(2020-12-24", "(2020-12-24", "00:00:00,2)", "00:00:00,3)"]
     assert _rows(job.result("quarantine"), "reason") == [("malformed_json",)]
