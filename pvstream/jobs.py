@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from pvstream.config import DEFAULTS
 from pvstream.operators.decode import decode_events as decode
 from pvstream.operators.decode import valid_events
-from pvstream.operators.windows import assign_window
+from pvstream.operators.windows import HOUR, assign_window
 from pvstream.plans import events as E
+from pvstream.plans.anomalies import hourly_anomalies
 from pvstream.plans.feeds import combined_daily_totals
 from pvstream.plans.forecast import forecast_daily
 from pvstream.plans.kvstore import reconcile
+from pvstream.plans.landed import duplicate_files
+from pvstream.plans.offsets import backlog_history
 from pvstream.plans.offsets import consumer_lag as lag_report
 from pvstream.plans.offsets import progress_commits, resume_positions, resumed_messages
 from pvstream.plans.outbox import created_local_times, outbox_messages
@@ -269,3 +272,19 @@ def late_pv_by_arrival_hour(spark: SparkSession, tables_dir: str, *, lag: str =
 def producer_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per producer header: valid events, early arrivals, mean and largest arrival delay."""
     return E.producer_delays(_messages(spark, tables_dir))
+
+
+def consumer_backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every commit of every consumer group: records left to read and how old the next one was."""
+    return backlog_history(read_table(spark, tables_dir, "group_offsets"), _messages(spark, tables_dir))
+
+
+def duplicate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file's lines, with the page views they would count twice."""
+    return duplicate_files(read_table(spark, tables_dir, "pv_file_lines"))
+
+
+def hourly_pv_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with unusually few or many page views for their hour of the week, silent ones included."""
+    valid = assign_window(valid_events(decode(_messages(spark, tables_dir))), HOUR)
+    return hourly_anomalies(valid.groupBy("wstart_us").agg(F.count(F.lit(1)).alias("pv")))

@@ -280,3 +280,48 @@ WHERE reason IS NULL
   AND NOT coalesce(wm_local >= date_trunc('hour', local_ts) + INTERVAL 1 HOUR - INTERVAL 1 MILLISECOND, false)
 GROUP BY 1
 """
+
+ACCEPTED_WINDOW_SUMMARY_SQL = _ARRIVALS + (
+    "SELECT window_start, count(*) AS pv, count(DISTINCT session_id) AS sessions,\n"
+    "  min(ts) AS first_ts, max(ts) AS last_ts FROM accepted GROUP BY 1"
+)
+
+# Event times that cannot be read count at epoch zero; no window closes.
+EPOCH_ZERO_FIRINGS_SQL = _MESSAGES + """,
+counted AS (
+  SELECT substr(event_time, 1, 10) AS day_key,
+    CASE WHEN reason IS NULL THEN strftime(local_ts, '%Y-%m-%d') ELSE '1970-01-01' END || ' 00:00:00' AS window_start
+  FROM classified WHERE reason IS NULL OR reason = 'unparseable_event_time')
+SELECT day_key, window_start, pv FROM (
+  SELECT *, row_number() OVER (PARTITION BY day_key, window_start) AS pv FROM counted) WHERE pv % 2 = 0
+"""
+
+# Event times read at +00:00, in windows that start at 16:00.
+DAY_KEY_FIRINGS_SQL = _ARRIVALS + """,
+windows AS (
+  SELECT *, date_trunc('day', local_ts + INTERVAL 8 HOUR) - INTERVAL 8 HOUR AS start FROM marked WHERE reason IS NULL),
+numbered AS (
+  SELECT substr(event_time, 1, 10) AS day_key, strftime(start, '%Y-%m-%d %H:%M:%S') AS window_start,
+    row_number() OVER (PARTITION BY substr(event_time, 1, 10), start) AS pv
+  FROM windows WHERE NOT coalesce(wm_local >= start + INTERVAL 1 DAY - INTERVAL 1 MILLISECOND, false))
+SELECT day_key, window_start, pv FROM numbered WHERE pv % 2 = 0
+"""
+
+_LINES = r"""
+  (SELECT DISTINCT ON (file_path, line_no) file_path, file_mtime, line_no,
+     regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') AS value FROM pv_file_lines)
+"""
+
+LANDED_LINES_SQL = "SELECT * FROM " + _LINES
+
+FILE_REPLAY_SQL = "WITH classified AS (" + _CLASSIFY.replace("{source}", _LINES) + """),
+marked AS (
+  SELECT *, max(local_ts) OVER (ORDER BY file_mtime, file_path, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM classified),
+numbered AS (
+  SELECT strftime(local_ts, '%Y-%m-%d') || ' 00:00:00' AS window_start,
+    row_number() OVER (PARTITION BY date_trunc('day', local_ts) ORDER BY file_mtime, file_path, line_no) AS pv
+  FROM marked WHERE local_ts IS NOT NULL
+    AND NOT coalesce(wm >= date_trunc('day', local_ts) + INTERVAL 1 DAY - INTERVAL 1 MILLISECOND, false))
+SELECT window_start, pv FROM numbered WHERE pv % 2 = 0
+"""

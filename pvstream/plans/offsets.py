@@ -7,6 +7,9 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pvstream.functions.timefmt import floor_millis
+from pvstream.operators.asof import latest_up_to
+
 
 def partition_bounds(messages: DataFrame) -> DataFrame:
     """Per partition: the earliest retained offset and the log end (largest offset + 1)."""
@@ -28,9 +31,9 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     ``[earliest, end_offset]`` is unusable, so reading restarts at the earliest offset.
     """
     bounds = partition_bounds(messages)
-    groups = commits.select(F.collect_set("group_id").alias("_groups"))
-    # Every group for every partition: the set of group ids is one small scalar value.
-    pairs = bounds.withColumn("group_id", F.explode(groups.scalar()))
+    # Every group for every partition: the bounds are one small value, as a topic has few partitions.
+    parts = bounds.select(F.collect_list(F.struct(*bounds.columns)).alias("_parts"))
+    pairs = commits.select("group_id").distinct().withColumn("_part", F.explode(parts.scalar())).select("group_id", "_part.*")
     joined = pairs.join(latest_commits(commits), on=["group_id", "partition"], how="left")
     committed = F.col("committed_offset")
     status = (
@@ -42,6 +45,41 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     return joined.select("group_id", "partition", "committed_offset", "end_offset", lag.alias("lag"), status.alias("status"))
 
 
+def backlog_history(commits: DataFrame, messages: DataFrame, *, blocks: int | None = None) -> DataFrame:
+    """For every distinct commit, how many records and milliseconds its group was behind.
+
+    ``log_end`` follows the last record that had arrived by ``committed_at`` (null before the first).
+    Records are counted from the committed offset, or from the earliest one retained,
+    since expired records can't be.  ``behind_ms`` is the age of the next record to read, 0 if
+    that had not arrived yet.
+    """
+    place = ["topic", "partition"]
+    distinct = commits.select("group_id", *place, "committed_at", "committed_offset").distinct()
+    arrived = latest_up_to(
+        distinct.withColumn("at", F.col("committed_at")),
+        messages.select(*place, F.col("timestamp").alias("at"), (F.col("offset") + 1).alias("log_end")),
+        place, "at", "log_end", blocks=blocks,
+    )
+    earliest = messages.groupBy(*place).agg(F.min("offset").alias("_earliest"))
+    started = arrived.join(F.broadcast(earliest), place, "left").withColumn("_start", F.greatest("committed_offset", "_earliest"))
+    # With offsets negated, the next record is the latest one up to the start.
+    following = latest_up_to(
+        started.withColumn("at", -F.col("_start")),
+        messages.select(*place, (-F.col("offset")).alias("at"), F.struct((-F.col("offset")).alias("o"), (-F.unix_micros("timestamp")).alias("t")).alias("_next")),
+        place, "at", "_next", blocks=blocks,
+    )
+    waited = F.unix_micros("committed_at") + F.col("_next.t")
+    return following.select(
+        "group_id",
+        *place,
+        "committed_at",
+        "committed_offset",
+        "log_end",
+        F.greatest(F.coalesce(F.col("log_end") - F.col("_start"), F.lit(0)), F.lit(0)).alias("backlog"),
+        F.greatest(F.coalesce(floor_millis(waited), F.lit(0)), F.lit(0)).alias("behind_ms"),
+    )
+
+
 def resume_positions(commits: DataFrame, messages: DataFrame, group: str) -> DataFrame:
     """Per partition: where ``group`` resumes; its last commit if usable, else the earliest offset."""
     bounds = partition_bounds(messages)
@@ -109,3 +147,18 @@ s AS (SELECT b."partition", CASE WHEN c.committed_offset BETWEEN b.earliest AND
 SELECT m."partition", m."offset", m."timestamp", m.value
 FROM pv_messages m JOIN s ON m."partition" = s."partition" WHERE m."offset" >= s.start_offset
 """
+
+BACKLOG_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed_at, committed_offset FROM group_offsets),
+b AS (SELECT topic, "partition", min("offset") AS earliest FROM pv_messages GROUP BY ALL),
+e AS (SELECT c.*, greatest(c.committed_offset, b.earliest) AS start,
+        (SELECT max(m."offset") + 1 FROM pv_messages m
+         WHERE m.topic = c.topic AND m."partition" = c."partition" AND m."timestamp" <= c.committed_at) AS log_end
+      FROM c LEFT JOIN b USING (topic, "partition")),
+n AS (SELECT e.*, (SELECT min(m."offset") FROM pv_messages m
+         WHERE m.topic = e.topic AND m."partition" = e."partition" AND m."offset" >= e.start) AS next_offset FROM e)
+SELECT DISTINCT n.group_id, n.topic, n."partition", n.committed_at, n.committed_offset, n.log_end,
+  greatest(coalesce(n.log_end - n.start, 0), 0) AS backlog,
+  greatest(coalesce((epoch_us(n.committed_at) - epoch_us(m."timestamp")) // 1000, 0), 0) AS behind_ms
+FROM n LEFT JOIN pv_messages m ON m.topic = n.topic AND m."partition" = n."partition" AND m."offset" = n.next_offset
+"""

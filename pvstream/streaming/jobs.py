@@ -270,7 +270,7 @@ def land_raw_stream(source: DataFrame, path: str, checkpoint: str, trigger: dict
     return source.sparkSession.read.schema(source.schema).parquet(path)
 
 
-def _clean_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each ``(file_path, line_no)`` of a stream once, without a byte-order mark or carriage return.
 
     Spark's state store remembers the lines read, so a line listed again in a later micro-batch is dropped as well.
@@ -291,14 +291,14 @@ def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the second feed's lines in a raw append-only table, each line once."""
     folder = run_folder(spark, "file-ingest")
     lines = read_line_table_stream(spark, table_stream_path(tables_dir, "pv_file_lines"))
-    return land_raw_stream(_clean_lines(lines), f"{folder}/raw", f"{folder}/checkpoint")
+    return land_raw_stream(distinct_lines(lines), f"{folder}/raw", f"{folder}/checkpoint")
 
 
 def replay_lines(spark: SparkSession, lines: DataFrame, folder: str, *, every: int = DEFAULTS.every, lag: str = DEFAULTS.lag) -> DataFrame:
     """The daily running-total job over a stream of landed lines."""
     outputs = StreamOutputs(firings=True, quarantine=True)
     return _firings(
-        daily_totals_stream(spark, _clean_lines(lines), folder, outputs, every=every, lag=lag, order=FILE_ORDER, ident=FILE_KEY, columns=LINE_SCHEMA)
+        daily_totals_stream(spark, distinct_lines(lines), folder, outputs, every=every, lag=lag, order=FILE_ORDER, ident=FILE_KEY, columns=LINE_SCHEMA)
     )
 
 

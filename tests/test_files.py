@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pvstream.config import FILE_KEY, FILE_ORDER
 from pvstream.sources.files import LINE_SCHEMA, landed_lines, read_landed_file_stream, read_landed_files, read_line_table_stream
-from pvstream.streaming.jobs import daily_totals_stream, file_replay_daily_pv, ingest_line_table, replay_lines
+from pvstream.streaming.aggregates import counted
+from pvstream.streaming.jobs import distinct_lines, daily_totals_stream, land_raw_stream, replay_lines
 from pvstream.streaming.processor import StreamOutputs
 from tests.rows import payload
 
@@ -40,7 +41,7 @@ def test_lines_are_numbered_and_cleaned(spark, scratch):
         ("dt=2020-12-24/b.jsonl-copy", 3, payload("2020-12-24 13:00:00.000")),
     ]
     # The copy counts again: 6 valid lines in one day, fired at 2, 4 and 6.
-    fired = file_replay_daily_pv(spark, scratch, os.path.join(scratch + "-job"), max_files_per_trigger=1)
+    fired = replay_lines(spark, read_landed_file_stream(spark, scratch, max_files_per_trigger=1), scratch + "-job")
     assert sorted(r["pv"] for r in fired.collect()) == [2, 4, 6]
 
 
@@ -52,14 +53,14 @@ def test_file_stream_reads_each_file_once(spark, scratch):
     def run():
         lines = read_landed_file_stream(spark, landing, max_files_per_trigger=1)
         return daily_totals_stream(
-            spark, lines, folder, StreamOutputs(firings=True, totals=True), order=FILE_ORDER, ident=FILE_KEY, prepare=landed_lines
+            spark, lines, folder, StreamOutputs(firings=True, live={"pv": counted()}), order=FILE_ORDER, ident=FILE_KEY, columns=LINE_SCHEMA
         )
 
     first = run()
-    assert [(r["window_start"], r["pv"]) for r in first.latest_totals().collect()] == [("2020-12-24 00:00:00", 1)]
+    assert [(r["window_start"], r["pv"]) for r in first.live().collect()] == [("2020-12-24 00:00:00", 1)]
     _write(landing, "b.jsonl", payload("2020-12-24 11:00:00.000") + "\n", 1_000_010)
     second = run()
-    assert [(r["window_start"], r["pv"]) for r in second.latest_totals().collect()] == [("2020-12-24 00:00:00", 2)]
+    assert [(r["window_start"], r["pv"]) for r in second.live().collect()] == [("2020-12-24 00:00:00", 2)]
     assert [(r["window_start"], r["pv"]) for r in second.result("firings").collect()] == [("2020-12-24 00:00:00", 2)]
 
 
@@ -71,11 +72,13 @@ def test_line_table_is_streamed_without_its_files(spark, scratch):
 
     def ingest():
         source = read_line_table_stream(spark, table, max_files_per_trigger=1)
-        return ingest_line_table(source, os.path.join(scratch, "raw"), os.path.join(scratch, "checkpoint"))
+        return land_raw_stream(distinct_lines(source), os.path.join(scratch, "raw"), os.path.join(scratch, "checkpoint"))
 
     spark.createDataFrame([lines[0], lines[0], lines[1]], LINE_SCHEMA).coalesce(1).write.parquet(table)
     assert ingest().count() == 2
     spark.createDataFrame([lines[1], lines[2]], LINE_SCHEMA).coalesce(1).write.mode("append").parquet(table)
     assert sorted(map(tuple, ingest().collect())) == [(path, time, k, value[:-1]) for path, time, k, value in lines]
-    fired = replay_lines(spark, read_line_table_stream(spark, table), os.path.join(scratch, "job"))
-    assert [r["pv"] for r in fired.collect()] == [2]
+    # The line that comes again in a later micro-batch counts once.
+    for most in (1, 10):
+        source = read_line_table_stream(spark, table, max_files_per_trigger=most)
+        assert [r["pv"] for r in replay_lines(spark, source, os.path.join(scratch, f"job-{most}")).collect()] == [2]
