@@ -56,11 +56,35 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def seeded_sample(rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
-    """Up to about ``most`` rows of each ``group``, picked by a seeded hash of ``key``; a small group stays whole."""
+def seeded_sample(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """Up to about ``most`` rows of each ``group``, picked by a seeded hash of all their columns; a small group stays whole.
+
+    Every task gets the share of each group, which is less than the sample, so there may be as many groups as
+    the caller can hold the sample of.
+    """
     share = rows.groupBy(group).agg((F.lit(float(most)) / F.count(F.lit(1))).alias("_share"))
-    drawn = F.pmod(F.xxhash64(F.col(key), F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(F.broadcast(share.limit(10_000)), group).where(drawn < F.col("_share")).drop("_share")
+    drawn = F.pmod(F.xxhash64(F.lit(11), *rows.columns), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(F.broadcast(share), group).where(drawn < F.col("_share")).drop("_share")
+
+
+#: Bits of the filter in ``possibly_among``, 16 MB in all.
+FILTER_BITS = 1 << 27
+
+
+def possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` occurs in ``ids``, and a few others, found without moving the rows.
+
+    The ids are hashed into a bitmap of fixed size that every task gets.  The fuller it
+    is, the more other rows pass, so an exact join has to follow.
+    """
+
+    def spot(id_col: str) -> Column:
+        return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS)) + 1
+
+    bits = ids.select(spot("id").alias("_spot")).groupBy(F.bitmap_bucket_number("_spot").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_spot")).alias("_bits"))
+    placed = rows.withColumn("_part", F.bitmap_bucket_number(spot("id"))).withColumn("_at", F.bitmap_bit_position(spot("id")))
+    is_set = F.expr("shiftright(CAST(conv(hex(substring(_bits, CAST(_at DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(_at % 8 AS INT)) & 1 = 1")
+    return placed.join(F.broadcast(bits), "_part").where(is_set).select(*rows.columns)
 
 
 def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

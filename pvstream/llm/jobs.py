@@ -65,8 +65,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The toxicity model that the labelled ``documents`` outside fold 0 give."""
-    labels = read(spark, tables_dir, "labels").where(fold(F.col("doc_id")) != 0).select("doc_id", "toxic")
-    return train_toxicity(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = read(spark, tables_dir, "labels").where(fold(F.col("doc_id")) != 0)
+    return train_toxicity(read(spark, tables_dir, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

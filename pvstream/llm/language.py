@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,9 @@ BYTE_DIMS = 8
 #: Labelled documents of each language that the network is trained on at most, and windows of each.
 SAMPLE, SAMPLE_WINDOWS = 1500, 4
 
-has_letter = re.compile(r"[^\W\d_]").search
+def has_letter(text: str) -> bool:
+    """Whether a character of the text is a letter in Unicode's sense, which ``²``, ``½`` and ``Ⅷ`` are not."""
+    return any(map(str.isalpha, text))
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +141,7 @@ def train_language(labelled: DataFrame, *, text_col: str = "text", lang_col: str
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("lang"), pa.array(some, pa.binary())], ["key", "lang", "windows"])
 
     key_type = dict(labelled.dtypes)["key"]
-    sample = seeded_sample(labelled, "key", "lang", SAMPLE).mapInArrow(run, f"key {key_type}, lang string, windows binary")
+    sample = seeded_sample(labelled, "lang", SAMPLE).mapInArrow(run, f"key {key_type}, lang string, windows binary")
     rows = sorted(sample.collect(), key=lambda r: (r["key"] is None, r["key"], r["windows"]))
     languages = sorted({r["lang"] for r in rows})
     network = ByteNetwork.new(languages or ["und"])
@@ -170,7 +171,7 @@ def identify_language(docs: DataFrame, network: ByteNetwork, *, text_col: str =
                 sums = np.stack([np.bincount(owner, c, len(part)) for c in chances.T], axis=1)
                 means = sums / sums.sum(axis=1, keepdims=True)
                 for text, mean in zip(part, means, strict=True):
-                    known = has_letter(text.decode("utf-8", "replace")) is not None
+                    known = has_letter(text.decode("utf-8", "replace"))
                     names.append(network.languages[mean.argmax()] if known else "und")
                     scores.append(float(min(1.0, mean.max())) if known else 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])

@@ -18,6 +18,7 @@ from pvstream.llm.common import (
     local_components,
     lower_words,
     merged_copies,
+    possibly_among,
     saved,
     texts_of,
 )
@@ -263,9 +264,13 @@ def ngram_jaccard_join(docs: DataFrame, *, n: int = 5, percent: int = 80, id_col
     members = (
         heads.where("id = head").select("id", "copies").distinct().join(gathered, "id").select("id", "copies", "component")
     )
-    cells = block_pairs(saved(members, "ngram-members"), "component", BLOCK)
+    members = saved(members, "ngram-members")
+    # A set that is alone in its gathering, with no other than exact copies, has nothing to be compared with.
+    several = members.groupBy("component").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1").select("component")
+    cells = saved(block_pairs(members.join(several, "component"), "component", BLOCK), "ngram-cells")
     found = saved(
-        known.join(cells.hint("merge"), "id")
+        possibly_among(known, cells.select("id"))
+        .join(cells.hint("merge"), "id")
         .select("cell", "i", "j", "block", "id", "copies", "text")
         .groupBy("cell", "i", "j")
         .applyInArrow(_join_cell(n, percent), "id long, near long, links long"),

@@ -136,7 +136,7 @@ def train_tagger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
             )
 
     docs = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"), F.lit(1).alias("all"))
-    windows = seeded_sample(docs, "key", "all", SAMPLE).mapInArrow(run, "labelled boolean, classes binary, tags binary")
+    windows = seeded_sample(docs, "all", SAMPLE).mapInArrow(run, "labelled boolean, classes binary, tags binary")
     order = F.xxhash64("classes", "tags")
     rows = [
         r for labelled in (True, False) for r in windows.where(F.col("labelled") == labelled).orderBy(order, "tags").limit(TRAINED).collect()

@@ -71,16 +71,20 @@ def fit_ftrl(
     return ToxicityModel(places.astype(np.int32), final[places].astype(np.float32), float(final[-1]))
 
 
-def train_toxicity(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id") -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, *, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id"
+) -> ToxicityModel:
     """Fit on up to about ``SAMPLE`` documents of each class; the intercept is then set for their true shares.
 
-    Rows without a label of 0 or 1 are ignored.  With a single class in the data
+    ``labels`` names documents of ``docs`` by ``key_col``.  The sample is drawn from the labels
+    alone, so that only its texts are read in full and no text is moved.  Labels other than 0 and 1 are ignored.  With a single class in the data
     every text scores that class's share.
     """
-    labelled = labelled.select(
-        F.col(key_col).alias("key"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")
-    ).where("label in (0, 1)")
-    shares = dict(labelled.groupBy("label").count().collect())
+    labels = labels.select(F.col(key_col).alias("key"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    shares = dict(labels.groupBy("label").count().collect())
+    # At most about twice SAMPLE ids.
+    chosen = F.broadcast(seeded_sample(labels, "label", SAMPLE))
+    labelled = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).join(chosen, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +92,7 @@ def train_toxicity(labelled: DataFrame, *, text_col: str = "text", label_col: st
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(found, pa.binary())], ["key", "label", "places"])
 
     key_type = dict(labelled.dtypes)["key"]
-    sample = seeded_sample(labelled, "key", "label", SAMPLE).mapInArrow(run, f"key {key_type}, label int, places binary")
+    sample = labelled.mapInArrow(run, f"key {key_type}, label int, places binary")
     rows = sorted(sample.collect(), key=lambda r: (r["key"] is None, r["key"], r["places"]))
     if len(shares) < 2:
         none = np.empty(0)

@@ -8,11 +8,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pvstream.llm.class_lm import score_texts, train_class_model
+from pvstream.llm.common import possibly_among, seeded_sample
 from pvstream.llm.components import connected_components
 from pvstream.llm.embedding_dedup import embedding_near_duplicates
-from pvstream.llm.language import identify_language, train_language
+from pvstream.llm.language import has_letter, identify_language, train_language
 from pvstream.llm.mixing import mix_sources, mixed_documents
 from pvstream.llm.ngram_join import ngram_jaccard_join
 from pvstream.llm.personal_data import find_personal_data, redact_personal_data, train_tagger
@@ -117,11 +119,11 @@ def test_toxicity_on_held_out_texts(spark, odd, empty):
         return " ".join([f"w{(k * 7 + j) % 90}" for j in range(30)] + (["vile", "rotten"] if k % 3 == 0 else []))
 
     table = _documents(spark, [(k, text(k), "a", int(k % 3 == 0)) for k in range(400)])
-    model = train_toxicity(table.where("doc_id < 300"))
+    model = train_toxicity(table, table.where("doc_id < 300"))
     scored = score_toxicity(table.where("doc_id >= 300"), model)
     assert scored.where("(score >= 0.5) = (toxic = 1)").count() >= 95
-    assert score_toxicity(odd, train_toxicity(odd)).where("score between 0 and 1").count() == 11
-    assert score_toxicity(empty, train_toxicity(empty)).count() == 0
+    assert score_toxicity(odd, train_toxicity(odd, odd)).where("score between 0 and 1").count() == 11
+    assert score_toxicity(empty, train_toxicity(empty, empty)).count() == 0
 
 
 def test_language_of_odd_texts(odd, empty):
@@ -199,3 +201,22 @@ def test_tokens_survive_packing_and_files(spark, odd, empty, scratch):
     write_token_files(empty, f"{scratch}/none", vocabulary)
     assert read_token_files(spark, f"{scratch}/none").count() == 0
     assert best_fit_pack(token_pieces(empty, vocabulary)).count() == 0
+
+
+def test_sample_keeps_every_group_and_tells_repeated_ids_apart(spark):
+    rows = spark.range(24_000).selectExpr("CAST(null AS LONG) AS id", "CAST(id AS STRING) AS text", "id % 12000 AS lang")
+    assert seeded_sample(rows, "lang", 5).count() == 24_000
+    drawn = seeded_sample(rows.withColumn("lang", F.lit(1)), "lang", 1000).count()
+    assert 850 < drawn < 1150
+
+
+def test_rows_that_may_be_among_ids(spark):
+    rows, ids = spark.range(20_000).withColumn("text", F.lit("t")), spark.range(0, 40_000, 50)
+    found = {r["id"] for r in possibly_among(rows, ids).collect()}
+    assert set(range(0, 20_000, 50)) <= found and len(found) < 410
+    assert possibly_among(rows, ids.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("text, known", [("²½①Ⅷ 12", False), ("", False), ("1 é", True), ("語", True)])
+def test_letters(text, known):
+    assert has_letter(text) == known
