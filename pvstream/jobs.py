@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvstream.config import DEFAULTS
+from pvstream.config import DEFAULTS, TOPIC_KEY
 from pvstream.operators.decode import decode_events as decode
 from pvstream.operators.decode import valid_events
 from pvstream.operators.windows import HOUR, assign_window
@@ -47,13 +47,13 @@ def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every bad message with its reason to a quarantine table and return that table.
 
-    The valid events, each with its ``ts``, go to the ``events`` table beside it.
+    The messages are decoded once into a table with a partition for each verdict, so
+    the valid events, each with its ``ts``, lie beside the bad ones.
     """
-    folder = run_folder(spark, "quarantine")
-    messages = _messages(spark, tables_dir)
-    valid_events(decode(messages)).drop("reason").write.parquet(f"{folder}/events")
-    E.quarantined(messages).write.parquet(f"{folder}/bad")
-    return spark.read.parquet(f"{folder}/bad")
+    path = f"{run_folder(spark, 'quarantine')}/messages"
+    judged = decode(_messages(spark, tables_dir)).withColumn("valid", F.col("ts").isNotNull())
+    judged.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).where("NOT valid").select(*TOPIC_KEY, "value", "reason")
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
