@@ -16,9 +16,10 @@ from pvstream.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below one half."""
-    scored = score_toxicity(docs.withColumn("_text", F.col("text")), toxicity_model(spark, sf_dir), text_col="_text", score_col="_toxicity")
-    return scored.where("_toxicity < 0.5").select(*docs.columns)
+    """Documents whose toxicity score stays below one half; null and empty texts get a usual one and stay."""
+    score = "toxicity_of_" + max(docs.columns, key=len)
+    scored = score_toxicity(docs, toxicity_model(spark, sf_dir), score_col=score)
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with personal data replaced by its kind, and their length set anew."""
+    """All documents with personal data replaced by its kind, and ``n_chars``, if there is one, set anew."""
     redacted = redact_personal_data(docs, train_tagger(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
