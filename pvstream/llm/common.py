@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,19 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that less is held at a time."""
+    """The same rows in smaller batches, so that less is held at a time.
+
+    After the last one, freed memory goes back to the system, as Spark keeps the
+    idle Python processes of earlier stages beside the busy ones.
+    """
     for batch in batches:
         for k in range(0, max(1, batch.num_rows), rows):
             yield batch.slice(k, rows)
+        del batch
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def words_of(text: bytes) -> list[bytes]:

@@ -20,6 +20,7 @@ from pvstream.llm.common import (
     merged_copies,
     possibly_among,
     saved,
+    slices,
     texts_of,
 )
 from pvstream.llm.components import connected_components
@@ -164,7 +165,7 @@ def _sketch(n: int, percent: int):
     masks = random.integers(0, 1 << 32, bands * BAND_ROWS, np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 10_000):
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             seen: dict[bytes, int] = {}
             sizes, digests, keys, owners = [], [], [], []

@@ -107,11 +107,11 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+        words, end = encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             rows, piece, start, ids = [], [], [], []
             for row, text in enumerate(texts_of(batch)):
-                tokens = encode(text.decode("utf-8", "replace")) + end
+                tokens = words.encode(text.decode("utf-8", "replace")) + end
                 cut = [0, *range(len(tokens) % (4 * capacity) or 4 * capacity, len(tokens) + 1, 4 * capacity)]
                 rows += [row] * (len(cut) - 1)
                 piece += range(len(cut) - 1)
@@ -127,6 +127,7 @@ def token_pieces(
                 ],
                 ["doc_id", "piece", "start", "length", "ids"],
             )
+        words.rest()
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")

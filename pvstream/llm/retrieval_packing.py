@@ -111,7 +111,7 @@ def retrieval_pack(
         raise ValueError(f"capacity must be a power of two, not {capacity}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+        words, end = encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         base, names, texts, tokens = TaskContext.get().partitionId() << 40, [], [], 0
 
         def packed() -> pa.RecordBatch:
@@ -131,12 +131,13 @@ def retrieval_pack(
         for batch in slices(batches, 256):
             for name, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch), strict=True):
                 names.append(name)
-                texts.append(encode(text.decode("utf-8", "replace")) + end)
+                texts.append(words.encode(text.decode("utf-8", "replace")) + end)
                 tokens += len(texts[-1]) // 4
                 if tokens >= SHARD_TOKENS or len(texts) == SHARD_DOCS:
                     yield packed()
         if texts:
             yield packed()
+        words.rest()
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(run, PIECES)

@@ -29,10 +29,10 @@ def write_token_files(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+        words, end = encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         file, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            rows = [encode(t.decode("utf-8", "replace")) + end for t in texts_of(batch)]
+            rows = [words.encode(t.decode("utf-8", "replace")) + end for t in texts_of(batch)]
             sizes = np.array([len(r) // 4 for r in rows], np.int64)
             ends = np.cumsum(sizes)
             ids = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(rows))])
@@ -47,6 +47,7 @@ def write_token_files(
                 ["doc_id", "file", "before", "n_tokens", "ids"],
             )
             before += int(sizes.sum())
+        words.rest()
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     (

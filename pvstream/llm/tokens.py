@@ -14,8 +14,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 SPACE = "\t-\r \x85\xa0  -     　"
 #: Word endings that form tokens of their own, whatever word stands before them.
 MARKS = frozenset(".,;:!?")
-#: Words whose ids a process keeps at most; half of them stay when it starts anew.
-KEPT_WORDS = 500_000
+#: Words whose ids a process keeps at most, and the first ones, mostly common, that it keeps between tasks.
+KEPT_WORDS, COMMON_WORDS = 500_000, 250_000
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -94,10 +94,14 @@ class TokenEncoder:
             self.known = dict(self.first)
             new = set(words).difference(self.known)
         self._learn(new)
-        if not self.first and len(self.known) > KEPT_WORDS // 2:
+        if not self.first and len(self.known) > COMMON_WORDS:
             self.first = dict(self.known)
         return self._whole(first) + b"".join(map(self.known.__getitem__, words))
 
+    def rest(self) -> None:
+        """Forget all but the common words; called at the end of a task, as idle processes keep their memory."""
+        self.known = dict(self.first or self.known)
+
     def _uncut(self, text: str, new: set[str]) -> bool:
         """Whether a text must be encoded whole; words that a known text held never force that."""
         return "" in new or any(map(self.starts_with_space, new)) or any(s in text for s in self.special)
