@@ -36,7 +36,7 @@ def odd(spark):
         (1, LONG, "a", 0), (2, LONG, "b", 0), (3, LONG + " more", "a", 1), (4, "short text", None, None), (5, None, "a", 0),
         (6, "", "b", 1), (7, "short text", "b", 0), (7, "short text", "b", 0), (None, LONG, "a", 0), (9, LONG * 60, "a", 0),
         (10, "reach me at a.b@mail.example.com or +1 (017) 555-7713", "b", 1),
-    ]
+    ]
     return _documents(spark, rows).cache()
 
 
