@@ -59,7 +59,7 @@ def backlog_history(commits: DataFrame, messages: DataFrame, *, blocks: int | No
         distinct.withColumn("at", F.col("committed_at")),
         messages.select(*place, F.col("timestamp").alias("at"), (F.col("offset") + 1).alias("log_end")),
         place, "at", "log_end", blocks=blocks,
-    )
+    )
     earliest = messages.groupBy(*place).agg(F.min("offset").alias("_earliest"))
     started = arrived.join(F.broadcast(earliest), place, "left").withColumn("_start", F.greatest("committed_offset", "_earliest"))
     # With offsets negated, the next record is the latest one up to the start.
@@ -67,7 +67,7 @@ def backlog_history(commits: DataFrame, messages: DataFrame, *, blocks: int | No
         started.withColumn("at", -F.col("_start")),
         messages.select(*place, (-F.col("offset")).alias("at"), F.struct((-F.col("offset")).alias("o"), (-F.unix_micros("timestamp")).alias("t")).alias("_next")),
         place, "at", "_next", blocks=blocks,
-    )
+    )
     waited = F.unix_micros("committed_at") + F.col("_next.t")
     return following.select(
         "group_id",

@@ -22,7 +22,7 @@ def test_backlog_with_ties_expired_offsets_and_empty_partitions(spark):
     cases = [  # partition, committed offset, seconds, log end, backlog, behind in ms
         (0, 10, 5, 13, 3, 5000), (0, 11, 5, 13, 2, 0), (0, 4, 9.5, 14, 4, 9500), (0, 14, 20, 14, 0, 0), (0, 99, 20, 14, 0, 0),
         (0, 10, -1, None, 0, 0), (0, 13, 6, 13, 0, 0), (1, 3, 50, None, 0, 0), (2, 7, 5, None, 0, 0),
-    ]
+    ]
     rows = [("g", "pv", p, o, _at(s), note) for p, o, s, *_ in cases for note in ("", None)]
     commits = spark.createDataFrame(rows, "group_id string, topic string, partition int, committed_offset long, committed_at timestamp, metadata string")
     expected = sorted((p, o, s * 1000, end or -1, n, ms) for p, o, s, end, n, ms in cases)

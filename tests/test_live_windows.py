@@ -58,7 +58,7 @@ def test_window_logic_gives_the_batch_result_after_a_restart(spark, scratch, cut
     expected = accepted.groupBy(E.window_label(F.col("wstart_us")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct("session_id").alias("sessions"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count_distinct("name").alias("names"), F.sum(F.length("name")).alias("letters"), F.max("offset").alias("last_offset"),
-    )
+    )
     assert _rows(live, *live.columns) == _rows(expected, *live.columns)
     assert [r[2] for r in _rows(live, *live.columns)] == [3, 4]
 

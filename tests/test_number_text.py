@@ -38,7 +38,7 @@ def test_a_numeric_time_is_judged_by_its_own_text(spark):
     found = decode_events(spark.createDataFrame([(t,) for t in texts], "value string")).select("event_time", "reason").collect()
     assert [tuple(r) for r in found] == [
         ("12345678.90", "unparseable_event_time"), ("1234567.9", "short_event_time"), ("1e5", "short_event_time"),
-    ]
+    ]
 
 
 def test_random_numbers_keep_their_text(spark):
