@@ -17,7 +17,7 @@ from pvstream.llm.embedding_dedup import embedding_near_duplicates
 from pvstream.llm.language import has_letter, identify_language, train_language
 from pvstream.llm.mixing import mix_sources, mixed_documents
 from pvstream.llm.ngram_join import ngram_jaccard_join
-from pvstream.llm.personal_data import find_personal_data, redact_personal_data, train_tagger
+from pvstream.llm.personal_data import KINDS, find_personal_data, luhn, redact_personal_data, rewritten, train_tagger
 from pvstream.llm.quality import adaptive_quality
 from pvstream.llm.toxicity import score_toxicity, train_toxicity
 
@@ -175,6 +175,37 @@ def test_personal_data_is_found_and_redacted(odd, empty):
     assert find_personal_data(empty, train_tagger(empty)).count() == 0
 
 
+def test_tagger_finds_forms_that_the_patterns_miss(spark):
+    """All addresses and numbers are made up for the test."""
+    draw = np.random.default_rng(3)
+
+    def digits(n):
+        return "".join(map(str, draw.integers(0, 10, n)))
+
+    def made(kind):
+        name = "".join(chr(97 + k) for k in draw.integers(0, 26, 6))
+        card = next(c for c in iter(lambda: digits(16), "") if luhn(c))
+        return (f"{name}@mail.{name[::-1]}.com", ".".join(map(str, draw.integers(0, 256, 4))), " ".join(card[k : k + 4] for k in range(0, 16, 4)), f"+1 ({digits(3)}) {digits(3)}-{digits(4)}")[kind]
+
+    def around(span):
+        words = [LONG.split()[k].rstrip("0123456789") + "abcdefgh"[k % 8] for k in draw.integers(0, 400, 30)]
+        return " ".join(words[:15]), f"{' '.join(words[:15])} {span} {' '.join(words[15:])} on 12 May 2026."
+
+    texts = [(k, around(made(k % 4))[1]) for k in range(600)] + [(k, around("nothing")[1]) for k in range(600, 900)]
+    tagger = train_tagger(spark.createDataFrame(texts, "doc_id long, text string"))
+    held, expected = [], {}
+    for k in range(80):
+        new = rewritten(k % 4, made(k % 4), draw)
+        before, text = around(new)
+        held.append((k, text))
+        expected[k] = f"{KINDS[k % 4]}:{len(before) + 1}:{len(before) + 1 + len(new)}"
+    held += [(k, around("nothing")[1]) for k in range(80, 160)]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(held, "doc_id long, text string"), tagger).collect()}
+    missed = [(expected[k], found[k], held[k][1]) for k in expected if expected[k] not in found[k].split(",")]
+    assert len(missed) <= 8, "\n".join(f"{m[0]} {m[1]} {m[2][85:125]}" for m in missed)
+    assert not any(found[k] for k in range(80, 160))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens_survive_packing_and_files(spark, odd, empty, scratch):
     from pvstream.llm.packing import best_fit_pack, token_pieces
