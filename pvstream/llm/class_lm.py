@@ -12,17 +12,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pvstream.llm.common import lower_words, saved, texts_of
+from pvstream.llm.common import lower_words, saved, slices, texts_of
 
 #: Classes that words are assigned to.
 CLASSES = 64
 #: What the first classes are clustered from: the most frequent words, and groups of all others by their last two bytes.
 SINGLE_WORDS, ENDINGS = 1024, 512
 #: The most frequent words whose counts and classes every task holds; those of rarer words are joined.
-SHARED_WORDS = 50_000
+SHARED_WORDS = 100_000
 #: Occurrences of its own after which a word's neighbours count more than those of all words with its ending.
 ENDING_WEIGHT = 5
 #: Words that a task counts before it passes the counts on.
@@ -140,7 +140,11 @@ def _count_pairs(places: dict[bytes, int], item_of: np.ndarray):
 
 
 def _count_neighbours(places: dict[bytes, int], class_of: np.ndarray):
-    """How often each word stands before a word of each class (slots from 0) and after one (slots from ``CLASSES``)."""
+    """How often each word stands before a word of each class (slots from 0) and after one (slots from ``CLASSES``).
+
+    An occurrence of a word that is not shared gives one row for both of its
+    neighbours, with the slot ``2 * CLASSES + before * CLASSES + after``.
+    """
 
     def rows(words: pa.Array, slots: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([words, pa.array(slots, pa.int32()), pa.array(n, pa.int64())], ["word", "slot", "n"])
@@ -148,8 +152,9 @@ def _count_neighbours(places: dict[bytes, int], class_of: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         many, find = len(places), Places(places).__getitem__
         total = np.zeros((many + 1) * 2 * CLASSES, np.int32)
-        for batch in batches:
-            rare, slots = [], []
+        for batch in slices(batches):
+            numbers: dict[bytes, int] = {}
+            keys = []
             for text in texts_of(batch):
                 words = [END, *lower_words(text), END]
                 at = np.fromiter(map(find, words), np.int64, len(words))
@@ -157,10 +162,11 @@ def _count_neighbours(places: dict[bytes, int], class_of: np.ndarray):
                 np.add.at(total, shared[:-1] + classes[1:], 1)
                 np.add.at(total, shared[1:] + classes[:-1] + CLASSES, 1)
                 found = np.flatnonzero(at >= many)
-                rare += [words[k] for k in found.tolist()]
-                slots.append(np.stack([classes[found + 1], classes[found - 1] + CLASSES]))
-            if rare:
-                yield rows(pa.array(rare + rare, pa.binary()), np.concatenate(slots, 1).ravel(), np.ones(2 * len(rare), np.int64))
+                own = np.array([numbers.setdefault(words[k], len(numbers)) for k in found.tolist()], np.int64)
+                keys.append((own * CLASSES + classes[found - 1]) * CLASSES + classes[found + 1])
+            if numbers:
+                key, n = np.unique(np.concatenate(keys), return_counts=True)
+                yield rows(pa.array(numbers, pa.binary()).take(pa.array(key // CLASSES**2)), key % CLASSES**2 + 2 * CLASSES, n)
         shared_words, total = pa.array(places, pa.binary()), total.reshape(-1, 2 * CLASSES)[:many]
         for low in range(0, many, 4096):
             word, slot = np.nonzero(total[low : low + 4096])
@@ -179,7 +185,11 @@ def _choose_classes(gain: np.ndarray, usual: np.ndarray):
         for batch in batches:
             seen = batch.column("seen")
             slots, table = pc.list_flatten(seen), np.zeros((batch.num_rows, 2 * CLASSES))
-            table[pc.list_parent_indices(seen).to_numpy(), slots.field("slot").to_numpy()] = slots.field("n").to_numpy()
+            word, slot, times = pc.list_parent_indices(seen).to_numpy(), slots.field("slot").to_numpy(), slots.field("n").to_numpy()
+            both, one = slot >= 2 * CLASSES, slot < 2 * CLASSES
+            table[word[one], slot[one]] = times[one]
+            np.add.at(table, (word[both], slot[both] % CLASSES), times[both])
+            np.add.at(table, (word[both], slot[both] // CLASSES - 2 + CLASSES), times[both])
             n, best = table[:, CLASSES:].sum(1).astype(np.int64), (table @ gain + usual[[ending(w) for w in batch.column("word").to_pylist()]]).argmax(1)
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(best, pa.int32())], ["word", "n", "class"])
 
@@ -192,17 +202,17 @@ def _move_scores(moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.log10((moves + 5 * usual) / (moves.sum(1, keepdims=True) + 5)), np.log10(usual)
 
 
-def _classed_texts(docs: DataFrame, words: DataFrame, places: dict[bytes, int], known: np.ndarray, label: np.ndarray) -> DataFrame:
-    """Texts ``(id, text)`` as the classes of their words and the end, one byte each.
+def _classed_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Texts ``(id, text, learnt)`` as the classes of their words and the end, one byte each.
 
-    Returns ``id``, ``codes`` (for a word that is not shared ``CLASSES`` more than
+    Returns ``id``, ``learnt``, ``codes`` (for a word that is not shared ``CLASSES`` more than
     the class of its ending), ``classes`` of those words in turn (-1 if unseen),
     ``n_tokens``, ``n_known`` and ``counted``, the sum of log10 of the words'
     smoothed counts.
     """
-    many = len(places)
+    places, label, many = model.places, model.label, len(model.places)
     codes = np.append(label[:many], label[many:] + CLASSES).astype(np.uint8)
-    weights = np.append(np.log10(known + 0.5), np.zeros(ENDINGS))
+    weights = np.append(np.log10(model.known + 0.5), np.zeros(ENDINGS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, row, base = Places(places).__getitem__, 0, TaskContext.get().partitionId() << 40
@@ -219,21 +229,22 @@ def _classed_texts(docs: DataFrame, words: DataFrame, places: dict[bytes, int],
                 [
                     pa.array(np.arange(row, row + len(rest)) + base),
                     batch.column("id"),
+                    batch.column("learnt"),
                     pa.array(texts, pa.binary()),
                     pa.array(sizes, pa.int64()),
                     pa.array(sums, pa.float64()),
                     pa.array(rest, pa.list_(pa.binary())),
                 ],
-                ["row", "id", "codes", "n_tokens", "shared", "rare"],
+                ["row", "id", "learnt", "codes", "n_tokens", "shared", "rare"],
             )
             row += len(rest)
 
-    schema = f"row long, id {dict(docs.dtypes)['id']}, codes binary, n_tokens long, shared double, rare array<binary>"
+    schema = f"row long, id {dict(docs.dtypes)['id']}, learnt boolean, codes binary, n_tokens long, shared double, rare array<binary>"
     read = saved(docs.mapInArrow(run, schema), "classed-texts")
     # No word here is among the most frequent ones, so none gathers many rows.
     rare = (
         read.select("row", F.posexplode("rare").alias("pos", "word"))
-        .join(words, "word", "left")
+        .join(model.words, "word", "left")
         .groupBy("row")
         .agg(
             F.sort_array(F.collect_list(F.struct("pos", F.coalesce("class", F.lit(-1)).alias("class")))).getField("class").alias("classes"),
@@ -243,6 +254,7 @@ def _classed_texts(docs: DataFrame, words: DataFrame, places: dict[bytes, int],
     )
     return read.drop("rare").join(rare, "row", "left").select(
         "id",
+        "learnt",
         "codes",
         "classes",
         "n_tokens",
@@ -284,20 +296,8 @@ def _matrix(pairs: DataFrame, size: int) -> np.ndarray:
     return out.reshape(size, size)
 
 
-def train_class_model(docs: DataFrame, *, text_col: str = "text") -> ClassModel:
-    """Count the words of all ``docs``, cluster them, and estimate a smoothed class bigram model.
-
-    Words are runs of non-space bytes with A-Z lower-cased; each document ends
-    with one more token.  Null texts count as empty.  First classes come from
-    exchanging the most frequent words and groups of the others.  Every other
-    word, however rare, then takes the class that its own neighbours in all
-    ``docs`` make most likely; with few of them, those of words with the same
-    ending count too.  The driver holds the ``SHARED_WORDS`` most
-    frequent words and the bigrams of ``SINGLE_WORDS + ENDINGS`` items, whatever
-    the size of the corpus.
-    """
-    docs = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
-    texts = docs.select("text")
+def _cluster_words(texts: DataFrame) -> ClassModel:
+    """Count and cluster the words of ``texts``; ``move_score`` is still empty."""
     counts = saved(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     by_count = [F.length("word") > 0, F.desc("n"), "word"]
@@ -332,20 +332,36 @@ def train_class_model(docs: DataFrame, *, text_col: str = "text") -> ClassModel:
     np.add.at(weight, label[len(words) :], 0.5)
     class_size = np.log10(np.maximum(weight, 0.5))
 
-    codes = _classed_texts(docs, classed, places, known, label).select("codes", "classes")
-    move_score, _ = _move_scores(_matrix(codes.mapInArrow(_count_moves(int(label[0])), "pair long, n long"), CLASSES))
     word_score = np.log10(known + 0.5) - class_size[label[: len(words)]]
-    return ClassModel(classed, tokens, distinct, places, known, label, word_score, class_size, move_score)
+    return ClassModel(classed, tokens, distinct, places, known, label, word_score, class_size, np.zeros((CLASSES, CLASSES)))
 
 
-def score_texts(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The log10 probability of each whole text under ``model``.
+def _learn_moves(model: ClassModel, read: DataFrame) -> None:
+    """Set the chances of a class after another from classed texts."""
+    moves = read.select("codes", "classes").mapInArrow(_count_moves(int(model.label[0])), "pair long, n long")
+    model.move_score, _ = _move_scores(_matrix(moves, CLASSES))
 
-    Returns one row per input row: the id, ``n_tokens`` (words and the end),
-    ``n_known`` (those seen in training), ``base_score`` (the same text under
-    smoothed word counts alone), ``score`` and ``perplexity``.  Null and empty
-    texts consist of the end alone.  Other columns are ignored.
+
+def train_class_model(docs: DataFrame, *, text_col: str = "text") -> ClassModel:
+    """Count the words of all ``docs``, cluster them, and estimate a smoothed class bigram model.
+
+    Words are runs of non-space bytes with A-Z lower-cased; each document ends
+    with one more token.  Null texts count as empty.  First classes come from
+    exchanging the most frequent words and groups of the others.  Every other
+    word, however rare, then takes the class that its own neighbours in all
+    ``docs`` make most likely; with few of them, those of words with the same
+    ending count too.  The driver holds the ``SHARED_WORDS`` most
+    frequent words and the bigrams of ``SINGLE_WORDS + ENDINGS`` items, whatever
+    the size of the corpus.
     """
+    docs = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("learnt"))
+    model = _cluster_words(docs.select("text"))
+    _learn_moves(model, _classed_texts(docs, model))
+    return model
+
+
+def _scores(read: DataFrame, model: ClassModel, id_col: str) -> DataFrame:
+    """The scores of classed texts."""
     start, class_size, move_score = int(model.label[0]), model.class_size, model.move_score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,12 +370,10 @@ def score_texts(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id", t
             columns = [batch.column(c) for c in ("id", "n_tokens", "n_known", "counted")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.float64())], ["id", "n_tokens", "n_known", "counted", "moved"])
 
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    read = _classed_texts(docs, model.words, model.places, model.known, model.label)
-    read = read.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, n_tokens long, n_known long, counted double, moved double")
+    scored = read.mapInArrow(run, f"id {dict(read.dtypes)['id']}, n_tokens long, n_known long, counted double, moved double")
     whole = math.log10(model.tokens + 0.5 * (model.distinct + 1))
     score = F.col("counted") + F.col("moved")
-    return read.select(
+    return scored.select(
         F.col("id").alias(id_col),
         "n_tokens",
         "n_known",
@@ -367,3 +381,27 @@ def score_texts(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id", t
         score.alias("score"),
         F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def score_texts(docs: DataFrame, model: ClassModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The log10 probability of each whole text under ``model``.
+
+    Returns one row per input row: the id, ``n_tokens`` (words and the end),
+    ``n_known`` (those seen in training), ``base_score`` (the same text under
+    smoothed word counts alone), ``score`` and ``perplexity``.  Null and empty
+    texts consist of the end alone.  Other columns are ignored.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(False).alias("learnt"))
+    return _scores(_classed_texts(docs, model), model, id_col)
+
+
+def train_and_score(docs: DataFrame, learnt: Column, *, id_col: str = "doc_id", text_col: str = "text") -> tuple[ClassModel, DataFrame]:
+    """``train_class_model`` on the rows where ``learnt`` holds, and ``score_texts`` of all rows.
+
+    Equal to calling the two in turn, but words are turned into classes once.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    model = _cluster_words(docs.where("learnt").select("text"))
+    read = saved(_classed_texts(docs, model), "classes-of-texts")
+    _learn_moves(model, read.where("learnt"))
+    return model, _scores(read, model, id_col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvstream.llm.class_lm import score_texts, train_class_model
+from pvstream.llm.class_lm import train_and_score
 from pvstream.llm.common import fold, read, saved
 from pvstream.llm.embedding_dedup import embedding_near_duplicates
 from pvstream.llm.frames import fill_in_middle, sample_digests, store_frames
@@ -93,8 +93,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ``documents`` with their log10 probability under a class bigram model; fold 1 is held out from it."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    model = train_class_model(docs.where(fold(F.col("doc_id")) != 1))
-    return score_texts(docs, model).select(
+    model, scored = train_and_score(docs, fold(F.col("doc_id")) != 1)
+    return scored.select(
         "doc_id",
         (fold(F.col("doc_id")) == 1).alias("held_out"),
         "n_tokens",

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pvstream.llm.class_lm import score_texts, train_class_model
+from pvstream.llm.class_lm import score_texts, train_and_score, train_class_model
 from pvstream.llm.common import possibly_among, seeded_sample
 from pvstream.llm.components import connected_components
 from pvstream.llm.embedding_dedup import embedding_near_duplicates
@@ -162,6 +162,12 @@ def test_rare_words_take_their_class_from_their_neighbours(spark, monkeypatch):
     assert len(classes) == 217 and not kinds[0] & kinds[1]
     assert score_texts(table, model).where("n_known = n_tokens and score > base_score").count() == 300
 
+    # Training and scoring in one go gives what the two steps give, on texts that were held out too.
+    learnt = F.col("doc_id") < 200
+    in_turn = {r["doc_id"]: r for r in score_texts(table, train_class_model(table.where(learnt))).collect()}
+    for r in train_and_score(table, learnt)[1].collect():
+        assert r["n_known"] == in_turn[r["doc_id"]]["n_known"] and r["score"] == pytest.approx(in_turn[r["doc_id"]]["score"])
+
 
 def test_personal_data_is_found_and_redacted(odd, empty):
     tagger = train_tagger(odd)
