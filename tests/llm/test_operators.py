@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -22,6 +25,8 @@ from pvstream.llm.quality import adaptive_quality
 from pvstream.llm.toxicity import score_toxicity, train_toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, toxic int, score string, id string, size string, piece string"
+#: Lower-cases A-Z alone.
+LOWER = {65 + k: 97 + k for k in range(26)}
 LONG = " ".join(f"word{k}" for k in range(400))
 
 
@@ -146,6 +151,22 @@ def test_class_model_scores(spark, odd, empty):
     assert score_texts(empty, train_class_model(empty)).count() == 0
 
 
+def test_base_score_equals_plain_counts(spark, odd, monkeypatch):
+    monkeypatch.setattr("pvstream.llm.class_lm.SHARED_WORDS", 30)
+    texts = [(r["doc_id"], r["text"] or "") for r in odd.collect()] + [(20, "Never SEEN\u00a0before \x0bword1"), (21, "word1 word1")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    learnt = [re.findall(r"[^\x20\x09-\x0d]+", text.translate(LOWER)) + [None] for i, text in texts if i not in (20, 21)]
+    counts = Counter(token for tokens in learnt for token in tokens)
+    whole = counts.total() + 0.5 * (len(counts) + 1)
+    expected = []
+    for i, text in texts:
+        tokens = re.findall(r"[^\x20\x09-\x0d]+", text.translate(LOWER)) + [None]
+        expected.append((i or 0, len(tokens), sum(t in counts for t in tokens), pytest.approx(sum(math.log10((counts[t] + 0.5) / whole) for t in tokens))))
+    model, scored = train_and_score(table, F.coalesce(~F.col("doc_id").isin(20, 21), F.lit(True)))
+    found = [(r["doc_id"] or 0, r["n_tokens"], r["n_known"], r["base_score"]) for r in scored.collect()]
+    assert model.tokens == counts.total() and sorted(found) == sorted(expected, key=lambda e: e[:2])
+
+
 def test_rare_words_take_their_class_from_their_neighbours(spark, monkeypatch):
     # Made-up language: x words and y words take turns, and the ends of the rare ones tell nothing.
     monkeypatch.setattr("pvstream.llm.class_lm.SINGLE_WORDS", 20)
