@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pvstream.llm.class_lm import score_texts, train_and_score, train_class_model
 from pvstream.llm.common import possibly_among, seeded_sample
 from pvstream.llm.components import connected_components
+from pvstream.llm import embedding_dedup
 from pvstream.llm.embedding_dedup import embedding_near_duplicates
 from pvstream.llm.language import has_letter, identify_language, train_language
 from pvstream.llm.mixing import mix_sources, mixed_documents
@@ -85,6 +86,30 @@ def test_embedding_duplicates_equal_all_pairs(spark):
     assert embedding_near_duplicates(table.where("false")).count() == 0
 
 
+def test_embedding_duplicates_over_several_blocks(spark, monkeypatch):
+    """Vectors on an arc, whose steps lie closer to the threshold than their codes can tell."""
+    monkeypatch.setattr(embedding_dedup, "LEAST_BLOCK", 16)
+    monkeypatch.setattr(embedding_dedup, "STEP", 8)
+    step = math.acos(0.95)
+    angles = [k * step * (1 + (1e-9 if k % 3 else -1e-9)) for k in range(16)] + [k * step / 7.5 + 20 for k in range(60)]
+    vectors = [[math.cos(a), math.sin(a), 0.0] if k < 16 else [0.0, 3 * math.cos(a), 3 * math.sin(a)] for k, a in enumerate(angles)]
+    x = np.array(vectors)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = x @ x.T >= 0.95
+    reach = np.linalg.matrix_power(links.astype(float), len(x)) > 0
+    found = embedding_near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in found] == (links.sum(1) - 1).tolist()
+    assert [r["component_id"] for r in found] == reach.argmax(1).tolist()
+
+
+def test_vectors_are_sent_to_few_tiles(spark):
+    """Ten times as many vectors are not each repeated ten times as often."""
+    few, many = (embedding_dedup.block_count(rows, 128, 12) for rows in (60_000, 600_000))
+    assert few == many == 9
+    met = embedding_dedup.tiles(spark.range(500), 9)
+    assert met.count() == 9 * 500 and met.select("i", "j").distinct().count() == 45
+
+
 def test_mix(odd, empty):
     rows = mix_sources(odd).collect()
     assert len(rows) == 11 and all(r["taken"] <= 3 * r["size"] for r in rows)
