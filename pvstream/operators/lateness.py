@@ -99,9 +99,13 @@ def flag_late(
     at_instants: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``late`` to valid events that already carry their window start ``wcol``."""
-    closes = _small(window_close_arrivals(valid, order, window, (lag,), wcol=wcol, at_instants=at_instants), window)
+    return flag_after_close(valid, window_close_arrivals(valid, order, window, (lag,), wcol=wcol, at_instants=at_instants), order, window, wcol=wcol)
+
+
+def flag_after_close(valid: DataFrame, closes: DataFrame, order: Sequence[str], window: Tumbling = DAY, *, wcol: str = "wstart_us") -> DataFrame:
+    """Add ``late`` to valid events, given what ``window_close_arrivals`` found for one lag."""
     late = F.coalesce(F.col("_close0") < arrival(order), F.lit(False))
-    return valid.join(closes, on=wcol, how="left").withColumn("late", late).drop("_close0")
+    return valid.join(_small(closes, window), on=wcol, how="left").withColumn("late", late).drop("_close0")
 
 
 def late_counts_by_lag(

@@ -13,6 +13,10 @@ batch is kept as small state tables:
 * ``counts``: accepted events per open window;
 * ``ticks``: accepted events per open window and event-time tick (interval mode).
 
+The decoded events of the current micro-batch wait in files rather than in memory:
+each step reads only the columns it needs, and Spark splits the files between
+tasks, however large those of the source are.
+
 State holds counters, never events, and a window's rows are removed once the
 watermark closes it.  Distinct counts also need the texts already met; those stay
 in Spark's keyed state store, which ``with_first_texts`` adds to the stream.
@@ -24,6 +28,7 @@ in arrival order, as a topic replay or a time-ordered file landing provides.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import TextIO
@@ -36,7 +41,7 @@ from pvstream.config import DEFAULTS, MICROS_PER_MILLI, TOPIC_KEY, TOPIC_ORDER,
 from pvstream.functions.timefmt import local_text
 from pvstream.operators.decode import apply_bad_record_policy, bad_records, decode_events, valid_events
 from pvstream.operators.emission import firings_from_counts
-from pvstream.operators.lateness import flag_late
+from pvstream.operators.lateness import flag_after_close, window_close_arrivals
 from pvstream.operators.windows import DAY, Tumbling, assign_window, window_label
 from pvstream.sinks.console import print_lines, tuple_lines
 from pvstream.sinks.keyed import KeyedTable
@@ -137,11 +142,25 @@ class DailyTotalsProcessor:
     def __post_init__(self) -> None:
         if self.outputs.distinct and (self.keys or self.lag is None or self.policy == "epoch_zero"):
             raise ValueError("distinct texts are counted per window that closes, not by further keys or at epoch zero")
+        self._events = f"{self._path('batch', uuid.uuid4().hex[:12])}/events"
 
     # ----- state and result tables -------------------------------------------------
     def _path(self, kind: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{kind}/{name}"
 
+    def _decoded(self, batch: DataFrame) -> DataFrame:
+        """The decoded messages of a micro-batch, from files that take the place of this run's last batch.
+
+        They are written in one pass, so payloads are parsed once and the state store works through a batch once.
+        """
+        decoded = decode_events(batch, zone=self.zone)
+        if _FIRST in batch.columns:
+            # These rows are no messages, so no bad records either.
+            decoded = decoded.withColumn("reason", F.when(F.col(_FIRST).isNull(), F.col("reason")))
+        decoded = assign_window(apply_bad_record_policy(decoded, self.policy), self.window).withColumns(dict(self.keys))
+        decoded.write.mode("overwrite").parquet(self._events)
+        return self.spark.read.schema(decoded.schema).parquet(self._events)
+
     def _write(self, df: DataFrame, kind: str, name: str, batch_id: int) -> None:
         out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         (
@@ -232,16 +251,12 @@ class DailyTotalsProcessor:
     # ----- one micro-batch -----------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, out = self.spark, self.outputs
-        firsts = None
-        if _FIRST in batch.columns:
-            # The state store has to work through a batch once only.
-            batch = batch.persist()
-            firsts = batch.where(F.col(_FIRST).isNotNull()).select(f"{_FIRST}.*")
-            batch = batch.where(F.col(_FIRST).isNull()).drop(_FIRST)
+        decoded, firsts, closes = self._decoded(batch), None, None
+        if _FIRST in decoded.columns:
+            firsts = decoded.where(F.col(_FIRST).isNotNull()).select(f"{_FIRST}.*")
+            decoded = decoded.where(F.col(_FIRST).isNull()).drop(_FIRST)
 
         previous, prev_max_ms = self._previous_mark(batch_id)
-        decoded = apply_bad_record_policy(decode_events(batch, zone=self.zone), self.policy)
-        decoded = assign_window(decoded, self.window).withColumns(dict(self.keys)).persist()
         valid = valid_events(decoded)
         batch_max = valid.agg(F.max(F.unix_millis(F.col("ts")))).first()[0]
         new_max_ms = max((v for v in (prev_max_ms, batch_max) if v is not None), default=None)
@@ -255,8 +270,10 @@ class DailyTotalsProcessor:
             def closed_by(max_ms: int | None) -> Column:
                 return F.lit(False) if max_ms is None else F.lit(max_ms * MICROS_PER_MILLI - lag_us) >= closes_at_us
 
-            flagged = flag_late(valid, self.order, self.window, self.lag)
-            flagged = flagged.withColumn("late", F.col("late") | closed_by(prev_max_ms)).persist()
+            closes = window_close_arrivals(valid, self.order, self.window, (self.lag,)).persist()
+            closes.count()  # Spark then knows its size when it plans the joins.
+            flagged = flag_after_close(valid, closes, self.order, self.window)
+            flagged = flagged.withColumn("late", F.col("late") | closed_by(prev_max_ms))
             still_open = ~closed_by(new_max_ms)
         accepted = flagged.where(~F.col("late"))
         self._write_state(spark.createDataFrame([(new_max_ms,)], _STATE_SCHEMAS["mark"]), "mark", batch_id)
@@ -272,9 +289,8 @@ class DailyTotalsProcessor:
         if out.interval:
             self._interval_batch(accepted, batch_id, previous, still_open)
 
-        flagged.unpersist()
-        decoded.unpersist()
-        batch.unpersist()
+        if closes is not None:
+            closes.unpersist()
 
     def _count_batch(self, accepted: DataFrame, batch_id: int, previous: int | None, still_open: Column) -> None:
         """Add the batch to each window's count, and send out the totals at which the count trigger fires."""

@@ -114,6 +114,19 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     assert _rows(table, "window_start", "pv") == _rows(E.count_triggered(msgs), "window_start", "pv")
 
 
+def test_events_of_a_batch_are_not_held_in_memory(spark, scratch, monkeypatch):
+    """Steps read the columns they need from files, so a large source file is no large read for one task."""
+    held, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
+    msgs = messages(spark, [payload(t) for t in TIMES])
+    _land(msgs, scratch, [(0, 11)])
+    outputs = StreamOutputs(firings=True, quarantine=True, live={"pv": Distinct(F.col("value"))})
+    proc = _run(spark, scratch, outputs, 1)
+    assert _rows(proc.live(), "window_start", "pv") == [("2020-12-24 00:00:00", 7), ("2020-12-25 00:00:00", 3)]
+    assert held and not [columns for columns in held if "value" in columns]
+
+
 def test_interval_and_dedup_streams_match_batch(spark, scratch):
     values = [payload(t) for t in TIMES] + [payload(TIMES[0])]
     msgs = messages(spark, values)
