@@ -46,8 +46,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, each piece with its place in a sequence of 1,024 tokens."""
-    return best_fit_pack(token_pieces(docs, vocabulary_file()))
+    """Token ids of all documents, each piece with its place in a sequence of 1,024 tokens.
+
+    The pieces are written in between, so that a core runs one Python process at a time and not one for each step.
+    """
+    return best_fit_pack(saved(token_pieces(docs, vocabulary_file()), "corpus-pieces"))
 
 
 STAGES = [

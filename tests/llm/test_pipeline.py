@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -37,6 +39,14 @@ def test_filter_stages_keep_clean_documents(spark, folder):
     assert redacted.columns == docs.columns and "@" not in texts[1006] and "calm note" in texts[1006] and texts[1001] == LONG
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_packing_runs_one_python_step_at_a_time(spark, folder):
+    packed = pipeline.pack(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        packed.explain()
+    assert plan.getvalue().count("MapInArrow") == 1
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_whole_pipeline(spark, folder):
     packed = pipeline.run(spark, folder).collect()
