@@ -158,6 +158,9 @@ class DailyTotalsProcessor:
             # These rows are no messages, so no bad records either.
             decoded = decoded.withColumn("reason", F.when(F.col(_FIRST).isNull(), F.col("reason")))
         decoded = assign_window(apply_bad_record_policy(decoded, self.policy), self.window).withColumns(dict(self.keys))
+        if not (self.outputs.quarantine or self.outputs.live):
+            # Windows are counted without payloads.
+            decoded = decoded.select(*dict.fromkeys([*self.order, *self.keys, "wstart_us", "ts"]))
         decoded.write.mode("overwrite").parquet(self._events)
         return self.spark.read.schema(decoded.schema).parquet(self._events)
 

@@ -127,6 +127,16 @@ def test_events_of_a_batch_are_not_held_in_memory(spark, scratch, monkeypatch):
     assert held and not [columns for columns in held if "value" in columns]
 
 
+def test_counting_jobs_keep_no_payloads(spark, scratch):
+    """Only jobs that return payloads, or let the caller use them, write them to the files of a micro-batch."""
+    for outputs, kept in ((StreamOutputs(), False), (StreamOutputs(quarantine=True), True)):
+        folder = f"{scratch}/{kept}"
+        _land(messages(spark, [payload(t) for t in TIMES]), folder, [(0, len(TIMES))])
+        proc = _run(spark, folder, outputs, 1)
+        assert proc.result("firings").count() == 4
+        assert ("value" in spark.read.parquet(f"{folder}/job/batch/*/events").columns) == kept
+
+
 def test_interval_and_dedup_streams_match_batch(spark, scratch):
     values = [payload(t) for t in TIMES] + [payload(TIMES[0])]
     msgs = messages(spark, values)
