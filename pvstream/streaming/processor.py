@@ -284,7 +284,7 @@ class DailyTotalsProcessor:
         if out.firings or out.console or out.kv or out.kv_client or out.table:
             self._count_batch(accepted, batch_id, previous, still_open)
         if out.live:
-            self._live_batch(accepted, firsts, batch_id)
+            self._live_batch(accepted, firsts, batch_id, previous)
         if out.quarantine:
             bad = bad_records(decoded).select(*self.ident, "value", "reason")
             late = flagged.where(F.col("late")).select(*self.ident, "value", F.lit("late").alias("reason"))
@@ -333,7 +333,7 @@ class DailyTotalsProcessor:
         keys = [T.StructField(k, T.StringType()) for k in (*self.keys, "window_start")]
         return KeyedTable(self.spark, self._path("out", "live"), T.StructType(keys + fields), [k.name for k in keys])
 
-    def _live_batch(self, accepted: DataFrame, firsts: DataFrame | None, batch_id: int) -> None:
+    def _live_batch(self, accepted: DataFrame, firsts: DataFrame | None, batch_id: int, previous: int | None) -> None:
         """Merge what the batch adds to each window into the live table."""
         live, distinct = self.outputs.live, self.outputs.distinct
         keys = [*self.keys, "wstart_us"]
@@ -341,8 +341,10 @@ class DailyTotalsProcessor:
         parts = accepted.groupBy(*keys).agg(F.lit(1).alias("_any"), *plain)
         if distinct:
             items = F.array(*[F.struct(F.lit(n).alias("name"), d.item.cast("string").alias("item")) for n, d in distinct.items()])
-            texts = accepted.select("wstart_us", F.explode(items).alias("_text")).select("wstart_us", "_text.*").distinct()
-            fresh = texts.join(firsts, ["name", "wstart_us", "item"], "left_semi")
+            texts = accepted.select("wstart_us", F.explode(items).alias("_text")).select("wstart_us", "_text.*")
+            fresh = texts.where("item IS NOT NULL").distinct()
+            if previous is not None:  # All texts of the first micro-batch are new, and a backlog makes it the largest.
+                fresh = fresh.join(firsts, ["name", "wstart_us", "item"], "left_semi")
             new = fresh.groupBy("wstart_us").agg(*[F.count_if(F.col("name") == n).alias(n) for n in distinct])
             parts = parts.join(new, "wstart_us", "left").fillna(0, list(distinct))
         merge = {n: (lambda before, now: before + now) if isinstance(a, Distinct) else a.merge for n, a in live.items()}

@@ -13,7 +13,7 @@ from pvstream.sinks.keyed import KeyedTable
 from pvstream.sources.topic import read_topic_stream
 from pvstream.streaming.aggregates import Distinct, added, largest
 from pvstream.streaming.jobs import daily_totals_stream, window_summary_logic
-from pvstream.streaming.processor import StreamOutputs
+from pvstream.streaming.processor import DailyTotalsProcessor, StreamOutputs
 from tests.rows import messages, payload
 from tests.test_streaming import TIMES, _land, _rows, _text
 
@@ -63,6 +63,16 @@ def test_window_logic_gives_the_batch_result_after_a_restart(spark, scratch, cut
     assert [r[2] for r in _rows(live, *live.columns)] == [3, 4]
 
 
+def test_first_micro_batch_counts_its_own_texts(spark, scratch):
+    """A backlog's texts are all new, so they are counted without joining them with those that the stream remembers."""
+    logic = window_summary_logic() | {"payloads": Distinct(F.col("value"))}
+    processor = DailyTotalsProcessor(spark, f"{scratch}/job", StreamOutputs(firings=False, live=logic))
+    processor(_sessions(spark), 0)
+    accepted = E.accepted_events(_sessions(spark)).groupBy(E.window_label(F.col("wstart_us")).alias("window_start"))
+    expected = accepted.agg(F.count_distinct("session_id").alias("sessions"), F.count_distinct("value").alias("payloads"))
+    assert _rows(processor.live(), *expected.columns) == _rows(expected, *expected.columns)
+
+
 def test_policies_and_day_keys(spark, scratch):
     """Firings per day key and window, with an unreadable time at epoch zero, in two micro-batches."""
     day, key = "2020-12-24", {"day_key": F.substring("event_time", 1, 10)}
