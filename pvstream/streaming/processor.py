Skip the remembered texts when a stream reads its messages

Symptom: streaming_deduplicated_daily_pv read 2.8 million rows for a topic of 190,000 messages.
Evidence: A micro-batch's files hold its messages and the texts met for the first time. Six of the seven reads for messages went through the texts too, and events were read twice for the live table: once for its windows and once for their texts.
Fix: Messages and texts are told apart by a field whose Parquet statistics let Spark skip the other files. A table that only counts distinct texts takes its windows from the read that counts them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1688 -> 1522 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 4.81 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6538 -> 6492 s, shuffle 10.99 -> 10.99 GB, spill 0.00 -> 0.00 GB, read 70.02 -> 28.74 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1524 -> 1410 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 11.72 -> 4.82 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -256,8 +256,10 @@ class DailyTotalsProcessor:
         spark, out = self.spark, self.outputs
         decoded, firsts, closes = self._decoded(batch), None, None
         if _FIRST in decoded.columns:
-            firsts = decoded.where(F.col(_FIRST).isNotNull()).select(f"{_FIRST}.*")
-            decoded = decoded.where(F.col(_FIRST).isNull()).drop(_FIRST)
+            # A file holds either messages or texts, and by the statistics of this field Parquet skips the others.
+            text = F.col(f"{_FIRST}.name")
+            firsts = decoded.where(text.isNotNull()).select(f"{_FIRST}.*")
+            decoded = decoded.where(text.isNull()).drop(_FIRST)
 
         previous, prev_max_ms = self._previous_mark(batch_id)
         valid = valid_events(decoded)
@@ -338,15 +340,17 @@ class DailyTotalsProcessor:
         live, distinct = self.outputs.live, self.outputs.distinct
         keys = [*self.keys, "wstart_us"]
         plain = [a.value.alias(n) for n, a in live.items() if isinstance(a, Mergeable)]
-        parts = accepted.groupBy(*keys).agg(F.lit(1).alias("_any"), *plain)
+        parts = accepted.groupBy(*keys).agg(*plain) if plain else None
         if distinct:
             items = F.array(*[F.struct(F.lit(n).alias("name"), d.item.cast("string").alias("item")) for n, d in distinct.items()])
-            texts = accepted.select("wstart_us", F.explode(items).alias("_text")).select("wstart_us", "_text.*")
-            fresh = texts.where("item IS NOT NULL").distinct()
+            # Null texts stay in, so that every window with an accepted event has a row here.
+            texts = accepted.select("wstart_us", F.explode(items).alias("_text")).select("wstart_us", "_text.*").distinct()
+            is_new = F.col("item").isNotNull()
             if previous is not None:  # All texts of the first micro-batch are new, and a backlog makes it the largest.
-                fresh = fresh.join(firsts, ["name", "wstart_us", "item"], "left_semi")
-            new = fresh.groupBy("wstart_us").agg(*[F.count_if(F.col("name") == n).alias(n) for n in distinct])
-            parts = parts.join(new, "wstart_us", "left").fillna(0, list(distinct))
+                texts = texts.join(firsts.withColumn("_new", F.lit(True)), ["name", "wstart_us", "item"], "left")
+                is_new = F.col("_new")
+            new = texts.groupBy("wstart_us").agg(*[F.count_if(is_new & (F.col("name") == n)).alias(n) for n in distinct])
+            parts = new if parts is None else parts.join(new, "wstart_us")
         merge = {n: (lambda before, now: before + now) if isinstance(a, Distinct) else a.merge for n, a in live.items()}
         self._live_table(accepted).upsert(parts.select(*self.keys, self._label(), *live), batch_id, merge)
 

@@ -73,6 +73,33 @@ def test_first_micro_batch_counts_its_own_texts(spark, scratch):
     assert _rows(processor.live(), *expected.columns) == _rows(expected, *expected.columns)
 
 
+def test_counting_texts_reads_the_messages_once(spark, scratch, monkeypatch):
+    """Events are read in one scan, which skips the files that hold the texts first met."""
+    plans, upsert = [], KeyedTable.upsert
+
+    def noted(table, updates, *rest):
+        plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        upsert(table, updates, *rest)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noted)
+    _land(_sessions(spark), scratch, [(0, 13)])
+    source = read_topic_stream(spark, f"{scratch}/topic")
+    live = daily_totals_stream(spark, source, f"{scratch}/job", StreamOutputs(firings=False, live={"n": Distinct(F.col("session_id"))})).live()
+    assert _rows(live, "window_start", "n") == [("2020-12-24 00:00:00", 3), ("2020-12-25 00:00:00", 4)]
+    # Each scan of the events is joined with the instants at which windows closed.
+    assert plans[0].count("BroadcastHashJoin [wstart_us") == 1 and "IsNull(_first_text.name)" in plans[0]
+
+
+@pytest.mark.parametrize("cuts", [[(0, 6)], [(0, 1), (1, 3), (3, 6)]])
+def test_null_texts_are_not_counted_but_keep_their_window(spark, scratch, cuts):
+    """A day's first text may come after its first event, come again, or never come."""
+    names = {"2020-12-24": [None, None, "liu", "liu"], "2020-12-25": [None, None]}
+    _land(messages(spark, [payload(f"{day} 10:00:00.000", name=name) for day, found in names.items() for name in found]), scratch, cuts)
+    source = read_topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    live = daily_totals_stream(spark, source, f"{scratch}/job", StreamOutputs(firings=False, live={"names": Distinct(F.col("name"))})).live()
+    assert _rows(live, "window_start", "names") == [("2020-12-24 00:00:00", 1), ("2020-12-25 00:00:00", 0)]
+
+
 def test_policies_and_day_keys(spark, scratch):
     """Firings per day key and window, with an unreadable time at epoch zero, in two micro-batches."""
     day, key = "2020-12-24", {"day_key": F.substring("event_time", 1, 10)}
