Set bad and late messages aside in one read, and find the latest event time on the way

Symptom: streaming_window_aggregate read the files of a micro-batch seven times, 1.7 million rows for a topic of 190,000 messages.
Evidence: Bad messages and late ones were looked up in separate scans of the payloads. Another scan only found the latest event time, although the aggregate that tells when windows close goes through the same events.
Fix: Messages are joined once with the closing of their window, and that read returns bad and late ones together. The closing aggregate, a few rows for each window, also keeps the latest event time and is held until the micro-batch ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1515 -> 1568 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 4.82 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6649 -> 6451 s, shuffle 8.04 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 58.70 -> 28.73 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1550 -> 1552 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 4.82 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -45,6 +45,16 @@ def _small(table: DataFrame, window: Tumbling) -> DataFrame:
     return F.broadcast(table) if window.size_us >= DAY.size_us else table
 
 
+def watermark_pushes(valid: DataFrame, order: Sequence[str], window: Tumbling = DAY, lags: Sequence[str] = (DEFAULTS.lag,)) -> DataFrame:
+    """Into which windows the events of each window push the watermark under each lag: a few rows per window.
+
+    Returns ``(_own, _r0, _r1, ..., _t, ts)`` with the first instant of arrival and the latest event time.
+    """
+    own = window.start_of(F.unix_micros(F.col("ts"))).alias("_own")
+    reaches = [_reach_start(window, duration_micros(lag)).alias(f"_r{i}") for i, lag in enumerate(lags)]
+    return valid.groupBy(own, *reaches).agg(F.min(F.col(order[0])).alias("_t"), F.max("ts").alias("ts"))
+
+
 def window_close_arrivals(
     valid: DataFrame,
     order: Sequence[str],
@@ -53,20 +63,19 @@ def window_close_arrivals(
     *,
     wcol: str = "wstart_us",
     at_instants: Callable[[DataFrame], DataFrame] | None = None,
+    pushed: DataFrame | None = None,
 ) -> DataFrame:
     """Per window, the arrival of the first valid message that closed it under each lag.
 
     Returns ``(wcol, _close0, _close1, ...)`` with one row per window that holds a
     valid event or receives a pushed watermark; a ``_close`` is null for windows
     still open at the end of the input.  ``at_instants`` may name a cheaper way to
-    read the valid events of some instants, given as a table of ``order[0]``.
+    read the valid events of some instants, given as a table of ``order[0]``, and
+    ``pushed`` what ``watermark_pushes`` already found.
     """
-    pos, instant = arrival(order), F.col(order[0])
+    pos = arrival(order)
     reaches = [_reach_start(window, duration_micros(lag)) for lag in lags]
-    # Events of one window push into few others, so this table has a few rows per window.
-    pushed = valid.groupBy(
-        window.start_of(F.unix_micros(F.col("ts"))).alias("_own"), *[r.alias(f"_r{i}") for i, r in enumerate(reaches)]
-    ).agg(F.min(instant).alias("_t"))
+    pushed = watermark_pushes(valid, order, window, lags) if pushed is None else pushed
     earliest = (
         pushed.select(F.explode(F.array(*[F.struct(F.lit(i).alias("lag"), F.col(f"_r{i}").alias("w"), "_t") for i in range(len(lags))])).alias("m"))
         .groupBy("m.lag", "m.w")

@@ -39,9 +39,9 @@ from pyspark.sql import types as T
 
 from pvstream.config import DEFAULTS, MICROS_PER_MILLI, TOPIC_KEY, TOPIC_ORDER, duration_micros
 from pvstream.functions.timefmt import local_text
-from pvstream.operators.decode import apply_bad_record_policy, bad_records, decode_events, valid_events
+from pvstream.operators.decode import apply_bad_record_policy, decode_events, valid_events
 from pvstream.operators.emission import firings_from_counts
-from pvstream.operators.lateness import flag_after_close, window_close_arrivals
+from pvstream.operators.lateness import flag_after_close, watermark_pushes, window_close_arrivals
 from pvstream.operators.windows import DAY, Tumbling, assign_window, window_label
 from pvstream.sinks.console import print_lines, tuple_lines
 from pvstream.sinks.keyed import KeyedTable
@@ -254,7 +254,7 @@ class DailyTotalsProcessor:
     # ----- one micro-batch -----------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, out = self.spark, self.outputs
-        decoded, firsts, closes = self._decoded(batch), None, None
+        decoded, firsts, pushed, closes = self._decoded(batch), None, None, None
         if _FIRST in decoded.columns:
             # A file holds either messages or texts, and by the statistics of this field Parquet skips the others.
             text = F.col(f"{_FIRST}.name")
@@ -263,11 +263,13 @@ class DailyTotalsProcessor:
 
         previous, prev_max_ms = self._previous_mark(batch_id)
         valid = valid_events(decoded)
-        batch_max = valid.agg(F.max(F.unix_millis(F.col("ts")))).first()[0]
+        if self.lag is not None:
+            pushed = watermark_pushes(valid, self.order, self.window, (self.lag,)).persist()
+        batch_max = (valid if pushed is None else pushed).agg(F.max(F.unix_millis(F.col("ts")))).first()[0]
         new_max_ms = max((v for v in (prev_max_ms, batch_max) if v is not None), default=None)
 
         if self.lag is None:
-            flagged, still_open = valid.withColumn("late", F.lit(False)), F.lit(True)
+            flagged, still_open = decoded.withColumn("late", F.lit(False)), F.lit(True)
         else:
             lag_us = duration_micros(self.lag)
             closes_at_us = F.col("wstart_us") + F.lit(self.window.size_us - MICROS_PER_MILLI)
@@ -275,12 +277,12 @@ class DailyTotalsProcessor:
             def closed_by(max_ms: int | None) -> Column:
                 return F.lit(False) if max_ms is None else F.lit(max_ms * MICROS_PER_MILLI - lag_us) >= closes_at_us
 
-            closes = window_close_arrivals(valid, self.order, self.window, (self.lag,)).persist()
+            closes = window_close_arrivals(valid, self.order, self.window, (self.lag,), pushed=pushed).persist()
             closes.count()  # Spark then knows its size when it plans the joins.
-            flagged = flag_after_close(valid, closes, self.order, self.window)
+            flagged = flag_after_close(decoded, closes, self.order, self.window)
             flagged = flagged.withColumn("late", F.col("late") | closed_by(prev_max_ms))
             still_open = ~closed_by(new_max_ms)
-        accepted = flagged.where(~F.col("late"))
+        accepted = valid_events(flagged).where(~F.col("late"))
         self._write_state(spark.createDataFrame([(new_max_ms,)], _STATE_SCHEMAS["mark"]), "mark", batch_id)
 
         if out.firings or out.console or out.kv or out.kv_client or out.table:
@@ -288,14 +290,15 @@ class DailyTotalsProcessor:
         if out.live:
             self._live_batch(accepted, firsts, batch_id, previous)
         if out.quarantine:
-            bad = bad_records(decoded).select(*self.ident, "value", "reason")
-            late = flagged.where(F.col("late")).select(*self.ident, "value", F.lit("late").alias("reason"))
-            self._write(bad.unionByName(late), "out", "quarantine", batch_id)
+            reason = F.when(F.col("late"), F.lit("late")).otherwise(F.col("reason")).alias("reason")
+            aside = flagged.where(F.col("ts").isNull() | F.col("late"))
+            self._write(aside.select(*self.ident, "value", reason), "out", "quarantine", batch_id)
         if out.interval:
             self._interval_batch(accepted, batch_id, previous, still_open)
 
         if closes is not None:
             closes.unpersist()
+            pushed.unpersist()
 
     def _count_batch(self, accepted: DataFrame, batch_id: int, previous: int | None, still_open: Column) -> None:
         """Add the batch to each window's count, and send out the totals at which the count trigger fires."""

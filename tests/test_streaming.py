@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pvstream.sinks.options import AppendTableSink
 from pvstream.sources.topic import read_topic_stream
 from pvstream.streaming.aggregates import Distinct, counted
 from pvstream.streaming.jobs import daily_totals_stream
-from pvstream.streaming.processor import StreamOutputs
+from pvstream.streaming.processor import DailyTotalsProcessor, StreamOutputs
 from tests.rows import messages, payload
 
 TIMES = [
@@ -137,6 +138,22 @@ def test_counting_jobs_keep_no_payloads(spark, scratch):
         assert ("value" in spark.read.parquet(f"{folder}/job/batch/*/events").columns) == kept
 
 
+def test_bad_and_late_messages_are_read_once(spark, scratch, monkeypatch):
+    """One scan of the payloads finds both kinds of messages that are set aside."""
+    plans, write = [], DailyTotalsProcessor._write
+
+    def noted(processor, df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(processor, df, *rest)
+
+    monkeypatch.setattr(DailyTotalsProcessor, "_write", noted)
+    proc = DailyTotalsProcessor(spark, f"{scratch}/job", StreamOutputs(firings=False, quarantine=True))
+    # Made-up bad payloads among events, of which the last one is late.
+    proc(messages(spark, [None, *[payload(t) for t in TIMES], "broken"]), 0)
+    assert _rows(proc.result("quarantine"), "offset", "reason") == [(0, "malformed_json"), (11, "late"), (12, "malformed_json")]
+    assert len(plans) == 1 and len(re.findall(r"FileScan parquet \[[^]]*\bvalue#", plans[0])) == 1
+
+
 def test_interval_and_dedup_streams_match_batch(spark, scratch):
     values = [payload(t) for t in TIMES] + [payload(TIMES[0])]
     msgs = messages(spark, values)
