@@ -306,9 +306,6 @@ class DailyTotalsProcessor:
         added = accepted.groupBy(*keys, "wstart_us").agg(F.count(F.lit(1)).alias("_added"), F.lit(0).alias("_before"))
         prior = self._state("counts", previous).select(*keys, "wstart_us", F.lit(0).alias("_added"), F.col("n").alias("_before"))
         merged = added.unionByName(prior).groupBy(*keys, "wstart_us").agg(F.sum("_before").alias("_before"), F.sum("_added").alias("_added")).persist()
-        counts = merged.select(*keys, "wstart_us", (F.col("_before") + F.col("_added")).alias("n"))
-        self._write_state(counts.where(still_open), "counts", batch_id)
-
         fired = firings_from_counts(merged.where(F.col("_added") > 0), self.every, [*keys, "wstart_us"])
         firings = fired.select(*keys, self._label(), "pv").persist()
         if out.firings:
@@ -325,6 +322,9 @@ class DailyTotalsProcessor:
         if out.console is not None and not out.interval:
             print_lines(tuple_lines(firings), out.console)
         firings.unpersist()
+        # State comes last: Spark drops what it holds of tables that were read from a folder once that is written to.
+        counts = merged.select(*keys, "wstart_us", (F.col("_before") + F.col("_added")).alias("n"))
+        self._write_state(counts.where(still_open), "counts", batch_id)
         merged.unpersist()
 
     def _label(self) -> Column:
@@ -374,8 +374,8 @@ class DailyTotalsProcessor:
             .agg(F.sum("pane_pv").cast("long").alias("pane_pv"))
             .persist()
         )
-        self._write_state(ticks.where(still_open), "ticks", batch_id)
         self._emit(ticks.where(~still_open), batch_id)
+        self._write_state(ticks.where(still_open), "ticks", batch_id)
         ticks.unpersist()
 
     def _emit(self, ticks: DataFrame, batch_id: int) -> None:

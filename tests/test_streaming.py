@@ -154,6 +154,25 @@ def test_bad_and_late_messages_are_read_once(spark, scratch, monkeypatch):
     assert len(plans) == 1 and len(re.findall(r"FileScan parquet \[[^]]*\bvalue#", plans[0])) == 1
 
 
+def test_a_batch_is_counted_once(spark, scratch, monkeypatch):
+    """Later micro-batches add their events to the counts of earlier ones in one go, which all outputs and the new state share."""
+    read, state = spark.sparkContext.accumulator(0), DailyTotalsProcessor._state
+
+    @F.udf("bigint")
+    def noted(start):
+        read.add(1)
+        return start
+
+    proc = DailyTotalsProcessor(spark, f"{scratch}/job", StreamOutputs(interval="2 seconds"))
+    msgs = messages(spark, [payload(t) for t in TIMES])
+    proc(msgs.where("offset < 4"), 0)
+    monkeypatch.setattr(DailyTotalsProcessor, "_state", lambda *of: state(*of).withColumn("wstart_us", noted("wstart_us")))
+    proc(msgs.where("offset >= 4"), 1)
+    # The state held one window with three ticks.
+    assert read.value == 1 + 3
+    assert _rows(proc.result("firings"), "window_start", "pv") == _rows(E.count_triggered(msgs), "window_start", "pv")
+
+
 def test_interval_and_dedup_streams_match_batch(spark, scratch):
     values = [payload(t) for t in TIMES] + [payload(TIMES[0])]
     msgs = messages(spark, values)
